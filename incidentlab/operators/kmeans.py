@@ -32,13 +32,8 @@ def _sq_distance(features: Sequence[str], center: Sequence[float]) -> Column:
 
 def nearest_center(features: Sequence[str], centers: Sequence[Sequence[float]]) -> Column:
     """Index of the nearest centre (Euclidean), ties to the lower index."""
-    dists = [_sq_distance(features, c) for c in centers]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    expr = None
-    for i in reversed(range(len(dists))):
-        expr = F.when(dists[i] == best, F.lit(i)) if expr is None else \
-            F.when(dists[i] == best, F.lit(i)).otherwise(expr)
-    return expr.cast("int")
+    dists = F.array(*[_sq_distance(features, c) for c in centers])
+    return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
 def assign(df: DataFrame, features: Sequence[str], centers: Sequence[Sequence[float]],
@@ -122,27 +117,27 @@ def silhouette(assigned: DataFrame, features: Sequence[str], cluster: str = "clu
 
     For a row in cluster A of n rows, a is its mean distance to A's other
     rows and b the least mean distance to another non-empty cluster;
-    s = (b - a) / max(a, b), or 0 when n = 1 or max(a, b) = 0.
+    s = (b - a) / max(a, b), or 0 when n = 1 or max(a, b) = 0. Each row
+    carries one array of its mean distances to the k clusters, so the
+    expression grows with k, not k squared.
     """
     stats = cluster_stats(assigned, features, cluster)
     ids = sorted(stats)
-    msd = {c: _mean_sq_distance(features, stats[c][1], stats[c][2]) for c in ids}
-    own_n = F.lit(None).cast("double")
-    a = F.lit(None).cast("double")
-    b = F.lit(None).cast("double")
-    for c in ids:
-        n = stats[c][0]
-        others = [msd[o] for o in ids if o != c]
-        other_min = (F.least(*others) if len(others) > 1 else others[0]) if others else F.lit(None)
-        within = msd[c] * F.lit(float(n) / (n - 1)) if n > 1 else F.lit(0.0)
-        hit = F.col(cluster) == F.lit(c)
-        own_n = F.when(hit, F.lit(float(n))).otherwise(own_n)
-        a = F.when(hit, within).otherwise(a)
-        b = F.when(hit, other_min.cast("double")).otherwise(b)
+    msd = F.array(*[_mean_sq_distance(features, stats[c][1], stats[c][2]) for c in ids])
+    pairs = F.arrays_zip(F.array(*[F.lit(c) for c in ids]).alias("id"),
+                         F.array(*[F.lit(float(stats[c][0])) for c in ids]).alias("n"),
+                         F.col("_msd").alias("d"))
+    rows = assigned.select(F.col(cluster).alias("_c"), msd.alias("_msd"))
+    rows = rows.select("_c", pairs.alias("_p"))
+    own = F.filter("_p", lambda p: p["id"] == F.col("_c"))[0]
+    others = F.transform(F.filter("_p", lambda p: p["id"] != F.col("_c")), lambda p: p["d"])
+    n = own["n"]
+    a = F.when(n > 1, own["d"] * n / (n - 1)).otherwise(F.lit(0.0))
+    b = F.array_min(others)
     top = F.greatest(a, b)
-    s = (F.when((own_n <= 1) | b.isNull() | (top == 0), F.lit(0.0))
+    s = (F.when((n <= 1) | b.isNull() | (top == 0), F.lit(0.0))
          .otherwise((b - a) / top))
-    return assigned.agg(F.avg(s).alias("silhouette"))
+    return rows.agg(F.avg(s).alias("silhouette"))
 
 
 def sse(assigned: DataFrame, features: Sequence[str], centers: Sequence[Sequence[float]],

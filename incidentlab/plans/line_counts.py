@@ -68,10 +68,11 @@ def usable_key(key: Column) -> Column:
     return (key != F.lit("")) & ~key.contains("\t")
 
 
-def accepted_keys(lines: DataFrame, field_index: int, name: str) -> DataFrame:
-    """One row per accepted line: its key as ``name``."""
+def accepted_keys(lines: DataFrame, field_index: int, name: str,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per accepted line: its key as ``name`` (plus ``carry`` columns)."""
     key = text_key(field_index)
-    return lines.where(is_well_formed() & usable_key(key)).select(key.alias(name))
+    return lines.where(is_well_formed() & usable_key(key)).select(*carry, key.alias(name))
 
 
 def key_line_counts(lines: DataFrame, field_index: int, name: str) -> DataFrame:
@@ -199,13 +200,13 @@ def resent_files(lines: DataFrame) -> DataFrame:
     first = Window.partitionBy("lines", "h1", "h2").orderBy("arrived_at", "file_name")
     pairs = prints.withColumn("original", F.first("file_name").over(first)).where(
         F.col("original") != F.col("file_name")).select("file_name", "original", "lines")
-    copy = lines.select(F.col("file_name").alias("c_file"), "line_no",
+    copy = lines.select(F.col("file_name").alias("c_file"), F.col("line_no").alias("c_line"),
                         F.col("value").alias("c_value"))
-    orig = lines.select(F.col("file_name").alias("o_file"), "line_no",
+    orig = lines.select(F.col("file_name").alias("o_file"), F.col("line_no").alias("o_line"),
                         F.col("value").alias("o_value"))
-    checked = (pairs.join(copy, pairs["file_name"] == copy["c_file"])
+    checked = (pairs.join(copy, F.col("file_name") == F.col("c_file"))
                .join(orig, (F.col("original") == F.col("o_file"))
-                     & (copy["line_no"] == orig["line_no"]), "left")
+                     & (F.col("c_line") == F.col("o_line")), "left")
                .groupBy("file_name", "original", "lines")
                .agg(F.count_if(F.col("c_value").eqNullSafe(F.col("o_value"))).alias("same")))
     return checked.where(F.col("same") == F.col("lines")).select(
