@@ -113,12 +113,11 @@ def run_key_count(lines: DataFrame, field_index: int, name: str, output_dir: str
         "accepted": is_well_formed() & usable_key(text_key(field_index)),
     })
     totals = key_line_counts(observed, field_index, name)
-    written, written_obs = observed_counts(totals, {"keys": F.lit(True)}, name="keys")
-    kv_sink(written, name, "total", output_dir, mode)
-    seen, keys = obs.get, written_obs.get
+    keys = kv_sink(totals, name, "total", output_dir, mode)
+    seen = obs.get
     return LineCountReport(lines=seen["_rows"], accepted=seen["accepted"],
                            rejected=seen["rejected"], headers=seen["headers"],
-                           keys_written=keys["keys"])
+                           keys_written=keys)
 
 
 def rejection_by_file(lines: DataFrame) -> DataFrame:
@@ -221,13 +220,13 @@ def resent_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def parse_incident_lines(lines: DataFrame, na_values=tuple(NA_TOKENS)):
     """Parse delivered lines into typed incident rows.
 
-    One trailing carriage return is dropped; blank and header lines are
-    skipped; every other line is parsed alone as CSV. Lines with more than
+    One trailing carriage return is dropped; blank lines (nothing but
+    whitespace) and header lines are skipped; every other line is parsed alone as CSV. Lines with more than
     13 fields go to the quarantine (file, line, text, reason); shorter lines
     are padded with nulls. Returns ``(rows, quarantine)``.
     """
     line = F.regexp_replace(F.col("value"), "\r$", "")
-    kept = lines.where((line != F.lit("")) & (line != F.lit(HEADER_TEXT))).select(
+    kept = lines.where(~is_blank() & (line != F.lit(HEADER_TEXT))).select(
         "file_name", "line_no", "value", csv_fields(line).alias("fields"))
     n = F.size("fields")
     rows = kept.where(n <= len(LINE_FIELDS)).select(

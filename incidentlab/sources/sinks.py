@@ -8,7 +8,7 @@ silently replaces earlier output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from incidentlab.functions import format_pair
@@ -35,15 +35,19 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False,
 
 
 def kv_sink(df: DataFrame, key: str, value: str, path: str,
-            mode: str = "errorifexists") -> None:
-    """Write one ``key<TAB>value`` line per row, sorted by key in byte order.
+            mode: str = "errorifexists") -> int:
+    """Write one ``key<TAB>value`` line per row, sorted by key in byte order,
+    and return the number of lines written.
 
     The sort is a range-partitioned parallel sort: part files in name order
-    hold consecutive key ranges.
+    hold consecutive key ranges. The line count is observed after the sort,
+    so the sort's sampling pass does not count rows twice.
     """
     lines = df.orderBy(F.col(key).asc_nulls_first()).select(
         format_pair(F.col(key), F.col(value)).alias("value"))
-    lines.write.mode(mode).text(path)
+    observation = Observation("written_lines")
+    lines.observe(observation, F.count(F.lit(1)).alias("lines")).write.mode(mode).text(path)
+    return observation.get["lines"]
 
 
 def table_sink(df: DataFrame, path: str, mode: str = "errorifexists",
