@@ -24,15 +24,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _sq_distance(features: Sequence[str], center: Sequence[float]) -> Column:
-    terms = [(F.col(f) - F.lit(float(c))) * (F.col(f) - F.lit(float(c)))
-             for f, c in zip(features, center)]
-    return sum(terms[1:], terms[0])
+def _flat(centers: Sequence[Sequence[float]]) -> Column:
+    """All centres as one array literal. Array literals are passed to
+    generated code by reference, so successive rounds (new centres, same
+    shape) reuse the compiled code instead of compiling it again."""
+    return F.lit([float(v) for c in centers for v in c])
+
+
+def _distances(features: Sequence[str], centers: Sequence[Sequence[float]]) -> Column:
+    """Array of squared Euclidean distances from a row to every centre."""
+    flat = _flat(centers)
+    d = len(features)
+    out = []
+    for i in range(len(centers)):
+        terms = [(F.col(f) - flat[i * d + j]) * (F.col(f) - flat[i * d + j])
+                 for j, f in enumerate(features)]
+        out.append(sum(terms[1:], terms[0]))
+    return F.array(*out)
 
 
 def nearest_center(features: Sequence[str], centers: Sequence[Sequence[float]]) -> Column:
     """Index of the nearest centre (Euclidean), ties to the lower index."""
-    dists = F.array(*[_sq_distance(features, c) for c in centers])
+    dists = _distances(features, centers)
     return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
@@ -92,61 +105,72 @@ def cluster_summary(assigned: DataFrame, features: Sequence[str], k: int,
     return spark.createDataFrame(rows, "cluster int, center array<double>, size bigint")
 
 
-def cluster_stats(assigned: DataFrame, features: Sequence[str],
-                  cluster: str = "cluster") -> dict[int, tuple[int, list[float], list[float]]]:
-    """Per cluster: row count, per-feature means and means of squares."""
+def cluster_stats(assigned: DataFrame, features: Sequence[str], cluster: str = "cluster",
+                  centers: Sequence[Sequence[float]] | None = None) -> dict:
+    """Per cluster: row count, per-feature means and means of squares, and
+    (with ``centers``) the summed squared distance to the cluster's centre,
+    all from one aggregate."""
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(F.col(f)).alias(f"m_{j}") for j, f in enumerate(features)]
     aggs += [F.avg(F.col(f) * F.col(f)).alias(f"q_{j}") for j, f in enumerate(features)]
+    if centers is not None:
+        own = F.element_at(_distances(features, centers), F.col(cluster) + 1)
+        aggs.append(F.sum(own).alias("sse"))
     out = {}
     for r in assigned.groupBy(cluster).agg(*aggs).collect():
-        out[r[cluster]] = (r["n"], [r[f"m_{j}"] for j in range(len(features))],
-                           [r[f"q_{j}"] for j in range(len(features))])
+        out[r[cluster]] = {"n": r["n"], "mean": [r[f"m_{j}"] for j in range(len(features))],
+                           "meansq": [r[f"q_{j}"] for j in range(len(features))],
+                           "sse": r["sse"] if centers is not None else None}
     return out
 
 
-def _mean_sq_distance(features: Sequence[str], means: Sequence[float],
-                      squares: Sequence[float]) -> Column:
-    terms = [F.col(f) * F.col(f) - F.lit(2.0 * m) * F.col(f) + F.lit(float(q))
-             for f, m, q in zip(features, means, squares)]
-    return sum(terms[1:], terms[0])
-
-
-def silhouette(assigned: DataFrame, features: Sequence[str], cluster: str = "cluster") -> DataFrame:
+def silhouette(assigned: DataFrame, features: Sequence[str], cluster: str = "cluster",
+               stats: dict | None = None) -> DataFrame:
     """One row: the mean silhouette with squared Euclidean distance.
 
     For a row in cluster A of n rows, a is its mean distance to A's other
     rows and b the least mean distance to another non-empty cluster;
-    s = (b - a) / max(a, b), or 0 when n = 1 or max(a, b) = 0. Each row
-    carries one array of its mean distances to the k clusters, so the
-    expression grows with k, not k squared.
+    s = (b - a) / max(a, b), or 0 when n = 1 or max(a, b) = 0.
+
+    The mean squared distance from x to cluster C is
+    ``sum_j (x_j^2 - 2 x_j mean_j + meansq_j)``, so per-cluster means and
+    means of squares (k rows) replace any pairwise join. The k distances are
+    projected once per row as plain columns, and a and b are scalar
+    expressions over them, so the whole pass stays in generated code.
     """
-    stats = cluster_stats(assigned, features, cluster)
+    stats = stats if stats is not None else cluster_stats(assigned, features, cluster)
     ids = sorted(stats)
-    msd = F.array(*[_mean_sq_distance(features, stats[c][1], stats[c][2]) for c in ids])
-    pairs = F.arrays_zip(F.array(*[F.lit(c) for c in ids]).alias("id"),
-                         F.array(*[F.lit(float(stats[c][0])) for c in ids]).alias("n"),
-                         F.col("_msd").alias("d"))
-    rows = assigned.select(F.col(cluster).alias("_c"), msd.alias("_msd"))
-    rows = rows.select("_c", pairs.alias("_p"))
-    own = F.filter("_p", lambda p: p["id"] == F.col("_c"))[0]
-    others = F.transform(F.filter("_p", lambda p: p["id"] != F.col("_c")), lambda p: p["d"])
-    n = own["n"]
-    a = F.when(n > 1, own["d"] * n / (n - 1)).otherwise(F.lit(0.0))
-    b = F.array_min(others)
+    d = len(features)
+    means = F.lit([float(v) for c in ids for v in stats[c]["mean"]])
+    squares = F.lit([float(v) for c in ids for v in stats[c]["meansq"]])
+    dist_cols = []
+    for i in range(len(ids)):
+        terms = [F.col(f) * F.col(f) - F.lit(2.0) * means[i * d + j] * F.col(f) + squares[i * d + j]
+                 for j, f in enumerate(features)]
+        dist_cols.append(sum(terms[1:], terms[0]).alias(f"_m{i}"))
+    rows = assigned.select(F.col(cluster).alias("_c"), *dist_cols)
+    pos = F.array_position(F.lit([int(c) for c in ids]), F.col("_c")).cast("int")
+    own = F.element_at(F.array(*[F.col(f"_m{i}") for i in range(len(ids))]), pos)
+    n = F.element_at(F.lit([float(stats[c]["n"]) for c in ids]), pos)
+    inf = F.lit(float("inf"))
+    if len(ids) > 1:
+        other = F.least(*[F.when(F.col("_c") == F.lit(c), inf).otherwise(F.col(f"_m{i}"))
+                          for i, c in enumerate(ids)])
+        b = F.when(other < inf, other)
+    else:
+        b = F.lit(None).cast("double")
+    a = F.when(n > 1, own * n / (n - 1)).otherwise(F.lit(0.0))
     top = F.greatest(a, b)
-    s = (F.when((n <= 1) | b.isNull() | (top == 0), F.lit(0.0))
-         .otherwise((b - a) / top))
-    return rows.agg(F.avg(s).alias("silhouette"))
+    s_value = (F.when((n <= 1) | b.isNull() | (top == 0), F.lit(0.0))
+               .otherwise((b - a) / top))
+    return rows.agg(F.avg(s_value).alias("silhouette"))
 
 
 def sse(assigned: DataFrame, features: Sequence[str], centers: Sequence[Sequence[float]],
         cluster: str = "cluster") -> float:
     """Sum of squared distances from rows to their own centre."""
-    dist = F.lit(0.0)
-    for i, c in enumerate(centers):
-        dist = F.when(F.col(cluster) == i, _sq_distance(features, c)).otherwise(dist)
-    return assigned.agg(F.sum(dist)).first()[0] or 0.0
+    own = F.element_at(_distances(features, centers), F.col(cluster) + 1)
+    return assigned.agg(F.sum(own)).first()[0] or 0.0
 
 
 def seeded_kmeans(df: DataFrame, features: Sequence[str], k: int = 5, seed: int = 1,

@@ -66,7 +66,7 @@ def model_table(model: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _collect_blocks(model: DataFrame, d: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    n_classes = model.count()
+    n_classes = model.count()  # size bound checked before anything is collected
     if n_classes * (d + 2) > MAX_MODEL_CELLS:
         raise ValueError(f"model of {n_classes} classes x {d} features is too large to score")
     rows = model.orderBy("label").collect()

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from incidentlab.session import materialize
+from incidentlab.session import keep, materialize
 
 # Offset tables above this many rows are joined by shuffle, not broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -55,7 +55,7 @@ def ordered_rank(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
     spans = spans.select(F.col("_part").alias("_s_part"),
                          *[F.col(c).alias(k) for c, k in zip(group_cols, keys)],
                          "_before", "_first")
-    spans = materialize(spans)
+    spans = keep(spans)
     if spans.count() <= BROADCAST_ROW_LIMIT:
         spans = F.broadcast(spans)
     cond = F.col("_part") == F.col("_s_part")

@@ -27,7 +27,7 @@ from incidentlab.operators.encoding import (
     keyed_split,
 )
 from incidentlab.schema import MODEL_COLUMNS, STRING_MODEL_COLUMNS
-from incidentlab.session import materialize
+from incidentlab.session import keep, materialize
 from incidentlab.sources.sinks import csv_sink
 from incidentlab.sources.tables import read_export
 
@@ -110,7 +110,7 @@ def classify(export: DataFrame, label: str = "targtype1_txt", train_fraction: fl
     encoded = materialize(encoded.withColumn("bucket", bucket))
     train = encoded.where(F.col("bucket") < cut)
     test = encoded.where(F.col("bucket") >= cut)
-    model = materialize(nb.fit(train, features))
+    model = keep(nb.fit(train, features))
     predictions = nb.predict(model, test, features).select("eventid", "label", "prediction")
     return ClassifierRun(label, predictions, model, dictionaries, features)
 
@@ -212,7 +212,7 @@ def all_label_accuracy(export: DataFrame, train_fraction: float = 0.7) -> DataFr
         rows = encoded.withColumn("label", F.col(label + "_indexed"))
         train = rows.where(F.col("bucket") < cut)
         test = rows.where(F.col("bucket") >= cut)
-        model = materialize(nb.fit(train, features))
+        model = keep(nb.fit(train, features))
         preds = nb.predict(model, test, features)
         parts.append(nb.accuracy(preds).select(F.lit(label).alias("label_column"), "test_rows",
                                                "correct", "accuracy_pct"))
@@ -302,3 +302,35 @@ SELECT e.eventid, e.modified_at, {cols} FROM incident_export e {joins}
 
 # The 12 numeric model features of every surviving row (DuckDB).
 ENCODE_FEATURES_SQL = _encoded_sql()
+
+
+def naive_bayes_sql(label: str = "targtype1_txt", train_below: int = 7000) -> str:
+    """Reference SQL (DuckDB) for the test predictions of the Naive Bayes job
+    with a text label: the shared encoding, the keyed split, the smoothed
+    parameters and an arg-max over classes (lowest class on ties)."""
+    _, features = label_features(label)
+    target = label + "_indexed"
+    n = len(features)
+    sums = ", ".join(f"sum({f}) AS s{j}" for j, f in enumerate(features))
+    total = " + ".join(f"s{j}" for j in range(n))
+    thetas = ", ".join(f"ln((s{j} + 1) / ({total} + {n})) AS t{j}" for j in range(n))
+    dot = " + ".join(f"x.{f} * p.t{j}" for j, f in enumerate(features))
+    return f"""
+WITH e AS ({ENCODE_FEATURES_SQL}),
+s AS (SELECT *, {_BUCKET_SQL} AS bucket FROM e),
+train AS (SELECT * FROM s WHERE bucket < {train_below}),
+test AS (SELECT *, row_number() OVER () AS rid FROM s WHERE bucket >= {train_below}),
+cls AS (SELECT {target} AS c, count(*) AS n, {sums} FROM train GROUP BY {target}),
+tot AS (SELECT sum(n) AS big_n, count(*) AS big_c FROM cls),
+p AS (SELECT c, ln((n + 1) / (big_n + big_c)) AS prior, {thetas} FROM cls, tot),
+scored AS (SELECT x.rid, x.eventid, x.{target} AS label, p.c, ({dot}) + p.prior AS score
+           FROM test x, p)
+SELECT eventid, CAST(label AS DOUBLE) AS label,
+       CAST(arg_max(c, (score, -c)) AS DOUBLE) AS prediction
+FROM scored GROUP BY rid, eventid, label
+"""
+
+
+# Test predictions of the target-category and group classifiers (DuckDB).
+CLASSIFY_TARGET_TYPE_SQL = naive_bayes_sql("targtype1_txt", 7000)
+CLASSIFY_GROUP_SQL = naive_bayes_sql("gname", 9000)

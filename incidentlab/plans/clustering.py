@@ -8,6 +8,7 @@ materialized once and every k-means round reads them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,16 +64,27 @@ def silhouette_fixed_init(spark: SparkSession, base_dir: str) -> DataFrame:
     return km.silhouette(result.assigned, FEATURES)
 
 
-def k_sweep(encoded: DataFrame, ks=range(2, 9)) -> DataFrame:
-    """``k, sse, silhouette`` of the fixed-start k-means for each k."""
-    rows = []
-    for k in ks:
-        result = fixed_start_kmeans(encoded, k)
-        assigned = materialize(result.assigned)
-        error = km.sse(assigned, FEATURES, result.centers)
-        sil = km.silhouette(assigned, FEATURES).first()["silhouette"]
-        rows.append((int(k), float(error), float(sil) if sil is not None else None))
-        assigned.unpersist()
+def _sweep_one(encoded: DataFrame, starts: list, k: int) -> tuple[int, float, float | None]:
+    centers = km.lloyd(encoded, FEATURES, starts[:k], 3)
+    assigned = km.assign(encoded, FEATURES, centers)
+    stats = km.cluster_stats(assigned, FEATURES, centers=centers)
+    error = float(sum(s["sse"] for s in stats.values()))
+    sil = km.silhouette(assigned, FEATURES, stats=stats).first()["silhouette"]
+    return int(k), error, float(sil) if sil is not None else None
+
+
+def k_sweep(encoded: DataFrame, ks=range(2, 9), parallel: int = 4) -> DataFrame:
+    """``k, sse, silhouette`` of the fixed-start k-means for each k.
+
+    The starting rows of the largest k serve every k (the first k of them).
+    The models are independent, so their jobs are submitted from a few
+    driver threads and share the cluster; each job keeps the small
+    expressions of a single model.
+    """
+    ks = list(ks)
+    starts = km.first_rows_by_key(encoded, "eventid", "modified_at", FEATURES, max(ks))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(lambda k: _sweep_one(encoded, starts, k), ks))
     return encoded.sparkSession.createDataFrame(rows, "k int, sse double, silhouette double")
 
 

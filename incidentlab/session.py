@@ -75,6 +75,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Cache a small table that later steps read more than once.
+
+    For tables derived deterministically from materialized input (fitted
+    parameters, per-partition offsets): losing the cached copy only means
+    recomputing the same rows.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def release(df: DataFrame) -> None:
     """Drop cached blocks of a DataFrame made by :func:`materialize`."""
     df.unpersist()

@@ -39,7 +39,7 @@ from incidentlab.streaming.tables import (
 
 def start_government_counts(spark: SparkSession, landing: str, table_dir: str, checkpoint: str,
                             trigger: str | None = "available_now",
-                            max_files: int | None = 1) -> StreamingQuery:
+                            max_files: int | None = None) -> StreamingQuery:
     """Keep the running diplomatic and government counts up to date."""
     rows = landed_files(spark, landing, EXPORT_SCHEMA, max_files)
     preds = government_predicates()
@@ -58,7 +58,7 @@ def current_government_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def start_latest_incidents(spark: SparkSession, landing: str, changes_dir: str,
                            checkpoint: str, trigger: str | None = "available_now",
-                           max_files: int | None = 1) -> StreamingQuery:
+                           max_files: int | None = None) -> StreamingQuery:
     """Keep the latest row per eventid in state; log each batch's changes."""
     rows = landed_files(spark, landing, EXPORT_SCHEMA, max_files)
     latest = rows.groupBy("eventid").agg(

@@ -37,7 +37,7 @@ def landed_files(spark: SparkSession, landing: str, schema, max_files: int | Non
 
 def start_key_counts(spark: SparkSession, landing: str, field_index: int, key: str,
                      table_dir: str, checkpoint: str, trigger: str | None = "available_now",
-                     max_files: int | None = 1) -> StreamingQuery:
+                     max_files: int | None = None) -> StreamingQuery:
     """Keep ``key, total`` (accepted lines per key) up to date."""
     lines = landed_files(spark, landing, LINES_SCHEMA, max_files)
     totals = accepted_keys(lines, field_index, key).groupBy(key).agg(
@@ -52,7 +52,7 @@ def utc_date(ts) -> "F.Column":
 
 def start_daily_counts(spark: SparkSession, landing: str, field_index: int, key: str,
                        table_dir: str, checkpoint: str, trigger: str | None = "available_now",
-                       max_files: int | None = 1) -> StreamingQuery:
+                       max_files: int | None = None) -> StreamingQuery:
     """Keep ``arrival_date, key, lines`` up to date.
 
     The day is the UTC date of the file's own arrival, so a file landing
@@ -67,7 +67,7 @@ def start_daily_counts(spark: SparkSession, landing: str, field_index: int, key:
 
 def start_pair_sums(spark: SparkSession, landing: str, table_dir: str, rejects_dir: str,
                     checkpoint: str, trigger: str | None = "available_now",
-                    max_files: int | None = 1) -> tuple[StreamingQuery, StreamingQuery]:
+                    max_files: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Keep ``key, total`` sums of accepted pair lines up to date, and append
     rejected lines (with their reason) to ``rejects_dir``; two queries over
     the same landing folder, each with its own checkpoint."""
