@@ -100,6 +100,11 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
             .groupBy(_col(col).alias("value")).agg(F.count(F.lit(1)).alias("count")))
 
 
+def sort_by_frequency(counts: DataFrame, count: str = "count", value: str = "value") -> DataFrame:
+    """Order value counts largest first, ties by value in byte order."""
+    return counts.orderBy(F.desc(count), F.asc(value))
+
+
 def long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Unpivot ``cols`` into ``(column_name, value)`` text pairs, nulls dropped.
 

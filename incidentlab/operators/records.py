@@ -1,0 +1,38 @@
+"""Delimited-record operators: split lines, check arity, bind names, emit pairs."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from incidentlab.functions import field_count, split_fields, strip_leading, strip_whitespace
+
+
+def split_lines(lines: DataFrame, sep: str = ",", value: str = "value") -> DataFrame:
+    """Add ``fields``: the trimmed line split at every ``sep`` (quotes ignored)."""
+    return lines.withColumn("fields", split_fields(strip_whitespace(F.col(value)), sep))
+
+
+def filter_arity(df: DataFrame, n: int, fields: str = "fields") -> DataFrame:
+    """Keep rows whose field array has exactly ``n`` elements."""
+    return df.where(field_count(F.col(fields)) == F.lit(n))
+
+
+def bind_fields(df: DataFrame, names: Sequence[str], fields: str = "fields") -> DataFrame:
+    """Name fields by position; missing positions are null."""
+    return df.select(*[F.get(F.col(fields), i).alias(name) for i, name in enumerate(names)])
+
+
+def emit_pairs(lines: DataFrame, field: int, sep: str = ",", arity: int | None = None,
+               skip: str | None = None) -> DataFrame:
+    """Zero or one ``(key, 1)`` per line: the ``field``-th field (leading
+    whitespace removed) of lines with ``arity`` fields, other than ``skip``."""
+    split = split_lines(lines, sep)
+    if arity is not None:
+        split = filter_arity(split, arity)
+    if skip is not None:
+        split = split.where(strip_whitespace(F.col("value")) != F.lit(skip))
+    key = strip_leading(F.get(F.col("fields"), field))
+    return split.select(key.alias("key"), F.lit(1).alias("value"))

@@ -256,6 +256,12 @@ def regress_target_code(spark: SparkSession, base_dir: str) -> DataFrame:
     return regress_code(read_export(spark, base_dir)).predictions
 
 
+def regress_target_code_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test rows and root mean squared error of the target-code regression."""
+    run = regress_code(read_export(spark, base_dir))
+    return regression.rmse(run.predictions).withColumnRenamed("documents", "test_rows")
+
+
 _BUCKET_SQL = "CAST(('0x' || substr(md5('42:' || CAST(eventid AS VARCHAR)), 1, 8)) AS BIGINT) % 10000"
 
 # Keyed 70/30 split of distinct incidents (DuckDB).

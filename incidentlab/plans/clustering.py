@@ -150,6 +150,16 @@ def cluster_records_indexed(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.predictions.select(*KEEP, *feature_columns(), "prediction")
 
 
+def cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per cluster of the seeded five-cluster k-means, with its centre."""
+    result = seeded_clustering(read_export(spark, base_dir))
+    centres = [[float(v) for v in c] for c in result.model.clusterCenters()]
+    table = spark.createDataFrame([(i, c) for i, c in enumerate(centres)],
+                                  "prediction int, center array<double>")
+    return F.broadcast(table).join(result.sizes, "prediction").select(
+        F.col("prediction").alias("cluster"), "center", F.col("count").alias("size"))
+
+
 def run_seeded_exports(export: DataFrame, sizes_dir: str, records_dir: str, features_dir: str,
                        single_file: bool = False, mode: str = "errorifexists") -> float:
     """Write cluster sizes, labelled records and labelled features as three

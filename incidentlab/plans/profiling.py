@@ -14,7 +14,7 @@ from incidentlab.operators.profiling import (
     key_skew,
     missing_counts,
 )
-from incidentlab.schema import EXPORT_CATEGORICAL, EXPORT_SMALL_INTS
+from incidentlab.schema import EXPORT_CATEGORICAL, EXPORT_SCHEMA, EXPORT_SMALL_INTS
 from incidentlab.sources.sinks import table_sink
 from incidentlab.sources.tables import read_export
 
@@ -50,6 +50,15 @@ def run_profile_and_prune(df: DataFrame, output_dir: str, min_fraction: float =
     return PruneReport(rows, len(df.columns), after.count(), len(after.columns), after.columns)
 
 
+def prune_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and columns of the export before and after dropping columns
+    less than 75% filled (one aggregate; rows are never dropped)."""
+    profile = column_profile(read_export(spark, base_dir), 0.75)
+    return profile.agg(
+        F.max("n_rows").alias("rows_before"), F.count(F.lit(1)).alias("columns_before"),
+        F.max("n_rows").alias("rows_after"), F.count_if("kept").alias("columns_after"))
+
+
 def frequency_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ranked frequencies of country, region and incident category."""
     return frequency_table(read_export(spark, base_dir), FREQUENCY_COLUMNS)
@@ -108,3 +117,32 @@ SELECT names.column_name, CAST(coalesce(non_null, 0) AS BIGINT) AS non_null,
        CAST(top_count AS DOUBLE) / non_null AS share
 FROM names LEFT JOIN s USING (column_name)
 """
+
+
+def _missing_sql(field) -> str:
+    name = field.name
+    if field.dataType.typeName() in ("double", "float"):
+        return f"count(*) FILTER (WHERE {name} IS NULL OR isnan({name}))"
+    return f"count(*) FILTER (WHERE {name} IS NULL)"
+
+
+# Missing values of every export column per event year (DuckDB).
+NULL_COUNTS_BY_YEAR_SQL = " UNION ALL ".join(
+    f"SELECT iyear, '{f.name}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST({_missing_sql(f)} AS BIGINT) AS missing FROM incident_export GROUP BY iyear"
+    for f in EXPORT_SCHEMA.fields)
+
+# Per-column profile of the export with the 75% rule (DuckDB).
+PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INT) AS position, '{f.name}' AS column_name, "
+    f"'{f.dataType.simpleString()}' AS data_type, CAST(count(*) AS BIGINT) AS n_rows, "
+    f"CAST({_missing_sql(f)} AS BIGINT) AS missing, "
+    f"CAST(count(*) - {_missing_sql(f)} AS BIGINT) AS present, "
+    f"(count(*) - {_missing_sql(f)}) >= 0.75 * count(*) AS kept FROM incident_export"
+    for i, f in enumerate(EXPORT_SCHEMA.fields))
+
+PRUNE_SHAPE_SQL = f"""
+SELECT max(n_rows) AS rows_before, CAST(count(*) AS BIGINT) AS columns_before,
+       max(n_rows) AS rows_after, CAST(count(*) FILTER (WHERE kept) AS BIGINT) AS columns_after
+FROM ({PROFILE_SQL})
+"""
