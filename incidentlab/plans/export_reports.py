@@ -19,6 +19,7 @@ from incidentlab.operators import sketches
 from incidentlab.operators.profiling import count_histogram, value_counts
 from incidentlab.operators.versions import duplicate_report, latest_versions
 from incidentlab.schema import DIPLOMATIC, EXPORT_COLUMNS, GOVERNMENT_GENERAL, LINE_FIELDS
+from incidentlab.session import scratch_dir
 from incidentlab.sources.sinks import csv_sink, table_sink
 from incidentlab.sources.tables import default_format_scan, read_export, table_path
 
@@ -67,6 +68,16 @@ def write_government_rows(export: DataFrame, output_dir: str,
     return ObservedGovernmentCounts(t["diplomatic"], t["government"], w["written"])
 
 
+def government_counts_observed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the government-target rows to a new folder under the shared
+    checkpoint folder and return the two counts and the rows written, all
+    observed during that one write."""
+    counts = write_government_rows(read_export(spark, base_dir),
+                                   scratch_dir(spark, "government-rows"))
+    return spark.createDataFrame([(counts.diplomatic, counts.government, counts.written)],
+                                 "diplomatic bigint, government bigint, written bigint")
+
+
 def conditional_counts_by_attack_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per incident category: rows, successes, suicide attacks and both."""
     s, k = F.col("success") == 1, F.col("suicide") == 1
@@ -212,6 +223,10 @@ SELECT CAST(count(*) FILTER (WHERE targtype1_txt = '{DIPLOMATIC}') AS BIGINT) AS
 FROM incident_export
 """
 
+GOVERNMENT_OBSERVED_SQL = f"""
+SELECT diplomatic, government, government AS written FROM ({GOVERNMENT_COUNTS_SQL})
+"""
+
 GOVERNMENT_BY_REGION_SQL = f"""
 SELECT region_txt, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE targtype1_txt = '{DIPLOMATIC}') AS BIGINT) AS diplomatic,
