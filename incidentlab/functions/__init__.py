@@ -3,7 +3,10 @@
 from incidentlab.functions.text import (
     DECIMAL_PATTERN,
     WHITESPACE,
+    csv_field,
     csv_fields,
+    csv_token_value,
+    csv_tokens,
     field_count,
     format_pair,
     is_missing,
@@ -19,7 +22,10 @@ from incidentlab.functions.text import (
 __all__ = [
     "DECIMAL_PATTERN",
     "WHITESPACE",
+    "csv_field",
     "csv_fields",
+    "csv_token_value",
+    "csv_tokens",
     "field_count",
     "format_pair",
     "is_missing",

@@ -58,8 +58,9 @@ def field_count(arr: Column | str) -> Column:
 
 
 def format_pair(key: Column | str, value: Column | str, sep: str = "\t") -> Column:
-    """``key<sep>value`` as one text value; a null key is written empty."""
-    return F.concat_ws(sep, F.coalesce(_col(key), F.lit("")), _col(value).cast("string"))
+    """``key<sep>value`` as one text value; null parts are written empty."""
+    return F.concat_ws(sep, F.coalesce(_col(key), F.lit("")),
+                       F.coalesce(_col(value).cast("string"), F.lit("")))
 
 
 def parse_decimal(c: Column | str) -> Column:
@@ -98,20 +99,38 @@ def keyed_bucket(key: Column | str, seed: int = 42, buckets: int = 10000) -> Col
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % F.lit(buckets)).cast("int")
 
 
-def csv_fields(line: Column | str) -> Column:
-    """Parse one line as CSV into its fields, in the JVM.
+def csv_tokens(line: Column | str) -> Column:
+    """The raw CSV fields of one line (quotes not yet removed), in the JVM.
+
+    Comma separator, double-quote quoting; an unclosed quote runs to the end
+    of the line. The array size is the field count. Decode the fields a job
+    needs with :func:`csv_token_value`.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_CSV_FIELD), 1)
+
+
+def csv_token_value(tok: Column) -> Column:
+    """The value of one raw CSV field: doubled quotes inside quotes stand for
+    one quote, text after a closing quote is kept, spaces are kept. Null for
+    a missing field."""
+    content = F.regexp_extract(tok, _QUOTED_CONTENT, 1)
+    tail = F.regexp_extract(tok, _AFTER_CLOSING_QUOTE, 1)
+    unquoted = F.concat(F.regexp_replace(content, '""', '"'), tail)
+    return F.when(tok.startswith('"'), unquoted).otherwise(tok)
 
-    Comma separator, double-quote quoting, doubled quotes inside quotes stand
-    for one quote, text after a closing quote is kept, an unclosed quote runs
-    to the end of the line, and spaces are kept. Empty fields stay empty
-    strings; the field count is the array size.
+
+def csv_field(tokens: Column, index: int) -> Column:
+    """Decoded field ``index`` (0-based) of :func:`csv_tokens`, null past the end.
+
+    A plain scalar expression, so it stays in generated code.
     """
-    tokens = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_CSV_FIELD), 1)
+    return csv_token_value(F.get(tokens, index))
 
-    def decode(tok: Column) -> Column:
-        content = F.regexp_extract(tok, _QUOTED_CONTENT, 1)
-        tail = F.regexp_extract(tok, _AFTER_CLOSING_QUOTE, 1)
-        unquoted = F.concat(F.regexp_replace(content, '""', '"'), tail)
-        return F.when(tok.startswith('"'), unquoted).otherwise(tok)
 
-    return F.transform(tokens, decode)
+def csv_fields(line: Column | str) -> Column:
+    """All fields of one CSV line, decoded (see :func:`csv_tokens`).
+
+    Uses a higher-order function, which Spark evaluates without code
+    generation; jobs that need only some fields use :func:`csv_field`.
+    """
+    return F.transform(csv_tokens(line), csv_token_value)

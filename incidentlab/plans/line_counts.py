@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incidentlab.functions import (
-    csv_fields,
+    csv_field,
+    csv_tokens,
     field_count,
     null_if_token,
     split_fields,
@@ -145,8 +146,8 @@ def csv_key_counts(lines: DataFrame, field_index: int, name: str,
     at most 13 fields, key field with missing tokens read as null."""
     t = _trimmed()
     parsed = lines.where((t != F.lit("")) & (t != F.lit(HEADER_TEXT))).select(
-        csv_fields(t).alias("f"))
-    key = null_if_token(F.get(F.col("f"), field_index), list(na_values))
+        csv_tokens(t).alias("f"))
+    key = null_if_token(csv_field(F.col("f"), field_index), list(na_values))
     return (parsed.where(F.size("f") <= len(LINE_FIELDS)).select(key.alias(name))
             .where(F.col(name).isNotNull())
             .groupBy(name).agg(F.count(F.lit(1)).alias("csv_count")))
@@ -227,7 +228,7 @@ def parse_incident_lines(lines: DataFrame, na_values=tuple(NA_TOKENS)):
     """
     line = F.regexp_replace(F.col("value"), "\r$", "")
     kept = lines.where(~is_blank() & (line != F.lit(HEADER_TEXT))).select(
-        "file_name", "line_no", "value", csv_fields(line).alias("fields"))
+        "file_name", "line_no", "value", csv_tokens(line).alias("fields"))
     n = F.size("fields")
     rows = kept.where(n <= len(LINE_FIELDS)).select(
         "file_name", "line_no",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlab.functions import csv_fields, null_if_token, strip_whitespace
+from incidentlab.functions import csv_field, csv_fields, null_if_token, strip_whitespace
 from incidentlab.schema import NA_TOKENS
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -66,12 +66,12 @@ def parse_line_fields(lines: DataFrame, value: str = "value") -> DataFrame:
         "n_fields", F.size("fields"))
 
 
-def typed_fields(fields: Column, names: Sequence[str], int_fields: Sequence[str],
+def typed_fields(tokens: Column, names: Sequence[str], int_fields: Sequence[str],
                  na_values: Sequence[str]) -> list[Column]:
-    """Columns ``names`` from a field array, padded with nulls, tokens nulled,
-    integer fields parsed strictly."""
+    """Columns ``names`` from a raw CSV token array, padded with nulls,
+    missing-value tokens nulled, integer fields parsed strictly."""
     out = []
     for i, name in enumerate(names):
-        raw = null_if_token(F.get(fields, i), list(na_values))
+        raw = null_if_token(csv_field(tokens, i), list(na_values))
         out.append((strict_integer(raw) if name in int_fields else raw).alias(name))
     return out
