@@ -20,8 +20,9 @@ provider (``spark.sql.streaming.stateStore.providerClass``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from incidentlab.operators.versions import latest_versions
@@ -85,61 +86,87 @@ def current_incidents(spark: SparkSession, changes_dir: str) -> DataFrame:
 class SnapshotTable:
     """A current-row-per-key table maintained by batch upserts.
 
-    Each applied batch produces a new snapshot version: the latest row per
-    key of the previous version and the batch (a later ``version_col`` wins;
-    equal keys and versions are identical rows). A ledger row per applied
-    batch records the version it produced, and is written only after that
-    version is complete, so:
+    The table is split into ``buckets`` hash buckets of the key. Applying a
+    batch rewrites only the buckets the batch touches: their current rows and
+    the batch rows are merged (the latest ``version_col`` per key wins; equal
+    keys and versions are identical rows) and written as a new version of
+    those buckets. A ledger row per applied batch records, for every bucket,
+    the version that holds it, and is written only after the new bucket
+    files are complete, so:
 
     - applying an already recorded batch is a no-op;
-    - a run stopped mid-batch leaves an unrecorded, possibly partial
-      version that is never read and is overwritten when the batch is
-      applied again;
+    - a run stopped mid-batch leaves unrecorded files that are never read
+      and are overwritten when the batch is applied again;
     - merging is idempotent, so even a replayed batch changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str = "eventid",
-                 version_col: str = "modified_at", schema=EXPORT_SCHEMA):
+                 version_col: str = "modified_at", schema=EXPORT_SCHEMA, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.version_col = version_col
         self.schema = schema
+        self.buckets = buckets
 
     @property
     def _ledger(self) -> str:
         return f"{self.root}/_ledger"
 
+    _LEDGER_SCHEMA = "batch_id string, version bigint, bucket_versions array<bigint>"
+
     def ledger(self) -> DataFrame:
-        """``batch_id, version`` of every applied batch."""
+        """``batch_id, version, bucket_versions`` of every applied batch."""
         if not exists(self.spark, self._ledger):
-            return self.spark.createDataFrame([], "batch_id string, version bigint")
-        return self.spark.read.schema("batch_id string, version bigint").option(
+            return self.spark.createDataFrame([], self._LEDGER_SCHEMA)
+        return self.spark.read.schema(self._LEDGER_SCHEMA).option(
             "recursiveFileLookup", "true").parquet(self._ledger)
 
-    def _state(self) -> tuple[set[str], int]:
+    def _state(self) -> tuple[set[str], int, list[int]]:
         rows = self.ledger().collect()
-        return {r.batch_id for r in rows}, max((r.version for r in rows), default=0)
+        if not rows:
+            return set(), 0, [0] * self.buckets
+        last = max(rows, key=lambda r: r.version)
+        return {r.batch_id for r in rows}, last.version, list(last.bucket_versions)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def _read(self, layout: dict[int, int]) -> DataFrame:
+        """Rows of the given buckets: each version folder is read once and
+        pruned to the buckets it still holds (a partition filter)."""
+        by_version: dict[int, list[int]] = {}
+        for b, v in layout.items():
+            if v:
+                by_version.setdefault(v, []).append(b)
+        out = self.spark.createDataFrame([], self.schema)
+        schema = T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())])
+        for v, buckets in sorted(by_version.items()):
+            part = self.spark.read.schema(schema).parquet(version_path(self.root, v))
+            out = out.unionByName(part.where(F.col("bucket").isin(buckets)).select(*self.schema.fieldNames()))
+        return out
 
     def current(self) -> DataFrame:
         """The snapshot as of the last applied batch."""
-        _, version = self._state()
-        if version == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(version_path(self.root, version))
+        _, _, layout = self._state()
+        return self._read(dict(enumerate(layout)))
 
     def apply(self, batch_id: str, rows: DataFrame) -> bool:
         """Upsert one delivered batch; returns False if it was applied before."""
-        applied, version = self._state()
+        applied, version, layout = self._state()
         if batch_id in applied:
             return False
         cols = self.schema.fieldNames()
-        merged = latest_versions(self.current().unionByName(rows.select(*cols)),
-                                 self.key, self.version_col).select(*cols)
+        incoming = rows.select(*cols).withColumn("bucket", self._bucket())
+        touched = sorted(r.bucket for r in incoming.select("bucket").distinct().collect())
+        before = self._read({b: layout[b] for b in touched}).withColumn("bucket", self._bucket())
+        merged = latest_versions(before.unionByName(incoming), self.key, self.version_col,
+                                 [*cols, "bucket"])
         target = version + 1
-        (merged.sortWithinPartitions(self.key).write.mode("overwrite")
-         .parquet(version_path(self.root, target)))
-        entry = self.spark.createDataFrame([(batch_id, target)], "batch_id string, version bigint")
+        (merged.repartition("bucket").sortWithinPartitions(self.key).write.mode("overwrite")
+         .partitionBy("bucket").parquet(version_path(self.root, target)))
+        new_layout = [target if b in set(touched) else v for b, v in enumerate(layout)]
+        entry = self.spark.createDataFrame([(batch_id, target, new_layout)], self._LEDGER_SCHEMA)
         entry.coalesce(1).write.mode("overwrite").parquet(
             f"{self._ledger}/batch={_safe(batch_id)}")
         return True
