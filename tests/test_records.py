@@ -1,0 +1,33 @@
+from pyspark.sql import functions as F
+
+from incidentlab.operators import records, relational
+from incidentlab.operators.profiling import sort_by_frequency, value_counts
+from incidentlab.schema import HEADER_TEXT
+
+
+def test_split_bind_and_emit(spark):
+    # Made-up delivered lines: a header, a good line, a short one and a padded one.
+    good = "1,2,Arden,North,P1,Alby,1,0,A,Arden,W1,Unknown,Business"
+    df = spark.createDataFrame([(HEADER_TEXT,), (good,), ("1,2",), ("  " + good + "\r",)], "value string")
+    split = records.filter_arity(records.split_lines(df), 13)
+    assert split.count() == 3
+    bound = records.bind_fields(records.split_lines(df), ["imonth", "iday", "country_txt"])
+    assert [r.country_txt for r in bound.collect()] == ["country_txt", "Arden", None, "Arden"]
+    pairs = records.emit_pairs(df, 2, arity=13, skip=HEADER_TEXT)
+    assert sorted((r.key, r.value) for r in pairs.collect()) == [("Arden", 1), ("Arden", 1)]
+
+
+def test_relational_helpers(spark):
+    df = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("a", 0.5), (None, 3.0)], "k string, v double")
+    assert {r.k: r.total for r in relational.sum_by_key(df, "k", "v").collect()} == {"a": 1.5, "b": 2.0, None: 3.0}
+    assert relational.count_where(df, F.col("k") == "a").first()["count"] == 2
+    assert relational.filter_in(df, "k", ["a", "b"]).count() == 3
+    assert relational.filter_equals(df, "k", "A").count() == 0
+    observed, obs = relational.observed_counts(df, {"as": F.col("k") == "a"})
+    observed.write.format("noop").mode("overwrite").save()
+    assert obs.get["as"] == 2 and obs.get["_rows"] == 4
+    assert [r.k for r in relational.sort_by_key(df.where("k is not null"), "k").collect()] == ["a", "a", "b"]
+    counts = sort_by_frequency(value_counts(df, "k"))
+    assert [(r.value, r["count"]) for r in counts.collect()] == [("a", 2), ("b", 1)]
+    top = relational.top_k(df, [F.desc("v")], 2)
+    assert [(r.v, r.rank) for r in top.collect()] == [(3.0, 1), (2.0, 2)]

@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from incidentlab.sources import csv as csvsrc
 from incidentlab.sources import documents, sinks, text
