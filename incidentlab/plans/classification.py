@@ -88,12 +88,13 @@ class ClassifierRun:
 
 
 def classify(export: DataFrame, label: str = "targtype1_txt", train_fraction: float = 0.7,
-             dictionaries_from: str = "all") -> ClassifierRun:
+             dictionaries_from: str = "all", dictionaries: DataFrame | None = None) -> ClassifierRun:
     """Predict ``label`` from the other 11 model columns with Naive Bayes.
 
     ``dictionaries_from`` is ``"all"`` (codes fitted on every row, before the
     split) or ``"train"`` (fitted on training rows only; rows with values the
-    training rows never coded are dropped).
+    training rows never coded are dropped). Jobs that classify several text
+    labels of the same rows can pass the fitted ``dictionaries`` once.
     """
     coded, features = label_features(label)
     cut = int(round(train_fraction * BUCKETS))
@@ -101,9 +102,7 @@ def classify(export: DataFrame, label: str = "targtype1_txt", train_fraction: fl
     order = [c for c in MODEL_COLUMNS if c in coded]
     if dictionaries_from == "train":
         dictionaries = materialize(fit_dictionaries(export.where(bucket < cut), order))
-    elif dictionaries_from == "all":
-        dictionaries = None
-    else:
+    elif dictionaries_from != "all":
         raise ValueError("dictionaries_from must be 'all' or 'train'")
     encoded, dictionaries = encode(export, MODEL_COLUMNS, coded, keep=KEEP,
                                    dictionaries=dictionaries, label=label)
@@ -180,10 +179,12 @@ def confusion_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def classification_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out accuracy of the target-category and group classifiers."""
     export = read_export(spark, base_dir)
+    # Both labels are text model columns, so both jobs share one encoding.
+    shared = materialize(fit_dictionaries(export, STRING_MODEL_COLUMNS))
     parts = []
     for job, label, fraction in (("classify_target_type", "targtype1_txt", 0.7),
                                  ("classify_group", "gname", 0.9)):
-        acc = classify(export, label, fraction).accuracy()
+        acc = classify(export, label, fraction, dictionaries=shared).accuracy()
         parts.append(acc.select(F.lit(job).alias("job"), "test_rows", "correct", "accuracy_pct"))
     return parts[0].unionByName(parts[1])
 
@@ -340,3 +341,29 @@ FROM scored GROUP BY rid, eventid, label
 # Test predictions of the target-category and group classifiers (DuckDB).
 CLASSIFY_TARGET_TYPE_SQL = naive_bayes_sql("targtype1_txt", 7000)
 CLASSIFY_GROUP_SQL = naive_bayes_sql("gname", 9000)
+
+# Held-out accuracy of both classifier jobs (DuckDB).
+CLASSIFICATION_ACCURACY_SQL = " UNION ALL ".join(
+    f"SELECT '{job}' AS job, CAST(count(*) AS BIGINT) AS test_rows, "
+    f"CAST(count(*) FILTER (WHERE label = prediction) AS BIGINT) AS correct, "
+    f"100.0::DOUBLE * count(*) FILTER (WHERE label = prediction) / count(*) AS accuracy_pct "
+    f"FROM ({sql})"
+    for job, sql in (("classify_target_type", CLASSIFY_TARGET_TYPE_SQL),
+                     ("classify_group", CLASSIFY_GROUP_SQL)))
+
+_TARGET_NAMES_SQL = f"""
+WITH p AS ({CLASSIFY_TARGET_TYPE_SQL}),
+d AS (SELECT CAST(code AS DOUBLE) AS code, value FROM ({INDEX_DICTIONARIES_SQL})
+      WHERE column_name = 'targtype1_txt')
+SELECT p.eventid, l.value AS label_name, q.value AS prediction_name
+FROM p LEFT JOIN d l ON p.label = l.code LEFT JOIN d q ON p.prediction = q.code
+"""
+
+# Target-category test predictions as names (DuckDB).
+DECODE_PREDICTIONS_SQL = _TARGET_NAMES_SQL
+
+# Test rows per (true, predicted) target category name (DuckDB).
+CONFUSION_COUNTS_SQL = f"""
+SELECT label_name, prediction_name, CAST(count(*) AS BIGINT) AS rows
+FROM ({_TARGET_NAMES_SQL}) GROUP BY label_name, prediction_name
+"""

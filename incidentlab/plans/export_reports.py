@@ -129,6 +129,18 @@ def casualty_totals_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     return casualty_totals(read_export(spark, base_dir))
 
 
+def incidents_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per event year over current incident versions: incidents, successful
+    ones, and the killed total (null and NaN skipped)."""
+    export = read_export(spark, base_dir)
+    cur = current_incidents(export, ["iyear", "success", "nkill"])
+    known = ~is_missing("nkill", export.schema["nkill"].dataType)
+    return cur.groupBy("iyear").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.count_if(F.col("success") == 1).alias("successes"),
+        F.coalesce(F.sum(F.when(known, F.col("nkill"))), F.lit(0.0)).alias("killed"))
+
+
 def group_count_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many groups have each number of records."""
     return count_histogram(read_export(spark, base_dir), "gname")
@@ -264,6 +276,13 @@ SELECT country_txt, CAST(count(*) AS BIGINT) AS incidents,
 FROM {_LATEST_SQL} GROUP BY country_txt
 """
 
+INCIDENTS_BY_YEAR_SQL = f"""
+SELECT iyear, CAST(count(*) AS BIGINT) AS incidents,
+       CAST(count(*) FILTER (WHERE success = 1) AS BIGINT) AS successes,
+       coalesce(sum(nkill) FILTER (WHERE NOT isnan(nkill)), 0) AS killed
+FROM {_LATEST_SQL} GROUP BY iyear
+"""
+
 GROUP_HISTOGRAM_SQL = """
 SELECT n, CAST(count(*) AS BIGINT) AS groups FROM
  (SELECT gname, CAST(count(*) AS BIGINT) AS n FROM incident_export
