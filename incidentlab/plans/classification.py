@@ -273,12 +273,12 @@ FROM (SELECT DISTINCT eventid FROM incident_export)
 """
 
 
-def _dictionary_sql(columns: list[str]) -> str:
+def _dictionary_sql(columns: list[str], source: str = "incident_export") -> str:
     parts = []
     for i, c in enumerate(columns):
         alive = " AND ".join(f"{p} IS NOT NULL" for p in columns[:i]) or "TRUE"
         parts.append(f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value "
-                     f"FROM incident_export WHERE {alive} AND {c} IS NOT NULL")
+                     f"FROM {source} WHERE {alive} AND {c} IS NOT NULL")
     return f"""
 WITH v AS ({' UNION ALL '.join(parts)}),
 c AS (SELECT column_name, value, CAST(count(*) AS BIGINT) AS count FROM v
@@ -294,7 +294,7 @@ FROM c
 INDEX_DICTIONARIES_SQL = _dictionary_sql(STRING_MODEL_COLUMNS)
 
 
-def _encoded_sql() -> str:
+def _encoded_sql(dictionaries_sql: str | None = None) -> str:
     joins = " ".join(
         f"JOIN (SELECT value AS v{i}, code AS {c}_indexed FROM d WHERE column_name = '{c}') "
         f"ON e.{c} = v{i}" for i, c in enumerate(STRING_MODEL_COLUMNS))
@@ -302,7 +302,7 @@ def _encoded_sql() -> str:
     cols = ", ".join([f"CAST(e.{c} AS DOUBLE) AS {c}" for c in numeric]
                      + [f"CAST({c}_indexed AS DOUBLE) AS {c}_indexed" for c in STRING_MODEL_COLUMNS])
     return f"""
-WITH d AS ({INDEX_DICTIONARIES_SQL})
+WITH d AS ({dictionaries_sql or INDEX_DICTIONARIES_SQL})
 SELECT e.eventid, e.modified_at, {cols} FROM incident_export e {joins}
 """
 
@@ -311,26 +311,34 @@ SELECT e.eventid, e.modified_at, {cols} FROM incident_export e {joins}
 ENCODE_FEATURES_SQL = _encoded_sql()
 
 
-def naive_bayes_sql(label: str = "targtype1_txt", train_below: int = 7000) -> str:
-    """Reference SQL (DuckDB) for the test predictions of the Naive Bayes job
-    with a text label: the shared encoding, the keyed split, the smoothed
-    parameters and an arg-max over classes (lowest class on ties)."""
+def _naive_bayes_ctes(label: str, train_below: int, encoded_sql: str | None) -> str:
+    """CTEs up to ``p``: the keyed split of the encoded rows and the
+    smoothed parameters per class (``prior``, ``t0..t10``)."""
     _, features = label_features(label)
     target = label + "_indexed"
     n = len(features)
     sums = ", ".join(f"sum({f}) AS s{j}" for j, f in enumerate(features))
     total = " + ".join(f"s{j}" for j in range(n))
     thetas = ", ".join(f"ln((s{j} + 1) / ({total} + {n})) AS t{j}" for j in range(n))
-    dot = " + ".join(f"x.{f} * p.t{j}" for j, f in enumerate(features))
     return f"""
-WITH e AS ({ENCODE_FEATURES_SQL}),
+WITH e AS ({encoded_sql or ENCODE_FEATURES_SQL}),
 s AS (SELECT *, {_BUCKET_SQL} AS bucket FROM e),
 train AS (SELECT * FROM s WHERE bucket < {train_below}),
 test AS (SELECT *, row_number() OVER () AS rid FROM s WHERE bucket >= {train_below}),
 cls AS (SELECT {target} AS c, count(*) AS n, {sums} FROM train GROUP BY {target}),
 tot AS (SELECT sum(n) AS big_n, count(*) AS big_c FROM cls),
-p AS (SELECT c, ln((n + 1) / (big_n + big_c)) AS prior, {thetas} FROM cls, tot),
-scored AS (SELECT x.rid, x.eventid, x.{target} AS label, p.c, ({dot}) + p.prior AS score
+p AS (SELECT c, ln((n + 1) / (big_n + big_c)) AS prior, {thetas} FROM cls, tot)"""
+
+
+def naive_bayes_sql(label: str = "targtype1_txt", train_below: int = 7000,
+                    encoded_sql: str | None = None) -> str:
+    """Reference SQL (DuckDB) for the test predictions of the Naive Bayes job
+    with a text label: the shared encoding, the keyed split, the smoothed
+    parameters and an arg-max over classes (lowest class on ties)."""
+    _, features = label_features(label)
+    dot = " + ".join(f"x.{f} * p.t{j}" for j, f in enumerate(features))
+    return _naive_bayes_ctes(label, train_below, encoded_sql) + f""",
+scored AS (SELECT x.rid, x.eventid, x.{label}_indexed AS label, p.c, ({dot}) + p.prior AS score
            FROM test x, p)
 SELECT eventid, CAST(label AS DOUBLE) AS label,
        CAST(arg_max(c, (score, -c)) AS DOUBLE) AS prediction
@@ -338,6 +346,16 @@ FROM scored GROUP BY rid, eventid, label
 """
 
 
+def naive_bayes_parameters_sql(label: str = "targtype1_txt", train_below: int = 7000) -> str:
+    """Reference SQL (DuckDB) for the fitted parameters, one row per class
+    and feature (features named by their model column)."""
+    names = [c for c in MODEL_COLUMNS if c != label]
+    rows = " UNION ALL ".join(
+        f"SELECT CAST(c AS DOUBLE) AS label, '{name}' AS feature, prior AS log_prior, "
+        f"t{j} AS log_theta FROM p" for j, name in enumerate(names))
+    return _naive_bayes_ctes(label, train_below, None) + "\n" + rows + "\n"
+
+
 # Test predictions of the target-category and group classifiers (DuckDB).
 CLASSIFY_TARGET_TYPE_SQL = naive_bayes_sql("targtype1_txt", 7000)
 CLASSIFY_GROUP_SQL = naive_bayes_sql("gname", 9000)
@@ -367,3 +385,13 @@ CONFUSION_COUNTS_SQL = f"""
 SELECT label_name, prediction_name, CAST(count(*) AS BIGINT) AS rows
 FROM ({_TARGET_NAMES_SQL}) GROUP BY label_name, prediction_name
 """
+
+_TRAIN_EXPORT_SQL = f"(SELECT * FROM incident_export WHERE {_BUCKET_SQL} < 7000)"
+
+# Target-category predictions with dictionaries fitted on training rows (DuckDB).
+CLASSIFY_TRAIN_DICTS_SQL = naive_bayes_sql(
+    "targtype1_txt", 7000,
+    encoded_sql=_encoded_sql(_dictionary_sql(STRING_MODEL_COLUMNS, _TRAIN_EXPORT_SQL)))
+
+# Fitted target-category parameters, one row per class and feature (DuckDB).
+NAIVE_BAYES_MODEL_SQL = naive_bayes_parameters_sql("targtype1_txt", 7000)
