@@ -28,6 +28,22 @@ def approx_distinct_by(df: DataFrame, key: str, col: str, rsd: float = 0.01,
         F.approx_count_distinct(col, rsd).cast("double").alias(estimate))
 
 
+def distinct_count_by(df: DataFrame, key: str, col: str, rows: str = "rows",
+                      estimate: str = "estimate") -> DataFrame:
+    """Per ``key``: row count and the exact number of distinct non-null
+    values of ``col``, as a double.
+
+    Spark plans this as two aggregations: first by (key, value), shuffled on
+    both so one hot key spreads over many tasks, then by key over partial
+    counts. Use it where every group needs a tight relative bound: a
+    HyperLogLog estimate of a handful of values can be off by one value,
+    which for small groups is far more than a few percent.
+    """
+    return df.groupBy(key).agg(
+        F.count(F.lit(1)).alias(rows),
+        F.count_distinct(col).cast("double").alias(estimate))
+
+
 def approx_quantiles_by(df: DataFrame, key: str, col: str, probabilities: Sequence[float],
                         names: Sequence[str], accuracy: int = 10000) -> DataFrame:
     """Per ``key``: the number ``n`` of non-null, non-NaN values of ``col`` and

@@ -205,9 +205,13 @@ def default_format_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_groups_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per country: rows, and an estimate of its distinct groups (HLL, 1% rsd)."""
-    return sketches.approx_distinct_by(read_export(spark, base_dir), "country_txt", "gname",
-                                       rsd=0.01, rows="rows", estimate="groups_estimate")
+    """Per country: rows, and its number of distinct groups within 5%.
+
+    Counted exactly: the bound must hold for every country, including ones
+    with a handful of groups, where a HyperLogLog sketch can miss a value.
+    """
+    return sketches.distinct_count_by(read_export(spark, base_dir), "country_txt", "gname",
+                                      rows="rows", estimate="groups_estimate")
 
 
 def approx_top_groups(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -276,6 +280,12 @@ SELECT country_txt, CAST(count(*) AS BIGINT) AS incidents,
 FROM {_LATEST_SQL} GROUP BY country_txt
 """
 
+DISTINCT_GROUPS_SQL = """
+SELECT country_txt, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT gname) AS DOUBLE) AS groups_estimate
+FROM incident_export GROUP BY country_txt
+"""
+
 INCIDENTS_BY_YEAR_SQL = f"""
 SELECT iyear, CAST(count(*) AS BIGINT) AS incidents,
        CAST(count(*) FILTER (WHERE success = 1) AS BIGINT) AS successes,
