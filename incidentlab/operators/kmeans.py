@@ -75,24 +75,43 @@ def lloyd(df: DataFrame, features: Sequence[str], initial: Sequence[Sequence[flo
     return centers
 
 
+def _smallest_keys(key: str, order: str, features: Sequence[str], k: int):
+    """Per partition: the ``k`` smallest distinct keys, each at its earliest
+    row. Self-contained so Python workers need only pandas."""
+    cols = [key, order, *features]
+
+    def run(batches):
+        import pandas as pd
+
+        best = None
+        for batch in batches:
+            both = batch[cols] if best is None else pd.concat([best, batch[cols]])
+            both = both.sort_values([key, order], kind="mergesort")
+            best = both.drop_duplicates(subset=[key], keep="first").head(k)
+        if best is not None:
+            yield best
+
+    return run
+
+
 def first_rows_by_key(df: DataFrame, key: str, order: str, features: Sequence[str],
                       k: int) -> list[list[float]]:
     """Features of the ``k`` smallest distinct keys, each at its first row in
     ``order``.
 
-    Uses a bounded top-n (per-partition heaps, one merge) and widens n until
-    it spans ``k`` distinct keys, so only a few rows reach the driver.
+    One pass: every partition keeps its own ``k`` smallest distinct keys at
+    their earliest rows (a key among the global ``k`` smallest is always
+    among its partition's ``k`` smallest), so at most ``k`` rows per
+    partition reach the driver however many rows one key holds.
     """
-    n = 4 * k
-    while True:
-        rows = df.select(key, order, *features).orderBy(key, order).limit(n).collect()
-        picked: dict = {}
-        for r in rows:
-            if r[key] not in picked:
-                picked[r[key]] = [float(r[f]) for f in features]
-        if len(picked) >= k or len(rows) < n:
-            return list(picked.values())[:k]
-        n *= 4
+    cols = df.select(key, order, *[F.col(f).cast("double").alias(f) for f in features])
+    candidates = cols.mapInPandas(_smallest_keys(key, order, features, k), cols.schema).collect()
+    candidates.sort(key=lambda r: (r[key], r[order]))
+    picked: dict = {}
+    for r in candidates:
+        if r[key] not in picked:
+            picked[r[key]] = [float(r[f]) for f in features]
+    return list(picked.values())[:k]
 
 
 def cluster_summary(assigned: DataFrame, features: Sequence[str], k: int,
