@@ -9,6 +9,7 @@ repeatable and independent of partitioning.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -207,16 +208,21 @@ def all_label_accuracy(export: DataFrame, train_fraction: float = 0.7) -> DataFr
         *[F.col(c + "_indexed") for c in MODEL_COLUMNS],
         keyed_bucket(F.col("eventid"), SEED, BUCKETS).alias("bucket"))
     encoded = materialize(encoded)
-    parts = []
-    for label in MODEL_COLUMNS:
+
+    def one(label: str) -> DataFrame:
         _, features = label_features(label)
         rows = encoded.withColumn("label", F.col(label + "_indexed"))
         train = rows.where(F.col("bucket") < cut)
         test = rows.where(F.col("bucket") >= cut)
         model = keep(nb.fit(train, features))
         preds = nb.predict(model, test, features)
-        parts.append(nb.accuracy(preds).select(F.lit(label).alias("label_column"), "test_rows",
-                                               "correct", "accuracy_pct"))
+        return nb.accuracy(preds).select(F.lit(label).alias("label_column"), "test_rows",
+                                         "correct", "accuracy_pct")
+
+    # The 12 models are independent: fit them from a few driver threads so
+    # their small fitting jobs share the cluster instead of queueing.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        parts = list(pool.map(one, MODEL_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
