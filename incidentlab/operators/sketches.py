@@ -4,7 +4,9 @@ Distinct counts and quantiles use Spark's mergeable built-in sketches
 (HyperLogLog++ and Greenwald-Khanna), which aggregate partially on the map
 side. Heavy hitters use a Misra-Gries summary per partition: each partition
 emits at most ``1 / error`` counters, so the shuffle is bounded by
-partitions x counters however skewed or numerous the keys are.
+partitions x counters however skewed or numerous the keys are. Where every
+group needs a tight relative bound, including groups with only a few values,
+``distinct_count_by`` counts exactly with a two-level aggregation.
 """
 
 from __future__ import annotations
