@@ -75,6 +75,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
+def write_scratch(df: DataFrame, prefix: str) -> DataFrame:
+    """Write ``df`` once as a table in the shared folder and read it back.
+
+    Unlike a checkpoint, the rows are computed a single time, compressed, and
+    later reads fetch only the columns they use. A lost executor costs only
+    the tasks it was running. The folder goes when the application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, prefix)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Cache a small table that later steps read more than once.
 
