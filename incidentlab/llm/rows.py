@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,18 +32,24 @@ def map_rows(df: DataFrame, function: Callable[..., Iterator[tuple]], schema: st
     Batches are handled one after the other, so a task holds one batch at a
     time; its rows leave in pieces of at most ``PIECE``.
     """
+    return map_stream(df, lambda batches: (
+        row for batch in batches for row in function(*batch)), schema, whole_batches=True)
+
+
+def map_stream(df: DataFrame, function: Callable[[Iterator], Iterator[tuple]], schema: str,
+               whole_batches: bool = False) -> DataFrame:
+    """Rows that ``function`` yields for the stream of a partition's rows.
+
+    The stream gives row tuples in the partition's order, or with
+    ``whole_batches`` one list per column of each Arrow batch.
+    """
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
-        for batch in batches:
-            rows = []
-            for row in function(*[column.to_pylist() for column in batch.columns]):
-                rows.append(row)
-                if len(rows) == PIECE:
-                    yield _batch(rows, arrow)
-                    rows = []
-            if rows:
-                yield _batch(rows, arrow)
+        columns = ([c.to_pylist() for c in batch.columns] for batch in batches)
+        stream = columns if whole_batches else (row for lists in columns for row in zip(*lists))
+        for piece in batched(function(stream), PIECE):
+            yield _batch(piece, arrow)
 
     return df.mapInArrow(run, schema)
 
@@ -51,6 +58,6 @@ def map_rows(df: DataFrame, function: Callable[..., Iterator[tuple]], schema: st
 PIECE = 50_000
 
 
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+def _batch(rows: tuple[tuple, ...], schema: pa.Schema) -> pa.RecordBatch:
     columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), schema)]
     return pa.RecordBatch.from_arrays(columns, names=schema.names)
