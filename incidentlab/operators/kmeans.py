@@ -20,6 +20,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,43 +77,78 @@ def lloyd(df: DataFrame, features: Sequence[str], initial: Sequence[Sequence[flo
     return centers
 
 
-def _smallest_keys(key: str, order: str, features: Sequence[str], k: int):
-    """Per partition: the ``k`` smallest distinct keys, each at its earliest
-    row. Self-contained so Python workers need only pandas."""
-    cols = [key, order, *features]
+def first_rows_by_key(df: DataFrame, key: str, order: str, features: Sequence[str],
+                      k: int) -> list[list[float]]:
+    """Features of the ``k`` smallest distinct keys, each at its first row in ``order``."""
+    keys = [r[0] for r in df.select(key).distinct().orderBy(key).limit(k).collect()]
+    values = F.array(*[F.col(f).cast("double") for f in features])
+    rows = df.where(F.col(key).isin(keys)).groupBy(key).agg(F.min_by(values, order).alias("first"))
+    return [list(r["first"]) for r in rows.orderBy(key).collect()]
 
-    def run(batches):
-        import pandas as pd
 
-        best = None
+def _measure(features: Sequence[str], models: list[np.ndarray], moments: list | None):
+    """Sums per model and cluster over a partition: rows, features, squares, errors, silhouettes."""
+    def run(batches):
+        totals = [np.zeros((len(m), 2 * len(features) + 3)) for m in models]
         for batch in batches:
-            both = batch[cols] if best is None else pd.concat([best, batch[cols]])
-            both = both.sort_values([key, order], kind="mergesort")
-            best = both.drop_duplicates(subset=[key], keep="first").head(k)
-        if best is not None:
-            yield best
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+            for i, centers in enumerate(models):
+                apart = np.stack([((x - c) ** 2).sum(1) for c in centers], axis=1)
+                nearest = apart.argmin(1)
+                worth = silhouettes(x, nearest, *moments[i]) if moments else np.zeros(len(x))
+                parts = np.column_stack([np.ones(len(x)), x, x * x, apart.min(1), worth])
+                np.add.at(totals[i], nearest, parts)
+        rows = [(i, c, list(t)) for i, table in enumerate(totals) for c, t in enumerate(table)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(v, t) for v, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.list_(pa.float64())))],
+            ["model", "cluster", "sums"])
 
     return run
 
 
-def first_rows_by_key(df: DataFrame, key: str, order: str, features: Sequence[str],
-                      k: int) -> list[list[float]]:
-    """Features of the ``k`` smallest distinct keys, each at its first row in
-    ``order``.
-
-    One pass: every partition keeps its own ``k`` smallest distinct keys at
-    their earliest rows (a key among the global ``k`` smallest is always
-    among its partition's ``k`` smallest), so at most ``k`` rows per
-    partition reach the driver however many rows one key holds.
+def silhouettes(x: np.ndarray, cluster: np.ndarray, n: np.ndarray, mean: np.ndarray,
+                meansq: np.ndarray) -> np.ndarray:
+    """Silhouette of each row from the clusters' sizes, means and means of squares."""
+    apart = (x * x).sum(1)[:, None] - 2 * x @ mean.T + meansq.sum(1)
+    own = apart[np.arange(len(x)), cluster] * n[cluster] / np.maximum(n[cluster] - 1, 1)
+    apart[np.arange(len(x)), cluster] = np.inf
+    other = np.where(n > 0, apart, np.inf).min(1)
+    top = np.maximum(own, other)
+    usable = (n[cluster] > 1) & np.isfinite(other) & (top != 0)
+    return np.where(usable, (other - own) / np.where(usable, top, 1), 0.0)
+
+
+def _totals(df: DataFrame, features: Sequence[str], models: list[np.ndarray],
+            moments: list | None = None) -> list[np.ndarray]:
+    """The sums of :func:`_measure` over all rows, in one pass for all models."""
+    width = 2 * len(features) + 3
+    parts = df.select(*features).mapInArrow(_measure(features, models, moments),
+                                            "model int, cluster int, sums array<double>")
+    totals = [np.zeros((len(m), width)) for m in models]
+    for row in parts.groupBy("model", "cluster").agg(
+            F.array(*[F.sum(F.col("sums")[j]) for j in range(width)]).alias("sums")).collect():
+        totals[row.model][row.cluster] = row.sums
+    return totals
+
+
+def sweep(df: DataFrame, features: Sequence[str], starts: Sequence[Sequence[Sequence[float]]],
+          rounds: int = 3) -> list[tuple[float, float | None]]:
+    """Within-cluster error and mean silhouette of one k-means per entry of ``starts``.
+
+    All models share each pass: ``rounds`` to move the centres, one for the
+    clusters' moments and one for the silhouettes.
     """
-    cols = df.select(key, order, *[F.col(f).cast("double").alias(f) for f in features])
-    candidates = cols.mapInPandas(_smallest_keys(key, order, features, k), cols.schema).collect()
-    candidates.sort(key=lambda r: (r[key], r[order]))
-    picked: dict = {}
-    for r in candidates:
-        if r[key] not in picked:
-            picked[r[key]] = [float(r[f]) for f in features]
-    return list(picked.values())[:k]
+    models = [np.array(centers, dtype=float) for centers in starts]
+    d = len(features)
+    for _ in range(rounds):
+        found = _totals(df, features, models)
+        models = [np.where(t[:, :1] > 0, t[:, 1:d + 1] / np.maximum(t[:, :1], 1), m)
+                  for t, m in zip(found, models)]
+    found = _totals(df, features, models)
+    moments = [(t[:, 0], *np.split(t[:, 1:2 * d + 1] / np.maximum(t[:, :1], 1), 2, axis=1)) for t in found]
+    worth = _totals(df, features, models, moments)
+    return [(float(t[:, 2 * d + 1].sum()), float(w[:, -1].sum() / w[:, 0].sum()) if w[:, 0].sum() else None)
+            for t, w in zip(found, worth)]
 
 
 def cluster_summary(assigned: DataFrame, features: Sequence[str], k: int,

@@ -7,12 +7,13 @@ third of the rows costs no more than any other). The parameters
 ``log_theta[c, j] = ln((s[c, j] + a) / (sum_j s[c, j] + D a))`` are column
 expressions over that small per-class table.
 
-Scoring needs, per row, the best of C class scores. The parameters are
-collected once (C x D numbers, counted before collecting) and broadcast in
-blocks of classes; each block is one ``mapInPandas`` pass that keeps the best
-class so far, so the passes pipeline in one stage with no shuffle and no row
-ever meets more than one block of classes at a time. Predictions are class
-values, never positions, so classes absent from training cannot shift them.
+Scoring needs, per row, the best of C class scores. The classes are broadcast
+in groups of a fixed size, one after the other, so neither the driver nor a
+task holds more than a group of a large model. Each group is one
+``mapInPandas`` pass, which scores its classes in blocks and carries the best
+class to the next group; the passes pipeline in one stage with no shuffle.
+Predictions are class values, never positions, so classes absent from
+training cannot shift them.
 """
 
 from __future__ import annotations
@@ -24,12 +25,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Classes per broadcast block; each block is a (classes x features) array.
+from incidentlab.session import keep
+
+# Numbers (classes x features) in a broadcast group.
+GROUP_CELLS = 8_000_000
+# Classes scored at once inside a task.
 CLASS_BLOCK = 4096
 # Cells (rows x classes) scored at once inside a task.
 SCORE_CELLS = 2_000_000
-# Largest model (classes x features) the scorer will collect.
-MAX_MODEL_CELLS = 200_000_000
 
 
 def class_statistics(train: DataFrame, features: Sequence[str], label: str = "label") -> DataFrame:
@@ -43,7 +46,7 @@ def fit(train: DataFrame, features: Sequence[str], label: str = "label",
         smoothing: float = 1.0) -> DataFrame:
     """Fitted parameters, one row per class: ``label, log_prior, theta``
     (an array of ``log_theta`` in feature order)."""
-    stats = class_statistics(train, features, label)
+    stats = keep(class_statistics(train, features, label))
     totals = stats.agg(F.sum("n").alias("N"), F.count(F.lit(1)).alias("C")).first()
     n_rows, n_classes = (totals["N"] or 0), (totals["C"] or 0)
     d = len(features)
@@ -65,41 +68,41 @@ def model_table(model: DataFrame, features: Sequence[str]) -> DataFrame:
         F.col("p.log_theta").alias("log_theta"))
 
 
-def _collect_blocks(model: DataFrame, d: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    n_classes = model.count()  # size bound checked before anything is collected
-    if n_classes * (d + 2) > MAX_MODEL_CELLS:
-        raise ValueError(f"model of {n_classes} classes x {d} features is too large to score")
-    rows = model.orderBy("label").collect()
-    labels = np.array([r["label"] for r in rows], dtype="float64")
-    priors = np.array([r["log_prior"] for r in rows], dtype="float64")
-    thetas = np.array([r["theta"] for r in rows], dtype="float64").reshape(len(rows), d)
-    return [(labels[i:i + CLASS_BLOCK], priors[i:i + CLASS_BLOCK], thetas[i:i + CLASS_BLOCK])
-            for i in range(0, len(rows), CLASS_BLOCK)]
-
+def _groups(model: DataFrame, d: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Labels, priors and thetas of the classes in label order, a group at a time."""
+    size = max(1, GROUP_CELLS // (d + 2))
+    left = model
+    while True:
+        group = left.orderBy("label").limit(size).toPandas()
+        if len(group):
+            yield (group["label"].to_numpy(), group["log_prior"].to_numpy(),
+                   np.array(group["theta"].tolist(), dtype="float64").reshape(len(group), d))
+        if len(group) < size:
+            return
+        left = model.where(F.col("label") > float(group["label"].iloc[-1]))
 
-def _score_block(features: Sequence[str], block, first: bool):
-    labels_b, priors_b, thetas_b = block
 
+def _score_group(features: Sequence[str], group, block: int):
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        labels, priors, thetas = labels_b.value, priors_b.value, thetas_b.value
-        step = max(1, SCORE_CELLS // max(1, len(labels)))
+        labels, priors, thetas = group.value
+        step = max(1, SCORE_CELLS // min(block, len(labels)))
         for batch in batches:
             x = batch[list(features)].to_numpy(dtype="float64")
-            best_score = np.empty(len(batch))
-            best_label = np.empty(len(batch))
-            for lo in range(0, len(batch), step):
-                xs = x[lo:lo + step]
-                total = np.zeros((len(xs), len(labels)))
-                for j in range(xs.shape[1]):
-                    total += xs[:, j:j + 1] * thetas[:, j][None, :]
-                scores = total + priors[None, :]
-                pick = np.argmax(scores, axis=1)  # first maximum: lowest class wins ties
-                best_score[lo:lo + step] = scores[np.arange(len(xs)), pick]
-                best_label[lo:lo + step] = labels[pick]
-            if not first:
-                keep = batch["_nb_score"].to_numpy() >= best_score
-                best_score = np.where(keep, batch["_nb_score"].to_numpy(), best_score)
-                best_label = np.where(keep, batch["prediction"].to_numpy(), best_label)
+            best_score = batch["_nb_score"].to_numpy(dtype="float64", copy=True)
+            best_label = batch["prediction"].to_numpy(dtype="float64", copy=True)
+            for lo in range(0, len(x), step):
+                rows = slice(lo, lo + step)
+                for first in range(0, len(labels), block):
+                    classes = slice(first, first + block)
+                    scores = np.zeros((len(x[rows]), len(labels[classes])))
+                    for j in range(x.shape[1]):
+                        scores += x[rows, j:j + 1] * thetas[classes, j][None, :]
+                    scores += priors[classes][None, :]
+                    pick = np.argmax(scores, axis=1)  # first maximum: lowest class wins ties
+                    top = scores[np.arange(len(scores)), pick]
+                    better = top > best_score[rows]
+                    best_score[rows] = np.where(better, top, best_score[rows])
+                    best_label[rows] = np.where(better, labels[classes][pick], best_label[rows])
             yield batch.assign(_nb_score=best_score, prediction=best_label)
 
     return score
@@ -107,18 +110,13 @@ def _score_block(features: Sequence[str], block, first: bool):
 
 def predict(model: DataFrame, df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``prediction``: the class with the highest score, lowest class on
-    ties. The model is the output of :func:`fit`."""
-    spark = df.sparkSession
-    d = len(features)
-    blocks = _collect_blocks(model, d)
-    if not blocks:
-        return df.withColumn("prediction", F.lit(None).cast("double"))
-    out = df.withColumn("_nb_score", F.lit(0.0)).withColumn("prediction", F.lit(0.0))
+    ties (null without classes). The model is the output of :func:`fit`."""
+    out = df.withColumn("_nb_score", F.lit(float("-inf"))).withColumn(
+        "prediction", F.lit(None).cast("double"))
     schema = out.schema
-    for i, (labels, priors, thetas) in enumerate(blocks):
-        sc = spark.sparkContext
-        block = (sc.broadcast(labels), sc.broadcast(priors), sc.broadcast(thetas))
-        out = out.mapInPandas(_score_block(features, block, first=(i == 0)), schema)
+    for group in _groups(model, len(features)):
+        shared = df.sparkSession.sparkContext.broadcast(group)
+        out = out.mapInPandas(_score_group(features, shared, CLASS_BLOCK), schema)
     return out.drop("_nb_score")
 
 

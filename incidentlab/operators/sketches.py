@@ -1,10 +1,7 @@
 """Approximate aggregates: distinct counts, heavy hitters and quantiles.
 
-Distinct counts and quantiles use Spark's mergeable built-in sketches
-(HyperLogLog++ and Greenwald-Khanna), which aggregate partially on the map
-side. Heavy hitters use a Misra-Gries summary per partition: each partition
-emits at most ``1 / error`` counters, so the shuffle is bounded by
-partitions x counters however skewed or numerous the keys are. Where every
+All use Spark's mergeable built-in sketches, which aggregate partially on the
+map side: HyperLogLog++, Greenwald-Khanna and frequent items. Where every
 group needs a tight relative bound, including groups with only a few values,
 ``distinct_count_by`` counts exactly with a two-level aggregation.
 """
@@ -12,14 +9,11 @@ group needs a tight relative bound, including groups with only a few values,
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incidentlab.session import materialize
-
 
 def approx_distinct_by(df: DataFrame, key: str, col: str, rsd: float = 0.01,
                        rows: str = "rows", estimate: str = "estimate") -> DataFrame:
@@ -58,51 +52,16 @@ def approx_quantiles_by(df: DataFrame, key: str, col: str, probabilities: Sequen
                                   for i, name in enumerate(names)])
 
 
-def _misra_gries(col: str, counters: int):
-    """Per-partition Misra-Gries summary. The closure is self-contained so
-    that Python workers need nothing but pandas to run it."""
-
-    def reduce(counts: pd.Series) -> pd.Series:
-        # Keep at most ``counters`` counters: subtract the next largest count.
-        if len(counts) <= counters:
-            return counts
-        threshold = counts.nlargest(counters + 1).iloc[-1]
-        reduced = counts - threshold
-        return reduced[reduced > 0]
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[col].dropna()
-            total += len(values)
-            counts = counts.add(values.value_counts(), fill_value=0)
-            if len(counts) > 4 * counters:
-                counts = reduce(counts)
-        counts = reduce(counts)
-        out = pd.DataFrame({"value": counts.index.astype(object),
-                            "count": counts.values.astype("int64"),
-                            "is_total": False})
-        total_row = pd.DataFrame({"value": [None], "count": [total], "is_total": [True]})
-        yield pd.concat([out, total_row], ignore_index=True)
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, col: str, support: float = 0.01,
-                  error: float = 0.001) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, error: float = 0.001,
+                  tracked: int = 16384) -> DataFrame:
     """Values holding at least ``support`` of the non-null rows of ``col``.
 
     Every value with at least ``support * N`` rows is reported, none with
-    fewer than ``(support - error) * N``, and each ``estimated_count`` is at
-    most ``error * N`` below the exact count (N = non-null rows).
+    fewer than ``(support - error) * N`` (N = non-null rows). One aggregate of
+    Spark's frequent-items sketch, which follows ``tracked`` values.
     """
-    counters = math.ceil(1.0 / error)
-    summary = df.select(col).mapInPandas(
-        _misra_gries(col, counters), "value string, count long, is_total boolean")
-    summary = materialize(summary)
-    n = summary.where("is_total").agg(F.sum("count")).first()[0] or 0
-    merged = summary.where(~F.col("is_total")).groupBy("value").agg(
-        F.sum("count").alias("estimated_count"))
-    return merged.where(F.col("estimated_count") >= F.lit((support - error) * n)).select(
-        F.col("value").alias(col), F.col("estimated_count").cast("bigint"))
+    top = F.call_function("approx_top_k", F.col(col), F.lit(math.ceil(1 / (support - error))), F.lit(tracked))
+    found = df.where(F.col(col).isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("rows"))
+    return found.select("rows", F.explode("top").alias("top")).where(
+        F.col("top.count") >= F.lit(support - error) * F.col("rows")).select(
+        F.col("top.item").alias(col), F.col("top.count").cast("bigint").alias("estimated_count"))

@@ -27,8 +27,9 @@ from incidentlab.operators.encoding import (
     fit_dictionaries,
     keyed_split,
 )
+from incidentlab.plans.delivery import deliver, log
 from incidentlab.schema import MODEL_COLUMNS, STRING_MODEL_COLUMNS
-from incidentlab.session import keep, materialize
+from incidentlab.session import materialize, write_scratch
 from incidentlab.sources.sinks import csv_sink
 from incidentlab.sources.tables import read_export
 
@@ -97,6 +98,15 @@ def classify(export: DataFrame, label: str = "targtype1_txt", train_fraction: fl
     training rows never coded are dropped). Jobs that classify several text
     labels of the same rows can pass the fitted ``dictionaries`` once.
     """
+    model, test, dictionaries, features = fit_classifier(
+        export, label, train_fraction, dictionaries_from, dictionaries)
+    predictions = nb.predict(model, test, features).select("eventid", "label", "prediction")
+    return ClassifierRun(label, predictions, model, dictionaries, features)
+
+
+def fit_classifier(export: DataFrame, label: str, train_fraction: float, dictionaries_from: str = "all",
+                   dictionaries: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame, list[str]]:
+    """The model of :func:`classify` with its test rows, dictionaries and feature names."""
     coded, features = label_features(label)
     cut = int(round(train_fraction * BUCKETS))
     bucket = keyed_bucket(F.col("eventid"), SEED, BUCKETS)
@@ -110,19 +120,29 @@ def classify(export: DataFrame, label: str = "targtype1_txt", train_fraction: fl
     encoded = materialize(encoded.withColumn("bucket", bucket))
     train = encoded.where(F.col("bucket") < cut)
     test = encoded.where(F.col("bucket") >= cut)
-    model = keep(nb.fit(train, features))
-    predictions = nb.predict(model, test, features).select("eventid", "label", "prediction")
-    return ClassifierRun(label, predictions, model, dictionaries, features)
+    return nb.fit(train, features), test, dictionaries, features
+
+
+def _delivered(run: ClassifierRun) -> DataFrame:
+    """Write the predictions as headed CSV, log the accuracy and return the predictions."""
+    rows = write_scratch(run.predictions, "predictions")
+
+    def write(folder: str):
+        csv_sink(rows.select("label", "prediction"), folder)
+        return nb.accuracy(rows).first()
+
+    deliver(rows.sparkSession, f"predicted-{run.label_column}", write)
+    return rows
 
 
 def classify_target_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Target-category predictions for the 30% test rows."""
-    return classify(read_export(spark, base_dir), "targtype1_txt", 0.7).predictions
+    return _delivered(classify(read_export(spark, base_dir), "targtype1_txt", 0.7))
 
 
 def classify_group(spark: SparkSession, base_dir: str) -> DataFrame:
     """Attributed-group predictions for the 10% test rows."""
-    return classify(read_export(spark, base_dir), "gname", 0.9).predictions
+    return _delivered(classify(read_export(spark, base_dir), "gname", 0.9))
 
 
 def classify_column(spark: SparkSession, base_dir: str,
@@ -130,12 +150,12 @@ def classify_column(spark: SparkSession, base_dir: str,
     """Predictions of a chosen model column (default target category), 70/30."""
     if label not in MODEL_COLUMNS:
         raise ValueError(f"label must be one of {MODEL_COLUMNS}")
-    return classify(read_export(spark, base_dir), label, 0.7).predictions
+    return _delivered(classify(read_export(spark, base_dir), label, 0.7))
 
 
 def classify_target_type_train_dicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Target-category predictions with dictionaries fitted on training rows."""
-    return classify(read_export(spark, base_dir), "targtype1_txt", 0.7, "train").predictions
+    return _delivered(classify(read_export(spark, base_dir), "targtype1_txt", 0.7, "train"))
 
 
 def run_classifier(export: DataFrame, label: str, train_fraction: float, output_dir: str,
@@ -150,9 +170,9 @@ def run_classifier(export: DataFrame, label: str, train_fraction: float, output_
 
 def naive_bayes_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fitted target-category parameters: one row per class and feature."""
-    run = classify(read_export(spark, base_dir), "targtype1_txt", 0.7)
+    model, *_ = fit_classifier(read_export(spark, base_dir), "targtype1_txt", 0.7)
     names = [c for c in MODEL_COLUMNS if c != "targtype1_txt"]
-    return nb.model_table(run.model, names)
+    return nb.model_table(model, names)
 
 
 def decoded_predictions(run: ClassifierRun) -> DataFrame:
@@ -214,7 +234,7 @@ def all_label_accuracy(export: DataFrame, train_fraction: float = 0.7) -> DataFr
         rows = encoded.withColumn("label", F.col(label + "_indexed"))
         train = rows.where(F.col("bucket") < cut)
         test = rows.where(F.col("bucket") >= cut)
-        model = keep(nb.fit(train, features))
+        model = nb.fit(train, features)
         preds = nb.predict(model, test, features)
         return nb.accuracy(preds).select(F.lit(label).alias("label_column"), "test_rows",
                                          "correct", "accuracy_pct")
@@ -260,7 +280,9 @@ def regress_code(export: DataFrame, label: str = "targtype1_txt",
 
 def regress_target_code(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out least-squares predictions of the target-category code."""
-    return regress_code(read_export(spark, base_dir)).predictions
+    run = regress_code(read_export(spark, base_dir))
+    log.info("target code regression: test RMSE %s", run.rmse())
+    return run.predictions
 
 
 def regress_target_code_rmse(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ materialized once and every k-means round reads them.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from incidentlab.operators import kmeans as km
 from incidentlab.operators.encoding import apply_dictionaries, encode, fit_dictionaries
+from incidentlab.plans.delivery import deliver
 from incidentlab.schema import MODEL_COLUMNS, STRING_MODEL_COLUMNS
 from incidentlab.session import materialize
 from incidentlab.sources.sinks import csv_sink
@@ -54,8 +54,10 @@ def kmeans_fixed_init(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cluster_assignments_fixed_init(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each encoded incident row with its fixed-start cluster."""
-    result = fixed_start_kmeans(encoded_rows(read_export(spark, base_dir)), 5)
-    return result.assigned.select("eventid", "modified_at", "cluster")
+    labelled = fixed_start_labels(read_export(spark, base_dir))
+    deliver(spark, "clusters", lambda folder: _write_labels(
+        labelled, f"{folder}/records", f"{folder}/features"))
+    return labelled.select("eventid", "modified_at", "cluster")
 
 
 def silhouette_fixed_init(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,28 +66,16 @@ def silhouette_fixed_init(spark: SparkSession, base_dir: str) -> DataFrame:
     return km.silhouette(result.assigned, FEATURES)
 
 
-def _sweep_one(encoded: DataFrame, starts: list, k: int) -> tuple[int, float, float | None]:
-    centers = km.lloyd(encoded, FEATURES, starts[:k], 3)
-    assigned = km.assign(encoded, FEATURES, centers)
-    stats = km.cluster_stats(assigned, FEATURES, centers=centers)
-    error = float(sum(s["sse"] for s in stats.values()))
-    sil = km.silhouette(assigned, FEATURES, stats=stats).first()["silhouette"]
-    return int(k), error, float(sil) if sil is not None else None
-
-
-def k_sweep(encoded: DataFrame, ks=range(2, 9), parallel: int = 4) -> DataFrame:
+def k_sweep(encoded: DataFrame, ks=range(2, 9)) -> DataFrame:
     """``k, sse, silhouette`` of the fixed-start k-means for each k.
 
     The starting rows of the largest k serve every k (the first k of them).
-    The models are independent, so their jobs are submitted from a few
-    driver threads and share the cluster; each job keeps the small
-    expressions of a single model.
     """
     ks = list(ks)
     starts = km.first_rows_by_key(encoded, "eventid", "modified_at", FEATURES, max(ks))
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        rows = list(pool.map(lambda k: _sweep_one(encoded, starts, k), ks))
-    return encoded.sparkSession.createDataFrame(rows, "k int, sse double, silhouette double")
+    found = km.sweep(encoded, FEATURES, [starts[:k] for k in ks])
+    return encoded.sparkSession.createDataFrame(
+        [(k, *measures) for k, measures in zip(ks, found)], "k int, sse double, silhouette double")
 
 
 def kmeans_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,35 +97,46 @@ def feature_columns() -> list:
     return [F.col(c).cast("double").alias(c) for c in FEATURES]
 
 
-def run_fixed_start_exports(export: DataFrame, records_dir: str, features_dir: str,
-                            single_file: bool = False, mode: str = "errorifexists") -> None:
-    """Write the 12 original model columns with ``cluster``, and the 12
-    numeric features with ``cluster``, as two headed CSV folders."""
+def fixed_start_labels(export: DataFrame) -> DataFrame:
+    """Surviving incidents, columns and codes, with their fixed-start cluster."""
     rows = labelled_rows(export)
     result = fixed_start_kmeans(rows.select(*KEEP, *feature_columns()), 5)
-    labelled = km.assign(rows, FEATURES, result.centers)
+    return km.assign(rows, FEATURES, result.centers)
+
+
+def _write_labels(labelled: DataFrame, records_dir: str, features_dir: str,
+                  single_file: bool = False, mode: str = "errorifexists") -> None:
     csv_sink(labelled.select(*MODEL_COLUMNS, "cluster"), records_dir, single_file, mode)
     csv_sink(labelled.select(*feature_columns(), "cluster"), features_dir, single_file, mode)
 
 
+def run_fixed_start_exports(export: DataFrame, records_dir: str, features_dir: str,
+                            single_file: bool = False, mode: str = "errorifexists") -> None:
+    """Write the 12 original model columns with ``cluster``, and the 12
+    numeric features with ``cluster``, as two headed CSV folders."""
+    _write_labels(fixed_start_labels(export), records_dir, features_dir, single_file, mode)
+
+
 @dataclass
 class SeededClustering:
     model: object
     predictions: DataFrame  # 12 original columns, 12 features, prediction
-    silhouette: float
     sizes: DataFrame  # prediction, count
 
+    def silhouette(self) -> float:
+        """Mean silhouette with squared Euclidean distance."""
+        from pyspark.ml.evaluation import ClusteringEvaluator
+
+        return ClusteringEvaluator(featuresCol="features", predictionCol="prediction").evaluate(
+            self.predictions)
+
 
 def seeded_clustering(export: DataFrame, k: int = 5, seed: int = 1) -> SeededClustering:
     """MLlib k-means (seeded k-means|| start) on all 12 model features."""
-    from pyspark.ml.evaluation import ClusteringEvaluator
-
     rows = labelled_rows(export)
     model, predictions = km.seeded_kmeans(rows, FEATURES, k, seed)
-    sil = ClusteringEvaluator(featuresCol="features", predictionCol="prediction").evaluate(
-        predictions)
     sizes = predictions.groupBy("prediction").count()
-    return SeededClustering(model, predictions.drop("features"), sil, sizes)
+    return SeededClustering(model, predictions, sizes)
 
 
 def cluster_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,8 +166,8 @@ def run_seeded_exports(export: DataFrame, sizes_dir: str, records_dir: str, feat
     """Write cluster sizes, labelled records and labelled features as three
     headed CSV folders; return the silhouette."""
     result = seeded_clustering(export)
-    preds = materialize(result.predictions)
+    preds = materialize(result.predictions.drop("features"))
     csv_sink(result.sizes, sizes_dir, single_file, mode)
     csv_sink(preds.select(*MODEL_COLUMNS, "prediction"), records_dir, single_file, mode)
     csv_sink(preds.select(*feature_columns(), "prediction"), features_dir, single_file, mode)
-    return result.silhouette
+    return result.silhouette()

@@ -18,8 +18,9 @@ from incidentlab.operators import relational as rel
 from incidentlab.operators import sketches
 from incidentlab.operators.profiling import count_histogram, value_counts
 from incidentlab.operators.versions import duplicate_report, latest_versions
+from incidentlab.plans.delivery import deliver
 from incidentlab.schema import DIPLOMATIC, EXPORT_COLUMNS, GOVERNMENT_GENERAL, LINE_FIELDS
-from incidentlab.session import scratch_dir
+from incidentlab.session import scratch_dir, write_scratch
 from incidentlab.sources.sinks import csv_sink, table_sink
 from incidentlab.sources.tables import default_format_scan, read_export, table_path
 
@@ -173,7 +174,8 @@ def duplicate_incident_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_incident_version(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current row per incident, all columns unchanged."""
     export = read_export(spark, base_dir)
-    return current_incidents(export).select(*export.columns)
+    folder = deliver(spark, "current-incidents", lambda out: run_latest_incident_version(export, out))
+    return spark.read.parquet(folder)
 
 
 def model_table(export: DataFrame) -> DataFrame:
@@ -183,7 +185,9 @@ def model_table(export: DataFrame) -> DataFrame:
 
 def extract_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 13-column incident model table at each incident's latest version."""
-    return model_table(read_export(spark, base_dir))
+    table = write_scratch(model_table(read_export(spark, base_dir)), "model-table")
+    deliver(spark, "model-csv", lambda folder: csv_sink(table.select(*LINE_FIELDS), folder))
+    return table
 
 
 def run_extract_model_table(export: DataFrame, output_dir: str, single_file: bool = False,

@@ -24,8 +24,10 @@ from incidentlab.functions import (
     strip_leading,
     strip_whitespace,
 )
+from incidentlab.plans.delivery import deliver
 from incidentlab.operators.relational import observed_counts
 from incidentlab.schema import HEADER_TEXT, LINE_FIELDS, LINE_INT_FIELDS, NA_TOKENS
+from incidentlab.session import write_scratch
 from incidentlab.sources.csv import typed_fields
 from incidentlab.sources.sinks import kv_sink, table_sink
 from incidentlab.sources.tables import read_lines
@@ -84,12 +86,25 @@ def key_line_counts(lines: DataFrame, field_index: int, name: str) -> DataFrame:
 
 def count_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted delivered lines per country (field 3), as doubles."""
-    return key_line_counts(read_lines(spark, base_dir), COUNTRY_FIELD, "country_txt")
+    return _counted(read_lines(spark, base_dir), COUNTRY_FIELD, "country_txt")
 
 
 def count_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted delivered lines per attributed group (field 12), as doubles."""
-    return key_line_counts(read_lines(spark, base_dir), GROUP_FIELD, "gname")
+    return _counted(read_lines(spark, base_dir), GROUP_FIELD, "gname")
+
+
+def _counted(lines: DataFrame, field_index: int, name: str) -> DataFrame:
+    """Count, write the key-sorted totals, log the line accounting and return the totals."""
+    found = []
+
+    def write(folder: str) -> LineCountReport:
+        totals, report = _write_key_count(lines, field_index, name, folder)
+        found.append(totals)
+        return report
+
+    deliver(lines.sparkSession, f"totals-{name}", write)
+    return found[0]
 
 
 @dataclass
@@ -107,18 +122,23 @@ def run_key_count(lines: DataFrame, field_index: int, name: str, output_dir: str
                   mode: str = "errorifexists") -> LineCountReport:
     """Count accepted lines per key and write ``key<TAB>total`` lines sorted
     by key to ``output_dir``; the line accounting comes from the same run."""
+    return _write_key_count(lines, field_index, name, output_dir, mode)[1]
+
+
+def _write_key_count(lines: DataFrame, field_index: int, name: str, output_dir: str,
+                     mode: str = "errorifexists") -> tuple[DataFrame, LineCountReport]:
     wrong_arity = field_count(text_fields()) != F.lit(len(LINE_FIELDS))
     observed, obs = observed_counts(lines, {
         "rejected": wrong_arity,
         "headers": is_header(),
         "accepted": is_well_formed() & usable_key(text_key(field_index)),
     })
-    totals = key_line_counts(observed, field_index, name)
+    totals = write_scratch(key_line_counts(observed, field_index, name), "key-counts")
     keys = kv_sink(totals, name, "total", output_dir, mode)
     seen = obs.get
-    return LineCountReport(lines=seen["_rows"], accepted=seen["accepted"],
-                           rejected=seen["rejected"], headers=seen["headers"],
-                           keys_written=keys)
+    return totals, LineCountReport(lines=seen["_rows"], accepted=seen["accepted"],
+                                   rejected=seen["rejected"], headers=seen["headers"],
+                                   keys_written=keys)
 
 
 def rejection_by_file(lines: DataFrame) -> DataFrame:
@@ -200,6 +220,9 @@ def resent_files(lines: DataFrame) -> DataFrame:
     first = Window.partitionBy("lines", "h1", "h2").orderBy("arrived_at", "file_name")
     pairs = prints.withColumn("original", F.first("file_name").over(first)).where(
         F.col("original") != F.col("file_name")).select("file_name", "original", "lines")
+    pairs = write_scratch(pairs, "resent-candidates")
+    named = pairs.select("file_name").union(pairs.select("original")).distinct()
+    lines = lines.join(named, "file_name", "left_semi")
     copy = lines.select(F.col("file_name").alias("c_file"), F.col("line_no").alias("c_line"),
                         F.col("value").alias("c_value"))
     orig = lines.select(F.col("file_name").alias("o_file"), F.col("line_no").alias("o_line"),
@@ -226,7 +249,7 @@ def parse_incident_lines(lines: DataFrame, na_values=tuple(NA_TOKENS)):
     13 fields go to the quarantine (file, line, text, reason); shorter lines
     are padded with nulls. Returns ``(rows, quarantine)``.
     """
-    line = F.regexp_replace(F.col("value"), "\r$", "")
+    line = F.regexp_replace(F.col("value"), r"\r\z", "")
     kept = lines.where(~is_blank() & (line != F.lit(HEADER_TEXT))).select(
         "file_name", "line_no", "value", csv_tokens(line).alias("fields"))
     n = F.size("fields")
@@ -241,8 +264,10 @@ def parse_incident_lines(lines: DataFrame, na_values=tuple(NA_TOKENS)):
 
 def load_incident_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed incident rows parsed from the delivered CSV lines."""
-    rows, _ = parse_incident_lines(read_lines(spark, base_dir))
-    return rows
+    lines = read_lines(spark, base_dir)
+    folder = deliver(spark, "incident-csv", lambda out: run_load_incident_csv(
+        lines, f"{out}/incidents", f"{out}/quarantine"))
+    return spark.read.parquet(f"{folder}/incidents")
 
 
 def run_load_incident_csv(lines: DataFrame, output_dir: str, quarantine_dir: str,

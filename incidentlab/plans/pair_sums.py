@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from incidentlab.functions import parse_decimal, split_fields, strip_whitespace
 from incidentlab.operators.relational import observed_counts
+from incidentlab.plans.delivery import deliver
+from incidentlab.session import write_scratch
 from incidentlab.sources.sinks import kv_sink, table_sink
 from incidentlab.sources.tables import read_tallies
 
@@ -46,7 +48,16 @@ def pair_totals(tallies: DataFrame) -> DataFrame:
 
 def sum_pairs_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-key sums of the accepted key/number lines."""
-    return pair_totals(read_tallies(spark, base_dir))
+    found = []
+
+    def write(folder: str) -> dict[str, int]:
+        totals, counts = _write_pair_sums(read_tallies(spark, base_dir), f"{folder}/totals",
+                                          f"{folder}/rejects")
+        found.append(totals)
+        return counts
+
+    deliver(spark, "pair-sums", write)
+    return found[0]
 
 
 def rejection_reasons(tallies: DataFrame) -> DataFrame:
@@ -66,17 +77,22 @@ def run_pair_sums(tallies: DataFrame, output_dir: str, rejects_dir: str | None =
 
     Returns the accepted and rejected line counts observed during the write.
     """
+    return _write_pair_sums(tallies, output_dir, rejects_dir, mode)[1]
+
+
+def _write_pair_sums(tallies: DataFrame, output_dir: str, rejects_dir: str | None,
+                     mode: str = "errorifexists") -> tuple[DataFrame, dict[str, int]]:
     classified = classify_pairs(tallies)
     observed, obs = observed_counts(classified, {
         "accepted": F.col("reason") == "ok", "rejected": F.col("reason") != "ok"})
-    totals = observed.where(F.col("reason") == "ok").groupBy("key").agg(
-        F.sum("number").alias("total"))
+    totals = write_scratch(observed.where(F.col("reason") == "ok").groupBy("key").agg(
+        F.sum("number").alias("total")), "pair-sums")
     kv_sink(totals, "key", "total", output_dir, mode)
     counts = obs.get
     if rejects_dir:
         table_sink(classified.where(F.col("reason") != "ok").select(
             "file_name", "line_no", "value", "reason"), rejects_dir, mode)
-    return {"accepted": counts["accepted"], "rejected": counts["rejected"]}
+    return totals, {"accepted": counts["accepted"], "rejected": counts["rejected"]}
 
 
 _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"

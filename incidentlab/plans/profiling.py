@@ -14,7 +14,9 @@ from incidentlab.operators.profiling import (
     key_skew,
     missing_counts,
 )
+from incidentlab.plans.delivery import deliver
 from incidentlab.schema import EXPORT_CATEGORICAL, EXPORT_SCHEMA, EXPORT_SMALL_INTS
+from incidentlab.session import write_scratch
 from incidentlab.sources.sinks import table_sink
 from incidentlab.sources.tables import read_export
 
@@ -25,7 +27,10 @@ VALUE_COUNT_COLUMNS = EXPORT_CATEGORICAL + EXPORT_SMALL_INTS
 def profile_and_prune(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per column: type, rows, missing, present and whether it is kept
     (at least 75% filled)."""
-    return column_profile(read_export(spark, base_dir), 0.75)
+    export = read_export(spark, base_dir)
+    profile = write_scratch(column_profile(export, 0.75), "column-profile")
+    deliver(spark, "pruned-export", lambda folder: _write_pruned(export, profile, folder, 0.75))
+    return profile
 
 
 @dataclass
@@ -41,10 +46,14 @@ def run_profile_and_prune(df: DataFrame, output_dir: str, min_fraction: float =
                           mode: str = "errorifexists") -> PruneReport:
     """Profile ``df``, write the pruned table (all rows, kept columns in
     order) and report the shape before and after."""
-    profile = column_profile(df, min_fraction).cache()
+    profile = write_scratch(column_profile(df, min_fraction), "column-profile")
+    return _write_pruned(df, profile, output_dir, min_fraction, mode)
+
+
+def _write_pruned(df: DataFrame, profile: DataFrame, output_dir: str, min_fraction: float,
+                  mode: str = "errorifexists") -> PruneReport:
     rows = profile.select(F.max("n_rows")).first()[0] or 0
     pruned = drop_sparse_columns(df, min_fraction, profile)
-    profile.unpersist()
     table_sink(pruned, output_dir, mode)
     after = df.sparkSession.read.parquet(output_dir)
     return PruneReport(rows, len(df.columns), after.count(), len(after.columns), after.columns)

@@ -85,11 +85,17 @@ def write_scratch(df: DataFrame, prefix: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_dir(spark, prefix)
     df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    drop_on_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def drop_on_exit(spark: SparkSession, *paths: str) -> None:
+    """Remove folders that this application wrote under the shared folder when it ends."""
+    for path in paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Cache a small table that later steps read more than once.
 

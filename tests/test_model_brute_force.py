@@ -104,7 +104,9 @@ def test_target_code_regression(spark, folder, encoded):
     expected = np.column_stack([np.ones(test.sum()), x[test][:, feats]]) @ coef
     got = classification.regress_target_code(spark, folder).collect()
     assert len(got) == test.sum()
-    assert np.allclose(sorted(r.prediction for r in got), sorted(expected), rtol=1e-6, atol=1e-6)
+    ids = [r[0] for r, kept in zip(encoded, test) if kept]
+    assert np.allclose([p for _, p in sorted((r.eventid, r.prediction) for r in got)],
+                       [p for _, p in sorted(zip(ids, expected))], rtol=1e-6, atol=1e-6)
 
 
 def test_admission_regression(spark, folder):
