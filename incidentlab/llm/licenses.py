@@ -50,7 +50,7 @@ TEMPLATES = [
 #: A line with one of these words may belong to a notice.
 MARKS = r"(?i)licen[sc]e|copyright|rights reserved|permission|redistribut|warrant|creative commons|free software"
 #: Lines without such a word that may lie inside a notice.
-GAP = 2
+GAP = 4
 #: Least share of equal words, and of the size that the template saves.
 MIN_EQUAL, MIN_SAVED = 0.85, 0.2
 _WORD = re.compile(r"[A-Za-z]+(?:[-'][A-Za-z]+)*|\d+(?:\.\d+)*")
@@ -104,13 +104,14 @@ def recognise(block: str) -> tuple[str | None, float, list[str], list[str]]:
         name, template, _ = _packers()[-place]
         if saved < MIN_SAVED:
             break
-        steps = [s for s in SequenceMatcher(None, template, words, autojunk=False).get_opcodes()]
+        steps = SequenceMatcher(None, template, words, autojunk=False).get_opcodes()
         equal = sum(s[2] - s[1] for s in steps if s[0] == "equal")
-        inner = [s for i, s in enumerate(steps) if s[0] != "equal" and not (s[0] == "insert" and i in (0, len(steps) - 1))]
+        inner = [s for i, s in enumerate(steps)
+                 if s[0] != "equal" and not (s[0] == "insert" and i in (0, len(steps) - 1))]
         missing = [w for s in inner for w in template[s[1]:s[2]]]
         extra = [w for s in inner for w in words[s[3]:s[4]]]
         nearest = nearest or (None, saved, missing, extra)
-        exact = len(template) < 20
+        exact = len(template) < 20  # a short notice has no word to spare
         if equal >= MIN_EQUAL * len(template) and not (exact and missing) and not any(
                 w[0].isdigit() for w in missing):
             return name, saved, missing, extra
