@@ -73,10 +73,13 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 10, beam: int = 10
     own id and vectors of another length are no candidates.
     """
     vectors = write_scratch(vectors, "vectors")
-    sizes = vectors.groupBy("width").agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"))
-    dealt = vectors.join(F.broadcast(sizes), "width").select(
+    sizes = write_scratch(vectors.groupBy("width").agg(
+        F.ceil(F.count("*") / SHARD).cast("int").alias("shards")), "shard-counts")
+    # Building a graph takes long for little data, so the shards are spread over tasks by number.
+    tasks = 4 * (sizes.agg(F.sum("shards")).first()[0] or 1)
+    dealt = vectors.join(sizes, "width").select(
         "width", F.pmod(F.xxhash64("id", "vector"), "shards").cast("int").alias("shard"), "id", "vector")
-    graphs = write_scratch(dealt.groupBy("width", "shard").applyInPandas(
+    graphs = write_scratch(dealt.repartition(tasks, "width", "shard").groupBy("width", "shard").applyInPandas(
         _build, "width int, shard int, ids array<bigint>, vectors binary, edges binary, entry int"),
         "vector-graphs")
     asked = vectors.where(queries)

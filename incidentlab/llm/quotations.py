@@ -72,20 +72,23 @@ def reply_levels(links: DataFrame) -> DataFrame:
     """First message and distance to it for each reply: ``thread, message, root, level``.
 
     Every round doubles the distance that a message looks up, so the number
-    of rounds is the logarithm of the longest chain of replies.
+    of rounds is the logarithm of the longest chain of replies. Messages that
+    have reached their first message leave the rounds.
     """
-    reached = write_scratch(links.select(
-        "thread", "message", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("level")), "levels")
-    while True:
-        above = reached.select("thread", F.col("message").alias("root"), F.col("root").alias("next"),
-                               F.col("level").alias("more"))
-        further = reached.join(above, ["thread", "root"], "left")
-        reached = write_scratch(further.select(
-            "thread", "message", F.coalesce("next", "root").alias("root"),
-            (F.col("level") + F.coalesce("more", F.lit(0))).alias("level"),
-            F.col("next").isNotNull().alias("moved")), "levels")
-        if reached.where("moved").isEmpty():
-            return reached.drop("moved")
+    replies = links.select("thread", F.col("message").alias("parent"), F.lit(True).alias("answers"))
+    found = write_scratch(links.join(replies, ["thread", "parent"], "left").select(
+        "thread", "message", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("level"),
+        F.coalesce("answers", F.lit(False)).alias("moving")), "levels")
+    arrived = found.where("not moving")
+    while not (moving := found.where("moving")).isEmpty():
+        above = arrived.unionAll(moving).select(
+            "thread", F.col("message").alias("root"), F.col("root").alias("next"),
+            F.col("level").alias("more"), F.col("moving").alias("on"))
+        found = write_scratch(moving.join(above, ["thread", "root"]).select(
+            "thread", "message", F.col("next").alias("root"), (F.col("level") + F.col("more")).alias("level"),
+            F.col("on").alias("moving")), "levels")
+        arrived = arrived.unionAll(found.where("not moving"))
+    return arrived.drop("moving")
 
 
 def conversations(messages: DataFrame) -> DataFrame:
