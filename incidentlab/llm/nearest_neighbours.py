@@ -1,6 +1,6 @@
 """Approximate nearest neighbours over sharded neighbour graphs.
 
-Vectors are dealt at random into shards of about ``SHARD`` rows. Each shard
+Distinct vectors are dealt at random into shards of about ``SHARD``. Each shard
 gets a directed graph (see :mod:`incidentlab.llm.vector_graph`) and is stored
 with it, so a lost machine costs one shard's work. Queries travel in blocks;
 every block searches every shard, and the best finds over all shards remain.
@@ -9,6 +9,7 @@ every block searches every shard, and the best finds over all shards remain.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import nsmallest
 
 import numpy as np
 import pandas as pd
@@ -42,7 +43,7 @@ def _build(rows: pd.DataFrame) -> pd.DataFrame:
     graph = VectorGraph.build(vectors.astype(np.float32))
     return pd.DataFrame({
         "width": [rows["width"].iloc[0]], "shard": [rows["shard"].iloc[0]],
-        "ids": [rows["id"].to_numpy()], "vectors": [vectors.tobytes()],
+        "ids": [rows["ids"].tolist()], "vectors": [vectors.tobytes()],
         "edges": [graph.edges.tobytes()], "entry": [graph.entry]})
 
 
@@ -50,17 +51,18 @@ def _search(count: int, beam: int):
     def run(widths, ids, vectors, edges, entries, query_ids, queries) -> Iterator[tuple]:
         for width, names, data, links, entry, asked, asked_vectors in zip(
                 widths, ids, vectors, edges, entries, query_ids, queries):
-            names, exact = np.array(names), np.frombuffer(data).reshape(-1, width)
+            exact = np.frombuffer(data).reshape(-1, width)
             graph = VectorGraph(exact.astype(np.float32),
                                 np.frombuffer(links, np.int32).reshape(len(names), -1), entry)
             wanted = np.array(asked_vectors)
             found, _ = graph.search(wanted.astype(np.float32), beam)
             for query, vector, rows in zip(asked, wanted, found):
                 rows = rows[rows >= 0]
-                rows = rows[names[rows] != query]
-                score = np.sqrt(((exact[rows] - vector) ** 2).sum(1))
-                for i in np.lexsort((names[rows], score))[:count]:
-                    yield query, int(names[rows[i]]), float(score[i])
+                scores = np.sqrt(((exact[rows] - vector) ** 2).sum(1)).tolist()
+                near = ((score, name) for score, row in zip(scores, rows) for name in names[row]
+                        if name != query)
+                for score, name in nsmallest(count, near):
+                    yield query, name, score
 
     return run
 
@@ -71,26 +73,36 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 10, beam: int = 10
     Returns ``query_id, rank, id, score``: Euclidean distances in double
     precision, nearest first, ties to the smaller id. Rows with the query's
     own id and vectors of another length are no candidates.
+
+    Equal vectors are one point of a graph. It carries their ``count + 1``
+    smallest ids: a query ranks copies by id, so it can never reach further.
     """
     vectors = write_scratch(vectors, "vectors")
-    sizes = write_scratch(vectors.groupBy("width").agg(
+    copy = F.row_number().over(Window.partitionBy("width", "vector").orderBy("id"))
+    points = write_scratch(
+        vectors.withColumn("copy", copy).where(F.col("copy") <= count + 1)
+        .groupBy("width", "vector").agg(F.collect_list("id").alias("ids")), "distinct-vectors")
+    sizes = write_scratch(points.groupBy("width").agg(
         F.ceil(F.count("*") / SHARD).cast("int").alias("shards")), "shard-counts")
-    # Building a graph takes long for little data, so the shards are spread over tasks by number.
+    # Graphs take long for little data, so the shards are spread over tasks by number.
     tasks = 4 * (sizes.agg(F.sum("shards")).first()[0] or 1)
-    dealt = vectors.join(sizes, "width").select(
-        "width", F.pmod(F.xxhash64("id", "vector"), "shards").cast("int").alias("shard"), "id", "vector")
+    dealt = points.join(sizes, "width").select(
+        "width", F.pmod(F.xxhash64("vector"), "shards").cast("int").alias("shard"), "ids", "vector")
     graphs = write_scratch(dealt.repartition(tasks, "width", "shard").groupBy("width", "shard").applyInPandas(
-        _build, "width int, shard int, ids array<bigint>, vectors binary, edges binary, entry int"),
+        _build, "width int, shard int, ids array<array<bigint>>, vectors binary, edges binary, entry int"),
         "vector-graphs")
+
+    # The queries travel to the graphs, which are far larger than a block of queries.
     asked = vectors.where(queries)
     blocks = asked.join(asked.groupBy("width").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "width")
     blocks = blocks.groupBy("width", F.pmod(F.xxhash64("id"), "blocks").alias("block")).agg(
-        F.collect_list(F.struct("id", "vector")).alias("queries")).select(
-        "width", F.col("queries.id").alias("query_ids"), F.col("queries.vector").alias("queries"))
-    work = graphs.join(blocks, "width").select(
+        F.collect_list(F.struct("id", "vector")).alias("queries")).join(sizes, "width").select(
+        "width", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
+        F.col("queries.id").alias("query_ids"), F.col("queries.vector").alias("queries"))
+    work = graphs.repartition(tasks, "width", "shard").join(
+        blocks.repartition(tasks, "width", "shard"), ["width", "shard"]).select(
         "width", "ids", "vectors", "edges", "entry", "query_ids", "queries")
-    found = map_rows(work.repartition(F.xxhash64("edges", "query_ids")), _search(count, beam),
-                     "query_id bigint, id bigint, score double")
+    found = map_rows(work, _search(count, beam), "query_id bigint, id bigint, score double")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
     return found.select("query_id", place.alias("rank"), "id", "score").where(F.col("rank") <= count)
 

@@ -15,6 +15,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from hashlib import md5
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,10 +54,11 @@ def candidates(text: str) -> list[tuple[str, int, int, str]]:
     for kind, pattern in (("access", _ACCESS), ("hex", _HEX)):
         found += [(kind, m.start(), m.end(), m[0]) for m in pattern.finditer(text)]
     named = sorted((start, end) for _, start, end, _ in found)
+    reach = list(accumulate((end for _, end in named), max))
     for m in _TOKEN.finditer(text):
         if _random_looking(m[0]):
-            after = bisect_left(named, (m.end(),))
-            if not any(end > m.start() for _, end in named[max(0, after - 3):after]):
+            before = bisect_left(named, (m.end(),))
+            if not before or reach[before - 1] <= m.start():
                 found.append(("token", m.start(), m.end(), m[0]))
     return found
 

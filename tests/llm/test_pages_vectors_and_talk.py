@@ -5,6 +5,7 @@ import textwrap
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from incidentlab.llm import licenses, nearest_neighbours, quotations
 from incidentlab.llm.html_text import visible_text
@@ -54,6 +55,20 @@ def test_neighbours_match_brute_force(spark, tmp_dir, monkeypatch):
     assert hits >= 81 and {r.query_id for r in found} == set(range(0, 900, 100))
 
 
+def test_copies_of_a_vector_rank_by_id(spark, monkeypatch):
+    monkeypatch.setattr(nearest_neighbours, "SHARD", 100)
+    monkeypatch.setattr(nearest_neighbours, "BLOCK", 2)
+    draw = np.random.default_rng(5)
+    rows = [(i, [3.0, 4.0] if i % 3 else draw.normal(size=2).tolist()) for i in range(900)]
+    vectors = nearest_neighbours.usable_vectors(
+        spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), "vec_id", "embedding")
+    found = nearest_neighbours.nearest(vectors, F.col("id").isin(1, 100, 800), 5).collect()
+    got = {q: [(r.id, r.score) for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q]
+           for q in (1, 100, 800)}
+    assert got[1] == [(i, 0.0) for i in (2, 4, 5, 7, 8)]
+    assert got[100] == got[800] == [(i, 0.0) for i in (1, 2, 4, 5, 7)]
+
+
 def test_conversation_from_quotations(spark):
     # A made-up exchange.
     rows = [("t", 1, "user", "Hello there.\nHow are you?\n\nSecond part."),
