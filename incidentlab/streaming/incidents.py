@@ -4,18 +4,11 @@ Export rows land as parquet files in a landing folder.
 
 - ``start_government_counts``: a global streaming aggregate (complete mode)
   whose single row is written as a new version per micro-batch.
-- ``start_latest_incidents``: a keyed streaming aggregate that keeps, per
-  eventid, the row with the greatest ``modified_at`` in the state store
-  (``max_by``), so a late, older row can never replace a newer one and no
-  row is dropped for lateness. In update mode each micro-batch emits only
-  the incidents it changed; they are appended to a change log, one folder
-  per epoch (overwritten on replay). ``current_incidents`` compacts the log
-  to one row per eventid.
 - ``SnapshotTable``: batch deliveries applied as upserts to versioned
   snapshots, with a ledger of applied batches so reruns change nothing.
-
-For large state, run the streaming jobs with the RocksDB state store
-provider (``spark.sql.streaming.stateStore.providerClass``).
+- ``start_latest_incidents``: upserts each micro-batch of export rows into a
+  snapshot table. A late, older row never replaces a newer one, no row is
+  dropped for lateness, and no state is kept beside the table itself.
 """
 
 from __future__ import annotations
@@ -27,11 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from incidentlab.operators.versions import latest_versions
 from incidentlab.plans.export_reports import government_predicates
-from incidentlab.schema import EXPORT_COLUMNS, EXPORT_SCHEMA
+from incidentlab.schema import EXPORT_SCHEMA
 from incidentlab.streaming.line_counts import landed_files
 from incidentlab.streaming.tables import (
     exists,
     read_latest,
+    remove_version,
     start_versioned_output,
     version_path,
     with_trigger,
@@ -57,30 +51,24 @@ def current_government_counts(spark: SparkSession, table_dir: str) -> DataFrame:
                                      F.max("government").alias("government"))
 
 
-def start_latest_incidents(spark: SparkSession, landing: str, changes_dir: str,
+def start_latest_incidents(spark: SparkSession, landing: str, table_dir: str,
                            checkpoint: str, trigger: str | None = "available_now",
                            max_files: int | None = None) -> StreamingQuery:
-    """Keep the latest row per eventid in state; log each batch's changes."""
-    rows = landed_files(spark, landing, EXPORT_SCHEMA, max_files)
-    latest = rows.groupBy("eventid").agg(
-        F.max_by(F.struct(*EXPORT_COLUMNS), F.col("modified_at")).alias("row"))
-    changed = latest.select("row.*")
-
-    def log_changes(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(version_path(changes_dir, epoch))
+    """Upsert every micro-batch into the snapshot table under ``table_dir``.
 
-    writer = (changed.writeStream.outputMode("update").queryName("latest_incidents")
-              .option("checkpointLocation", checkpoint).foreachBatch(log_changes))
+    The table's ledger names batches by epoch, so a table belongs to one
+    checkpoint; a batch replayed after a failure changes nothing.
+    """
+    table = SnapshotTable(spark, table_dir)
+    writer = (landed_files(spark, landing, EXPORT_SCHEMA, max_files).writeStream
+              .queryName("latest_incidents").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, epoch: table.apply(f"epoch-{epoch}", batch) and None))
     return with_trigger(writer, trigger).start()
 
 
-def current_incidents(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """One row per eventid: its newest row across the change log."""
-    if not exists(spark, changes_dir):
-        return spark.createDataFrame([], EXPORT_SCHEMA)
-    log = spark.read.schema(EXPORT_SCHEMA).option("recursiveFileLookup", "true").parquet(
-        changes_dir)
-    return latest_versions(log).select(*EXPORT_COLUMNS)
+def current_incidents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per eventid: its newest row so far."""
+    return SnapshotTable(spark, table_dir).current()
 
 
 class SnapshotTable:
@@ -98,6 +86,10 @@ class SnapshotTable:
     - a run stopped mid-batch leaves unrecorded files that are never read
       and are overwritten when the batch is applied again;
     - merging is idempotent, so even a replayed batch changes nothing.
+
+    A version that this object wrote is removed once neither the current nor
+    the previous layout uses it: a reader may lag one batch behind. Versions
+    of earlier runs stay.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str = "eventid",
@@ -108,6 +100,7 @@ class SnapshotTable:
         self.version_col = version_col
         self.schema = schema
         self.buckets = buckets
+        self._written: list[int] = []
 
     @property
     def _ledger(self) -> str:
@@ -122,12 +115,13 @@ class SnapshotTable:
         return self.spark.read.schema(self._LEDGER_SCHEMA).option(
             "recursiveFileLookup", "true").parquet(self._ledger)
 
-    def _state(self) -> tuple[set[str], int, list[int]]:
-        rows = self.ledger().collect()
-        if not rows:
-            return set(), 0, [0] * self.buckets
-        last = max(rows, key=lambda r: r.version)
-        return {r.batch_id for r in rows}, last.version, list(last.bucket_versions)
+    def _state(self, batch_id: str | None = None) -> tuple[bool, int, list[int]]:
+        """Whether the batch was applied, the last version and its layout."""
+        state = self.ledger().agg(
+            F.coalesce(F.bool_or(F.col("batch_id") == F.lit(batch_id)), F.lit(False)).alias("applied"),
+            F.coalesce(F.max("version"), F.lit(0)).alias("version"),
+            F.max_by("bucket_versions", "version").alias("layout")).first()
+        return state.applied, state.version, state.layout or [0] * self.buckets
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
@@ -153,8 +147,8 @@ class SnapshotTable:
 
     def apply(self, batch_id: str, rows: DataFrame) -> bool:
         """Upsert one delivered batch; returns False if it was applied before."""
-        applied, version, layout = self._state()
-        if batch_id in applied:
+        applied, version, layout = self._state(batch_id)
+        if applied:
             return False
         cols = self.schema.fieldNames()
         incoming = rows.select(*cols).withColumn("bucket", self._bucket())
@@ -163,12 +157,17 @@ class SnapshotTable:
         merged = latest_versions(before.unionByName(incoming), self.key, self.version_col,
                                  [*cols, "bucket"])
         target = version + 1
-        (merged.repartition("bucket").sortWithinPartitions(self.key).write.mode("overwrite")
+        # Rebalancing gathers small buckets into few files and splits large ones over several tasks.
+        (merged.hint("rebalance", "bucket").write.mode("overwrite")
          .partitionBy("bucket").parquet(version_path(self.root, target)))
         new_layout = [target if b in set(touched) else v for b, v in enumerate(layout)]
         entry = self.spark.createDataFrame([(batch_id, target, new_layout)], self._LEDGER_SCHEMA)
         entry.coalesce(1).write.mode("overwrite").parquet(
             f"{self._ledger}/batch={_safe(batch_id)}")
+        self._written.append(target)
+        for unused in set(self._written) - {*layout, *new_layout}:
+            remove_version(self.spark, self.root, unused)
+            self._written.remove(unused)
         return True
 
 

@@ -6,10 +6,10 @@ folder. Each job is a Structured Streaming query over that folder:
 
 - the file source logs which files each micro-batch took, in the query's
   checkpoint, so a restart neither skips nor re-reads a file;
-- the per-key totals live in the state store (also in the checkpoint) and
-  are emitted in complete mode;
-- each micro-batch writes the totals as a new table version keyed by its
-  epoch, overwriting on replay, so the output is exactly-once.
+- totals per key live in the state store (also in the checkpoint) and are
+  emitted in complete mode; daily counts keep no state;
+- each micro-batch writes a new table version keyed by its epoch,
+  overwriting on replay, so the output is exactly-once.
 
 ``trigger="available_now"`` processes what has landed and stops (a scheduled
 incremental run); a processing-time trigger keeps the query running.
@@ -24,7 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 from incidentlab.plans.line_counts import accepted_keys
 from incidentlab.plans.pair_sums import classify_pairs
 from incidentlab.schema import LINES_SCHEMA, TALLY_SCHEMA
-from incidentlab.streaming.tables import read_latest, start_versioned_output, with_trigger
+from incidentlab.streaming.tables import (
+    list_versions,
+    read_latest,
+    start_versioned_output,
+    version_path,
+    with_trigger,
+    write_version,
+)
 
 
 def landed_files(spark: SparkSession, landing: str, schema, max_files: int | None = None) -> DataFrame:
@@ -55,14 +62,23 @@ def start_daily_counts(spark: SparkSession, landing: str, field_index: int, key:
                        max_files: int | None = None) -> StreamingQuery:
     """Keep ``arrival_date, key, lines`` up to date.
 
+    Days and keys pile up for ever, so each micro-batch only adds its own
+    counts, which readers sum up; earlier days are never written again.
+
     The day is the UTC date of the file's own arrival, so a file landing
     days late counts on its own day and no watermark can drop it.
     """
     lines = landed_files(spark, landing, LINES_SCHEMA, max_files)
     dated = lines.withColumn("arrival_date", utc_date(F.col("arrived_at")))
     accepted = accepted_keys(dated, field_index, key, carry=("arrival_date",))
-    daily = accepted.groupBy("arrival_date", key).agg(F.count(F.lit(1)).alias("lines"))
-    return start_versioned_output(daily, "complete", table_dir, checkpoint, trigger, f"{key}_daily_counts")
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        write_version(batch.groupBy("arrival_date", key).agg(F.count(F.lit(1)).alias("lines")),
+                      table_dir, epoch)
+
+    writer = (accepted.writeStream.queryName(f"{key}_daily_counts")
+              .option("checkpointLocation", checkpoint).foreachBatch(add))
+    return with_trigger(writer, trigger).start()
 
 
 def start_pair_sums(spark: SparkSession, landing: str, table_dir: str, rejects_dir: str,
@@ -88,4 +104,8 @@ def current_key_totals(spark: SparkSession, table_dir: str, key: str) -> DataFra
 
 
 def current_daily_counts(spark: SparkSession, table_dir: str, key: str) -> DataFrame:
-    return read_latest(spark, table_dir, f"arrival_date date, `{key}` string, lines bigint")
+    """Lines per day and key over all completed micro-batches."""
+    schema = f"arrival_date date, `{key}` string, lines bigint"
+    parts = [version_path(table_dir, v) for v in list_versions(spark, table_dir)]
+    counts = spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+    return counts.groupBy("arrival_date", key).agg(F.sum("lines").alias("lines"))

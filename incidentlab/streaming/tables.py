@@ -43,6 +43,12 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(table_dir, version))
 
 
+def remove_version(spark: SparkSession, table_dir: str, version: int) -> None:
+    """Remove a version that the calling job wrote itself and has replaced since."""
+    fs, path = _fs(spark, version_path(table_dir, version))
+    fs.delete(path, True)
+
+
 def read_latest(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """The newest completed version, or an empty table of ``schema``."""
     versions = list_versions(spark, table_dir)
@@ -68,8 +74,19 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
 
 def start_versioned_output(result: DataFrame, mode: str, table_dir: str, checkpoint: str,
                            trigger: str | None, name: str) -> StreamingQuery:
-    """Start ``result`` writing each micro-batch as a table version."""
+    """Start ``result`` writing each micro-batch as a table version.
+
+    Of the versions that this query writes, the newest two stay, so a reader
+    may lag one micro-batch behind.
+    """
+    spark, written = result.sparkSession, []
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        write_version(batch, table_dir, epoch)
+        written.append(epoch)
+        if len(written) > 2:
+            remove_version(spark, table_dir, written.pop(0))
+
     writer = (result.writeStream.outputMode(mode).queryName(name)
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, epoch: write_version(batch, table_dir, epoch)))
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
     return with_trigger(writer, trigger).start()
