@@ -13,7 +13,6 @@ from incidentlab.functions.text import (
     keyed_bucket,
     null_if_token,
     parse_decimal,
-    scale,
     split_fields,
     strip_leading,
     strip_whitespace,
@@ -32,7 +31,6 @@ __all__ = [
     "keyed_bucket",
     "null_if_token",
     "parse_decimal",
-    "scale",
     "split_fields",
     "strip_leading",
     "strip_whitespace",

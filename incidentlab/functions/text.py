@@ -84,11 +84,6 @@ def null_if_token(c: Column | str, tokens: list[str]) -> Column:
     return F.when(~col.isin(tokens), col)
 
 
-def scale(c: Column | str, factor: float) -> Column:
-    """Multiply by a constant factor, as a double."""
-    return _col(c).cast("double") * F.lit(float(factor))
-
-
 def keyed_bucket(key: Column | str, seed: int = 42, buckets: int = 10000) -> Column:
     """Repeatable bucket of a key, independent of partitioning and row order.
 

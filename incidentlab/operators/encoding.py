@@ -108,14 +108,6 @@ def keyed_split(df: DataFrame, key: str, train_fraction: float = 0.7, seed: int
         "split", F.when(F.col("bucket") < cut, F.lit("train")).otherwise(F.lit("test")))
 
 
-def index_column(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
-    """Code one column by descending frequency (ties by value text), dropping
-    rows whose value is null."""
-    dictionary = fit_dictionaries(df, [column])
-    return apply_dictionaries(df, dictionary, [column],
-                              names={column: name} if name else None)
-
-
 def train_test_split(df: DataFrame, weights: Sequence[float] = (0.7, 0.3), seed: int = 42,
                      key: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split rows into training and test sets.
@@ -133,13 +125,6 @@ def train_test_split(df: DataFrame, weights: Sequence[float] = (0.7, 0.3), seed:
             split.where(F.col("split") == "test").drop("bucket", "split"))
 
 
-def assemble_features(df: DataFrame, columns: Sequence[str], name: str = "features") -> DataFrame:
-    """Pack numeric columns into one MLlib vector column, in order."""
-    from pyspark.ml.feature import VectorAssembler
-
-    return VectorAssembler(inputCols=list(columns), outputCol=name).transform(df)
-
-
 def encode(df: DataFrame, model_columns: Sequence[str], coded_columns: Sequence[str],
            keep: Sequence[str] = (), dictionaries: DataFrame | None = None,
            label: str | None = None) -> tuple[DataFrame, DataFrame]:

@@ -242,10 +242,3 @@ def seeded_kmeans(df: DataFrame, features: Sequence[str], k: int = 5, seed: int
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol).fit(vectors)
     return model, model.transform(vectors)
-
-
-def centers_table(model, features: Sequence[str], spark) -> DataFrame:
-    """``cluster, feature, value`` for every centre of a fitted MLlib model."""
-    rows = [(i, f, float(v)) for i, c in enumerate(model.clusterCenters())
-            for f, v in zip(features, c)]
-    return spark.createDataFrame(rows, "cluster int, feature string, value double")

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from incidentlab.functions import is_missing
 from incidentlab.operators.ranking import ordered_rank
@@ -127,11 +126,6 @@ def frequency_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return ranked.select("column_name", "value", "count", "rank")
 
 
-def frequency_series(df: DataFrame, col: str) -> DataFrame:
-    """``rank, value, count`` for one column, the data behind a frequency chart."""
-    return frequency_table(df, [col]).select("rank", "value", "count")
-
-
 def key_skew(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Skew report per column: non-null rows, distinct values, singletons,
     the most common value (ties to the smallest in byte order), its count and
@@ -164,8 +158,3 @@ def count_histogram(df: DataFrame, col: str) -> DataFrame:
     per_value = df.where(_col(col).isNotNull()).groupBy(_col(col)).agg(
         F.count(F.lit(1)).alias("n"))
     return per_value.groupBy("n").agg(F.count(F.lit(1)).alias("groups"))
-
-
-def numeric_type(dt: T.DataType) -> bool:
-    return isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType,
-                           T.FloatType, T.DoubleType, T.DecimalType))

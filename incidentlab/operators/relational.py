@@ -8,20 +8,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Select and order columns by name."""
-    return df.select(*cols)
-
-
-def row_predicate(df: DataFrame, predicate: Column) -> DataFrame:
-    """Keep rows for which a caller-supplied boolean column is true.
-
-    Built-in expressions are pushed into the scan; a boolean pandas UDF
-    column also works, at the cost of a Python worker.
-    """
-    return df.where(predicate)
-
-
 def equals(col: str, value) -> Column:
     """Exact, case-sensitive equality; null matches nothing."""
     return F.col(col) == F.lit(value)
@@ -85,11 +71,6 @@ def observed_counts(df: DataFrame, predicates: Mapping[str, Column],
     return df.observe(observation, *aggs), observation
 
 
-def reduce_by_key(df: DataFrame, key: str, aggregate: Column) -> DataFrame:
-    """Fold each key's rows with an aggregate expression (partial, then final)."""
-    return df.groupBy(key).agg(aggregate)
-
-
 def sum_by_key(df: DataFrame, key: str, value: str, total: str = "total") -> DataFrame:
     """Sum a numeric value per key, as a double."""
     return df.groupBy(key).agg(F.sum(F.col(value).cast("double")).alias(total))
@@ -100,13 +81,6 @@ def sort_by_key(df: DataFrame, key: str) -> DataFrame:
     return df.orderBy(F.col(key).asc_nulls_first())
 
 
-def preview(df: DataFrame, n: int, order_by: Sequence[Column | str] | None = None) -> DataFrame:
-    """The first ``n`` rows; repeatable when an order is given."""
-    if order_by:
-        return df.orderBy(*order_by).limit(n)
-    return df.limit(n)
-
-
 def top_k(df: DataFrame, order_by: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order_by`` order with their rank 1..k.
 

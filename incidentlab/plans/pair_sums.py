@@ -7,37 +7,15 @@ rejected with a reason and never fails the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlab.functions import parse_decimal, split_fields, strip_whitespace
 from incidentlab.operators.relational import observed_counts
 from incidentlab.plans.delivery import deliver
 from incidentlab.session import write_scratch
 from incidentlab.sources.sinks import kv_sink, table_sink
 from incidentlab.sources.tables import read_tallies
-
-
-def _parts() -> Column:
-    return split_fields(strip_whitespace(F.col("value")), "\t")
-
-
-def pair_reason() -> Column:
-    """First rule a line fails: blank, one_field, many_fields, bad_number; else ok."""
-    t = strip_whitespace(F.col("value"))
-    parts = _parts()
-    return (F.when(t == F.lit(""), F.lit("blank"))
-            .when(F.size(parts) == 1, F.lit("one_field"))
-            .when(F.size(parts) > 2, F.lit("many_fields"))
-            .when(parse_decimal(F.get(parts, 1)).isNull(), F.lit("bad_number"))
-            .otherwise(F.lit("ok")))
-
-
-def classify_pairs(tallies: DataFrame) -> DataFrame:
-    """Add ``reason``, ``key`` (first field after trimming) and ``number``."""
-    parts = _parts()
-    return tallies.withColumn("reason", pair_reason()).withColumn(
-        "key", F.get(parts, 0)).withColumn("number", parse_decimal(F.get(parts, 1)))
+from incidentlab.sources.text import classify_pairs
 
 
 def pair_totals(tallies: DataFrame) -> DataFrame:
@@ -90,8 +68,7 @@ def _write_pair_sums(tallies: DataFrame, output_dir: str, rejects_dir: str | Non
     kv_sink(totals, "key", "total", output_dir, mode)
     counts = obs.get
     if rejects_dir:
-        table_sink(classified.where(F.col("reason") != "ok").select(
-            "file_name", "line_no", "value", "reason"), rejects_dir, mode)
+        table_sink(classified.where(F.col("reason") != "ok").drop("key", "number"), rejects_dir, mode)
     return totals, {"accepted": counts["accepted"], "rejected": counts["rejected"]}
 
 

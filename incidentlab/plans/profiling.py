@@ -73,6 +73,14 @@ def frequency_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return frequency_table(read_export(spark, base_dir), FREQUENCY_COLUMNS)
 
 
+def run_frequency_report(df: DataFrame, columns: list[str], output_dir: str,
+                         mode: str = "errorifexists") -> dict[str, int]:
+    """Write the ranked frequencies of ``columns``; returns the number of values per column."""
+    table_sink(frequency_table(df, columns), output_dir, mode)
+    written = df.sparkSession.read.parquet(output_dir)
+    return {r.column_name: r["count"] for r in written.groupBy("column_name").count().collect()}
+
+
 def value_counts_all_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ranked frequencies of every categorical and small integer column."""
     return frequency_table(read_export(spark, base_dir), VALUE_COUNT_COLUMNS)

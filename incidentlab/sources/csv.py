@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlab.functions import csv_field, csv_fields, null_if_token, strip_whitespace
+from incidentlab.functions import csv_field, null_if_token, strip_whitespace
 from incidentlab.schema import NA_TOKENS
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -60,12 +60,6 @@ def strict_integer(text: Column) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
-def parse_line_fields(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``fields`` (CSV-parsed array) and ``n_fields`` for every line."""
-    return lines.withColumn("fields", csv_fields(F.col(value))).withColumn(
-        "n_fields", F.size("fields"))
-
-
 def typed_fields(tokens: Column, names: Sequence[str], int_fields: Sequence[str],
                  na_values: Sequence[str]) -> list[Column]:
     """Columns ``names`` from a raw CSV token array, padded with nulls,

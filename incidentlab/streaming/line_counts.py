@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from incidentlab.plans.line_counts import accepted_keys
-from incidentlab.plans.pair_sums import classify_pairs
 from incidentlab.schema import LINES_SCHEMA, TALLY_SCHEMA
+from incidentlab.sources.text import classify_pairs
 from incidentlab.streaming.tables import (
     list_versions,
     read_latest,
