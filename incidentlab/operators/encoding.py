@@ -24,10 +24,7 @@ from pyspark.sql import functions as F
 from incidentlab.functions import keyed_bucket
 from incidentlab.operators.profiling import long_values
 from incidentlab.operators.ranking import ordered_rank
-from incidentlab.session import materialize
-
-# Dictionaries up to this many entries are broadcast to the join.
-BROADCAST_DICTIONARY_LIMIT = 2_000_000
+from incidentlab.session import write_scratch
 
 DICTIONARY_SCHEMA = "column_name string, value string, code int, count bigint"
 
@@ -55,42 +52,29 @@ def fit_dictionaries(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                          "count")
 
 
-def dictionary_sizes(dictionaries: DataFrame) -> dict[str, int]:
-    """Entries per column: the size bound checked before broadcasting."""
-    return {r.column_name: r.n for r in
-            dictionaries.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-
 def apply_dictionaries(df: DataFrame, dictionaries: DataFrame, columns: Sequence[str],
-                       suffix: str = "_indexed", names: dict[str, str] | None = None,
-                       sizes: dict[str, int] | None = None) -> DataFrame:
+                       suffix: str = "_indexed", names: dict[str, str] | None = None) -> DataFrame:
     """Add ``<column><suffix>`` codes (double), dropping rows whose value is
     null or missing from the column's dictionary.
 
     ``names`` overrides the output name per column (``{"gname": "label"}``).
     """
-    sizes = sizes if sizes is not None else dictionary_sizes(dictionaries)
     out = df
     for c in columns:
         target = (names or {}).get(c, c + suffix)
         entries = dictionaries.where(F.col("column_name") == c).select(
             F.col("value").alias("_dict_value"), F.col("code").cast("double").alias(target))
-        if sizes.get(c, 0) <= BROADCAST_DICTIONARY_LIMIT:
-            entries = F.broadcast(entries)
         out = out.join(entries, F.col(c).cast("string") == F.col("_dict_value"), "inner")
         out = out.drop("_dict_value")
     return out
 
 
 def decode(df: DataFrame, dictionaries: DataFrame, column: str, code_col: str,
-           name_col: str, sizes: dict[str, int] | None = None) -> DataFrame:
+           name_col: str) -> DataFrame:
     """Add ``name_col``: the value whose code in ``column``'s dictionary is
     ``code_col`` (left join, so unknown codes give null)."""
     entries = dictionaries.where(F.col("column_name") == column).select(
         F.col("code").cast("double").alias("_dict_code"), F.col("value").alias(name_col))
-    size = (sizes or dictionary_sizes(dictionaries.where(F.col("column_name") == column))).get(column, 0)
-    if size <= BROADCAST_DICTIONARY_LIMIT:
-        entries = F.broadcast(entries)
     joined = df.join(entries, F.col(code_col) == F.col("_dict_code"), "left")
     return joined.drop("_dict_code")
 
@@ -135,15 +119,14 @@ def encode(df: DataFrame, model_columns: Sequence[str], coded_columns: Sequence[
     become doubles. With ``label``, that column's code is named ``label``.
     Returns the encoded rows (``keep`` columns first, then one double column
     per model column, ``<name>_indexed`` for coded ones) and the
-    dictionaries, materialized once because every later step reads them.
+    dictionaries, written once because every later step reads them.
     """
     order = [c for c in model_columns if c in coded_columns]
     if dictionaries is None:
-        dictionaries = materialize(fit_dictionaries(df, order))
-    sizes = dictionary_sizes(dictionaries)
+        dictionaries = write_scratch(fit_dictionaries(df, order), "dictionaries")
     names = {label: "label"} if label else None
     coded = apply_dictionaries(df.select(*keep, *model_columns), dictionaries, order,
-                               names=names, sizes=sizes)
+                               names=names)
     out_cols = [F.col(c) for c in keep]
     for c in model_columns:
         if c == label:

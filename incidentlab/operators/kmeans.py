@@ -69,7 +69,7 @@ def lloyd(df: DataFrame, features: Sequence[str], initial: Sequence[Sequence[flo
           rounds: int = 3) -> list[list[float]]:
     """Centres after ``rounds`` of assignment and mean update from ``initial``.
 
-    ``df`` is read once per round; pass a materialized DataFrame.
+    ``df`` is read once per round; pass a written table.
     """
     centers = [list(map(float, c)) for c in initial]
     for _ in range(rounds):

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incidentlab.session import keep
+from incidentlab.session import write_scratch
 
 # Numbers (classes x features) in a broadcast group.
 GROUP_CELLS = 8_000_000
@@ -46,7 +46,7 @@ def fit(train: DataFrame, features: Sequence[str], label: str = "label",
         smoothing: float = 1.0) -> DataFrame:
     """Fitted parameters, one row per class: ``label, log_prior, theta``
     (an array of ``log_theta`` in feature order)."""
-    stats = keep(class_statistics(train, features, label))
+    stats = write_scratch(class_statistics(train, features, label), "class-sums")
     totals = stats.agg(F.sum("n").alias("N"), F.count(F.lit(1)).alias("C")).first()
     n_rows, n_classes = (totals["N"] or 0), (totals["C"] or 0)
     d = len(features)

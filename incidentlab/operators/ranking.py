@@ -20,10 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from incidentlab.session import keep, materialize
-
-# Offset tables above this many rows are joined by shuffle, not broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
+from incidentlab.session import write_scratch
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -45,7 +42,7 @@ def ordered_rank(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
         .withColumn("_pos", F.monotonically_increasing_id()
                     .bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
     )
-    tagged = materialize(tagged)
+    tagged = write_scratch(tagged, "ranked")
     spans = tagged.groupBy("_part", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
@@ -55,9 +52,6 @@ def ordered_rank(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
     spans = spans.select(F.col("_part").alias("_s_part"),
                          *[F.col(c).alias(k) for c, k in zip(group_cols, keys)],
                          "_before", "_first")
-    spans = keep(spans)
-    if spans.count() <= BROADCAST_ROW_LIMIT:
-        spans = F.broadcast(spans)
     cond = F.col("_part") == F.col("_s_part")
     for c, k in zip(group_cols, keys):
         cond = cond & F.col(c).eqNullSafe(F.col(k))

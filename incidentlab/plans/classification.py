@@ -21,7 +21,6 @@ from incidentlab.operators import regression
 from incidentlab.operators.encoding import (
     apply_dictionaries,
     decode,
-    dictionary_sizes,
     encode,
     feature_name,
     fit_dictionaries,
@@ -29,7 +28,7 @@ from incidentlab.operators.encoding import (
 )
 from incidentlab.plans.delivery import deliver, log
 from incidentlab.schema import MODEL_COLUMNS, STRING_MODEL_COLUMNS
-from incidentlab.session import materialize, write_scratch
+from incidentlab.session import write_scratch
 from incidentlab.sources.sinks import csv_sink
 from incidentlab.sources.tables import read_export
 
@@ -112,12 +111,12 @@ def fit_classifier(export: DataFrame, label: str, train_fraction: float, diction
     bucket = keyed_bucket(F.col("eventid"), SEED, BUCKETS)
     order = [c for c in MODEL_COLUMNS if c in coded]
     if dictionaries_from == "train":
-        dictionaries = materialize(fit_dictionaries(export.where(bucket < cut), order))
+        dictionaries = write_scratch(fit_dictionaries(export.where(bucket < cut), order), "dictionaries")
     elif dictionaries_from != "all":
         raise ValueError("dictionaries_from must be 'all' or 'train'")
     encoded, dictionaries = encode(export, MODEL_COLUMNS, coded, keep=KEEP,
                                    dictionaries=dictionaries, label=label)
-    encoded = materialize(encoded.withColumn("bucket", bucket))
+    encoded = write_scratch(encoded.withColumn("bucket", bucket), "encoded")
     train = encoded.where(F.col("bucket") < cut)
     test = encoded.where(F.col("bucket") >= cut)
     return nb.fit(train, features), test, dictionaries, features
@@ -163,7 +162,7 @@ def run_classifier(export: DataFrame, label: str, train_fraction: float, output_
     """Run a classifier job: write ``label, prediction`` as a headed CSV
     folder (failing if it exists) and return the accuracy in percent."""
     run = classify(export, label, train_fraction)
-    preds = materialize(run.predictions)
+    preds = write_scratch(run.predictions, "predictions")
     csv_sink(preds.select("label", "prediction"), output_dir, single_file, mode)
     return run.accuracy().first()["accuracy_pct"]
 
@@ -177,11 +176,8 @@ def naive_bayes_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decoded_predictions(run: ClassifierRun) -> DataFrame:
     """Predictions with the names their codes stand for."""
-    sizes = dictionary_sizes(run.dictionaries)
-    named = decode(run.predictions, run.dictionaries, run.label_column, "label", "label_name",
-                   sizes)
-    return decode(named, run.dictionaries, run.label_column, "prediction", "prediction_name",
-                  sizes)
+    named = decode(run.predictions, run.dictionaries, run.label_column, "label", "label_name")
+    return decode(named, run.dictionaries, run.label_column, "prediction", "prediction_name")
 
 
 def decode_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -201,7 +197,7 @@ def classification_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out accuracy of the target-category and group classifiers."""
     export = read_export(spark, base_dir)
     # Both labels are text model columns, so both jobs share one encoding.
-    shared = materialize(fit_dictionaries(export, STRING_MODEL_COLUMNS))
+    shared = write_scratch(fit_dictionaries(export, STRING_MODEL_COLUMNS), "dictionaries")
     parts = []
     for job, label, fraction in (("classify_target_type", "targtype1_txt", 0.7),
                                  ("classify_group", "gname", 0.9)):
@@ -214,20 +210,19 @@ def all_label_accuracy(export: DataFrame, train_fraction: float = 0.7) -> DataFr
     """Held-out accuracy with each of the 12 model columns as the label.
 
     All 12 columns are coded in one pass (numeric columns by their decimal
-    text, each at its model position), the encoded rows are materialized
+    text, each at its model position), the encoded rows are written
     once, and each label then costs one fit and one scoring pass.
     """
-    dictionaries = materialize(fit_dictionaries(export, MODEL_COLUMNS))
-    sizes = dictionary_sizes(dictionaries)
+    dictionaries = write_scratch(fit_dictionaries(export, MODEL_COLUMNS), "dictionaries")
     base = export.select(*KEEP, *MODEL_COLUMNS)
-    coded = apply_dictionaries(base, dictionaries, MODEL_COLUMNS, sizes=sizes)
+    coded = apply_dictionaries(base, dictionaries, MODEL_COLUMNS)
     cut = int(round(train_fraction * BUCKETS))
     encoded = coded.select(
         *KEEP, *[F.col(c).cast("double").alias(c) for c in MODEL_COLUMNS
                  if c not in STRING_MODEL_COLUMNS],
         *[F.col(c + "_indexed") for c in MODEL_COLUMNS],
         keyed_bucket(F.col("eventid"), SEED, BUCKETS).alias("bucket"))
-    encoded = materialize(encoded)
+    encoded = write_scratch(encoded, "encoded")
 
     def one(label: str) -> DataFrame:
         _, features = label_features(label)
@@ -270,8 +265,8 @@ def regress_code(export: DataFrame, label: str = "targtype1_txt",
     coded, features = label_features(label)
     encoded, _ = encode(export, MODEL_COLUMNS, coded, keep=KEEP, label=label)
     cut = int(round(train_fraction * BUCKETS))
-    encoded = materialize(encoded.withColumn("bucket", keyed_bucket(F.col("eventid"), SEED,
-                                                                    BUCKETS)))
+    encoded = write_scratch(encoded.withColumn("bucket", keyed_bucket(F.col("eventid"), SEED,
+                                                                    BUCKETS)), "encoded")
     model = regression.fit_least_squares(encoded.where(F.col("bucket") < cut), features, "label")
     test = encoded.where(F.col("bucket") >= cut)
     preds = regression.predict(model, test, features).select("eventid", "label", "prediction")

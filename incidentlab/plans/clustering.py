@@ -3,7 +3,7 @@
 The 12 features, in model order, are month, day, the country, region and
 city codes, the success and suicide flags, then the incident category,
 nationality, weapon, group and target codes. The encoded rows are
-materialized once and every k-means round reads them.
+written once and every k-means round reads them.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from incidentlab.operators import kmeans as km
 from incidentlab.operators.encoding import apply_dictionaries, encode, fit_dictionaries
 from incidentlab.plans.delivery import deliver
 from incidentlab.schema import MODEL_COLUMNS, STRING_MODEL_COLUMNS
-from incidentlab.session import materialize
+from incidentlab.session import write_scratch
 from incidentlab.sources.sinks import csv_sink
 from incidentlab.sources.tables import read_export
 
@@ -26,9 +26,9 @@ KEEP = ["eventid", "modified_at"]
 
 
 def encoded_rows(export: DataFrame) -> DataFrame:
-    """Encoded incidents (eventid, modified_at, 12 features), materialized."""
+    """Encoded incidents (eventid, modified_at, 12 features), written once."""
     encoded, _ = encode(export, MODEL_COLUMNS, STRING_MODEL_COLUMNS, keep=KEEP)
-    return materialize(encoded.select(*KEEP, *FEATURES))
+    return write_scratch(encoded.select(*KEEP, *FEATURES), "encoded")
 
 
 @dataclass
@@ -85,11 +85,11 @@ def kmeans_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def labelled_rows(export: DataFrame) -> DataFrame:
     """Surviving incidents with the 12 original model columns and the codes
-    of the text columns, materialized."""
-    dictionaries = materialize(fit_dictionaries(export, STRING_MODEL_COLUMNS))
+    of the text columns, written once."""
+    dictionaries = write_scratch(fit_dictionaries(export, STRING_MODEL_COLUMNS), "dictionaries")
     rows = apply_dictionaries(export.select(*KEEP, *MODEL_COLUMNS), dictionaries,
                               STRING_MODEL_COLUMNS)
-    return materialize(rows)
+    return write_scratch(rows, "encoded")
 
 
 def feature_columns() -> list:
@@ -166,7 +166,7 @@ def run_seeded_exports(export: DataFrame, sizes_dir: str, records_dir: str, feat
     """Write cluster sizes, labelled records and labelled features as three
     headed CSV folders; return the silhouette."""
     result = seeded_clustering(export)
-    preds = materialize(result.predictions.drop("features"))
+    preds = write_scratch(result.predictions.drop("features"), "clustered")
     csv_sink(result.sizes, sizes_dir, single_file, mode)
     csv_sink(preds.select(*MODEL_COLUMNS, "prediction"), records_dir, single_file, mode)
     csv_sink(preds.select(*feature_columns(), "prediction"), features_dir, single_file, mode)

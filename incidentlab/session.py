@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -30,51 +29,18 @@ def build_session(app_name: str = "incidentlab", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any.
-
-    ``spark.checkpoint.dir`` is read from the session; when the context has
-    not picked it up yet it is applied to the context, so ``checkpoint()``
-    writes there.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
-
-
 def scratch_dir(spark: SparkSession, prefix: str) -> str:
     """A new, unique folder path under the shared checkpoint folder.
 
     Jobs that need intermediate files (streaming checkpoints, staged
     deliveries) take one per run; nothing else is ever written there.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
     return f"{base.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
-
-    With a shared checkpoint folder the rows are written there (reliable
-    checkpoint), so a lost executor cannot force a recomputation that might
-    differ from the first run. Without one the rows are persisted to memory
-    and disk instead.
-    """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
-
-
 def write_scratch(df: DataFrame, prefix: str) -> DataFrame:
     """Write ``df`` once as a table in the shared folder and read it back.
 
@@ -94,20 +60,3 @@ def drop_on_exit(spark: SparkSession, *paths: str) -> None:
     for path in paths:
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-
-
-def keep(df: DataFrame) -> DataFrame:
-    """Cache a small table that later steps read more than once.
-
-    For tables derived deterministically from materialized input (fitted
-    parameters, per-partition offsets): losing the cached copy only means
-    recomputing the same rows.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
-
-
-def release(df: DataFrame) -> None:
-    """Drop cached blocks of a DataFrame made by :func:`materialize`."""
-    df.unpersist()
