@@ -50,6 +50,15 @@ def test_leaks_with_replaced_words(spark):
     assert decontamination.benchmark_overlaps(docs, bench.limit(0)).count() == 0
 
 
+def test_no_bare_token_inside_an_assignment():
+    # Made-up credentials.
+    keys = ["0123456789abcdef" * 2, "f0e1d2c3b4a59687" * 2, "aa11bb22cc33dd44" * 2, "9f8e7d6c5b4a3210" * 2]
+    text = "secret=" + ".".join([*keys, "q7RtZ2mVx9LpKw4sNb8Y"]) + " q7RtZ2mVx9LpKw4sNb8Y"
+    found = secrets.candidates(text)
+    assert [kind for kind, *_ in found] == ["assign"] + ["hex"] * 4 + ["token"]
+    assert found[-1][1] == text.index(" ") + 1
+
+
 def test_secret_spans_and_owners(spark, tmp_dir):
     # Credentials below are made up for the test.
     bare = "Zk8Qw2Lr5Tn9Vb3Xc7Mh1Pd4"
