@@ -90,6 +90,7 @@ def _score_group(features: Sequence[str], group, block: int):
             x = batch[list(features)].to_numpy(dtype="float64")
             best_score = batch["_nb_score"].to_numpy(dtype="float64", copy=True)
             best_label = batch["prediction"].to_numpy(dtype="float64", copy=True)
+            mass = batch["_nb_mass"].to_numpy(dtype="float64", copy=True) if "_nb_mass" in batch else None
             for lo in range(0, len(x), step):
                 rows = slice(lo, lo + step)
                 for first in range(0, len(labels), block):
@@ -100,23 +101,38 @@ def _score_group(features: Sequence[str], group, block: int):
                     scores += priors[classes][None, :]
                     pick = np.argmax(scores, axis=1)  # first maximum: lowest class wins ties
                     top = scores[np.arange(len(scores)), pick]
+                    if mass is not None:
+                        highest = np.maximum(top, best_score[rows])
+                        mass[rows] = (mass[rows] * np.exp(best_score[rows] - highest)
+                                      + np.exp(scores - highest[:, None]).sum(axis=1))
                     better = top > best_score[rows]
                     best_score[rows] = np.where(better, top, best_score[rows])
                     best_label[rows] = np.where(better, labels[classes][pick], best_label[rows])
-            yield batch.assign(_nb_score=best_score, prediction=best_label)
+            found = {} if mass is None else {"_nb_mass": mass}
+            yield batch.assign(_nb_score=best_score, prediction=best_label, **found)
 
     return score
 
 
-def predict(model: DataFrame, df: DataFrame, features: Sequence[str]) -> DataFrame:
+def predict(model: DataFrame, df: DataFrame, features: Sequence[str],
+            probability: bool = False) -> DataFrame:
     """Add ``prediction``: the class with the highest score, lowest class on
-    ties (null without classes). The model is the output of :func:`fit`."""
+    ties (null without classes). The model is the output of :func:`fit`.
+
+    With ``probability``, also add the predicted class's share of the summed
+    exponentials of all class scores. The sum travels relative to the best
+    score so far, so it neither overflows nor vanishes.
+    """
     out = df.withColumn("_nb_score", F.lit(float("-inf"))).withColumn(
         "prediction", F.lit(None).cast("double"))
+    if probability:
+        out = out.withColumn("_nb_mass", F.lit(0.0))
     schema = out.schema
     for group in _groups(model, len(features)):
         shared = df.sparkSession.sparkContext.broadcast(group)
         out = out.mapInPandas(_score_group(features, shared, CLASS_BLOCK), schema)
+    if probability:
+        out = out.withColumn("probability", F.try_divide(F.lit(1.0), "_nb_mass")).drop("_nb_mass")
     return out.drop("_nb_score")
 
 

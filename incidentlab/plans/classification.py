@@ -97,15 +97,16 @@ def classify(export: DataFrame, label: str = "targtype1_txt", train_fraction: fl
     training rows never coded are dropped). Jobs that classify several text
     labels of the same rows can pass the fitted ``dictionaries`` once.
     """
-    model, test, dictionaries, features = fit_classifier(
+    model, rows, dictionaries, features = fit_classifier(
         export, label, train_fraction, dictionaries_from, dictionaries)
-    predictions = nb.predict(model, test, features).select("eventid", "label", "prediction")
+    predictions = nb.predict(model, rows.where("held_out"), features).select("eventid", "label", "prediction")
     return ClassifierRun(label, predictions, model, dictionaries, features)
 
 
 def fit_classifier(export: DataFrame, label: str, train_fraction: float, dictionaries_from: str = "all",
                    dictionaries: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame, list[str]]:
-    """The model of :func:`classify` with its test rows, dictionaries and feature names."""
+    """The model of :func:`classify`, all encoded rows (``held_out``: not fitted
+    on), the dictionaries and the feature names."""
     coded, features = label_features(label)
     cut = int(round(train_fraction * BUCKETS))
     bucket = keyed_bucket(F.col("eventid"), SEED, BUCKETS)
@@ -116,10 +117,8 @@ def fit_classifier(export: DataFrame, label: str, train_fraction: float, diction
         raise ValueError("dictionaries_from must be 'all' or 'train'")
     encoded, dictionaries = encode(export, MODEL_COLUMNS, coded, keep=KEEP,
                                    dictionaries=dictionaries, label=label)
-    encoded = write_scratch(encoded.withColumn("bucket", bucket), "encoded")
-    train = encoded.where(F.col("bucket") < cut)
-    test = encoded.where(F.col("bucket") >= cut)
-    return nb.fit(train, features), test, dictionaries, features
+    encoded = write_scratch(encoded.withColumn("held_out", bucket >= cut), "encoded")
+    return nb.fit(encoded.where("not held_out"), features), encoded, dictionaries, features
 
 
 def _delivered(run: ClassifierRun) -> DataFrame:
@@ -206,6 +205,16 @@ def classification_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def classification_accuracy_all_splits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy of the target-category classifier on training and held-out rows."""
+    model, rows, _, features = fit_classifier(read_export(spark, base_dir), "targtype1_txt", 0.7)
+    split = F.when(F.col("held_out"), "test").otherwise("train").alias("split")
+    return nb.predict(model, rows, features).groupBy(split).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("label") == F.col("prediction")).alias("correct"),
+    ).withColumn("accuracy_pct", F.lit(100.0) * F.col("correct") / F.col("rows"))
+
+
 def all_label_accuracy(export: DataFrame, train_fraction: float = 0.7) -> DataFrame:
     """Held-out accuracy with each of the 12 model columns as the label.
 
@@ -346,7 +355,7 @@ def _naive_bayes_ctes(label: str, train_below: int, encoded_sql: str | None) ->
     return f"""
 WITH e AS ({encoded_sql or ENCODE_FEATURES_SQL}),
 s AS (SELECT *, {_BUCKET_SQL} AS bucket FROM e),
-train AS (SELECT * FROM s WHERE bucket < {train_below}),
+train AS (SELECT *, row_number() OVER () AS rid FROM s WHERE bucket < {train_below}),
 test AS (SELECT *, row_number() OVER () AS rid FROM s WHERE bucket >= {train_below}),
 cls AS (SELECT {target} AS c, count(*) AS n, {sums} FROM train GROUP BY {target}),
 tot AS (SELECT sum(n) AS big_n, count(*) AS big_c FROM cls),
@@ -354,15 +363,15 @@ p AS (SELECT c, ln((n + 1) / (big_n + big_c)) AS prior, {thetas} FROM cls, tot)"
 
 
 def naive_bayes_sql(label: str = "targtype1_txt", train_below: int = 7000,
-                    encoded_sql: str | None = None) -> str:
-    """Reference SQL (DuckDB) for the test predictions of the Naive Bayes job
+                    encoded_sql: str | None = None, rows: str = "test") -> str:
+    """Reference SQL (DuckDB) for the predictions (of test or training rows) of the Naive Bayes job
     with a text label: the shared encoding, the keyed split, the smoothed
     parameters and an arg-max over classes (lowest class on ties)."""
     _, features = label_features(label)
     dot = " + ".join(f"x.{f} * p.t{j}" for j, f in enumerate(features))
     return _naive_bayes_ctes(label, train_below, encoded_sql) + f""",
 scored AS (SELECT x.rid, x.eventid, x.{label}_indexed AS label, p.c, ({dot}) + p.prior AS score
-           FROM test x, p)
+           FROM {rows} x, p)
 SELECT eventid, CAST(label AS DOUBLE) AS label,
        CAST(arg_max(c, (score, -c)) AS DOUBLE) AS prediction
 FROM scored GROUP BY rid, eventid, label
@@ -392,6 +401,13 @@ CLASSIFICATION_ACCURACY_SQL = " UNION ALL ".join(
     for job, sql in (("classify_target_type", CLASSIFY_TARGET_TYPE_SQL),
                      ("classify_group", CLASSIFY_GROUP_SQL)))
 
+# Accuracy of the target-category classifier on both splits (DuckDB).
+ACCURACY_ALL_SPLITS_SQL = " UNION ALL ".join(
+    f"SELECT '{rows}' AS split, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(*) FILTER (WHERE label = prediction) AS BIGINT) AS correct, "
+    f"100.0::DOUBLE * count(*) FILTER (WHERE label = prediction) / count(*) AS accuracy_pct "
+    f"FROM ({naive_bayes_sql('targtype1_txt', 7000, rows=rows)})" for rows in ("train", "test"))
+
 _TARGET_NAMES_SQL = f"""
 WITH p AS ({CLASSIFY_TARGET_TYPE_SQL}),
 d AS (SELECT CAST(code AS DOUBLE) AS code, value FROM ({INDEX_DICTIONARIES_SQL})

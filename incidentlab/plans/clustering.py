@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incidentlab.operators import kmeans as km
@@ -60,6 +60,29 @@ def cluster_assignments_fixed_init(spark: SparkSession, base_dir: str) -> DataFr
     return labelled.select("eventid", "modified_at", "cluster")
 
 
+def cluster_composition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each fixed-start cluster holds: rows, share and lift of every category value."""
+    return composition(fixed_start_labels(read_export(spark, base_dir)), STRING_MODEL_COLUMNS)
+
+
+def composition(labelled: DataFrame, columns: list[str]) -> DataFrame:
+    """``cluster, column_name, value, rows, share, lift`` of the values of ``columns``.
+
+    ``share`` is the value's part of its cluster's rows, ``lift`` that share
+    over the value's part of all rows. Null values have no row.
+    """
+    # As many rows as there are clusters.
+    sizes = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    sizes = sizes.withColumn("total", F.sum("size").over(Window.partitionBy()))
+    held = labelled.unpivot("cluster", columns, "column_name", "value").where("value is not null").groupBy(
+        "cluster", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    everywhere = F.sum("rows").over(Window.partitionBy("column_name", "value"))
+    share = F.col("rows") / F.col("size")
+    return held.withColumn("everywhere", everywhere).join(F.broadcast(sizes), "cluster").select(
+        "cluster", "column_name", "value", "rows", share.alias("share"),
+        (share / (F.col("everywhere") / F.col("total"))).alias("lift"))
+
+
 def silhouette_fixed_init(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean silhouette (squared Euclidean) of the fixed-start clustering."""
     result = fixed_start_kmeans(encoded_rows(read_export(spark, base_dir)), 5)
@@ -161,6 +184,17 @@ def cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("prediction").alias("cluster"), "center", F.col("count").alias("size"))
 
 
+def seeded_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``rows, silhouette, centers`` of the seeded five-cluster k-means."""
+    encoded = encoded_rows(read_export(spark, base_dir))
+    model, _ = km.seeded_kmeans(encoded, FEATURES, 5, 1)
+    centers = [[float(v) for v in c] for c in model.clusterCenters()]
+    assigned = km.assign(encoded, FEATURES, centers)
+    return km.silhouette(assigned, FEATURES).select(
+        F.lit(encoded.count()).cast("bigint").alias("rows"), "silhouette",
+        F.array(*[F.lit(c) for c in centers]).alias("centers"))
+
+
 def run_seeded_exports(export: DataFrame, sizes_dir: str, records_dir: str, features_dir: str,
                        single_file: bool = False, mode: str = "errorifexists") -> float:
     """Write cluster sizes, labelled records and labelled features as three

@@ -178,11 +178,10 @@ def reconcile_counts(lines: DataFrame, field_index: int = COUNTRY_FIELD,
     """Per key: text-path count, CSV-path count and their difference.
 
     Both sides are aggregated before the (small) outer join. The text path
-    is the raw split-at-commas count: 13 fields, not the header.
+    counts the same lines as :func:`key_line_counts`.
     """
-    key = text_key(field_index)
-    text = (lines.where(is_well_formed()).select(key.alias(name))
-            .groupBy(name).agg(F.count(F.lit(1)).alias("text_count")))
+    text = accepted_keys(lines, field_index, name).groupBy(name).agg(
+        F.count(F.lit(1)).alias("text_count"))
     csv = csv_key_counts(lines, field_index, name)
     both = text.join(csv, name, "full_outer")
     text_count = F.coalesce("text_count", F.lit(0)).cast("bigint")
@@ -241,17 +240,23 @@ def resent_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return resent_files(read_lines(spark, base_dir))
 
 
-def parse_incident_lines(lines: DataFrame, na_values=tuple(NA_TOKENS)):
-    """Parse delivered lines into typed incident rows.
+def csv_records(lines: DataFrame) -> DataFrame:
+    """Delivered lines with their raw CSV fields as ``fields``.
 
     One trailing carriage return is dropped; blank lines (nothing but
-    whitespace) and header lines are skipped; every other line is parsed alone as CSV. Lines with more than
-    13 fields go to the quarantine (file, line, text, reason); shorter lines
-    are padded with nulls. Returns ``(rows, quarantine)``.
+    whitespace) and header lines are skipped; every other line is parsed alone.
     """
     line = F.regexp_replace(F.col("value"), r"\r\z", "")
-    kept = lines.where(~is_blank() & (line != F.lit(HEADER_TEXT))).select(
-        "file_name", "line_no", "value", csv_tokens(line).alias("fields"))
+    return lines.where(~is_blank() & (line != F.lit(HEADER_TEXT))).withColumn("fields", csv_tokens(line))
+
+
+def parse_incident_lines(lines: DataFrame, na_values=tuple(NA_TOKENS)):
+    """Parse delivered lines into typed incident rows (see :func:`csv_records`).
+
+    Lines with more than 13 fields go to the quarantine (file, line, text,
+    reason); shorter lines are padded with nulls. Returns ``(rows, quarantine)``.
+    """
+    kept = csv_records(lines)
     n = F.size("fields")
     rows = kept.where(n <= len(LINE_FIELDS)).select(
         "file_name", "line_no",

@@ -29,7 +29,7 @@ def profile_and_prune(spark: SparkSession, base_dir: str) -> DataFrame:
     (at least 75% filled)."""
     export = read_export(spark, base_dir)
     profile = write_scratch(column_profile(export, 0.75), "column-profile")
-    deliver(spark, "pruned-export", lambda folder: _write_pruned(export, profile, folder, 0.75))
+    deliver(spark, "pruned-export", lambda folder: write_pruned(export, profile, folder, 0.75))
     return profile
 
 
@@ -47,11 +47,12 @@ def run_profile_and_prune(df: DataFrame, output_dir: str, min_fraction: float =
     """Profile ``df``, write the pruned table (all rows, kept columns in
     order) and report the shape before and after."""
     profile = write_scratch(column_profile(df, min_fraction), "column-profile")
-    return _write_pruned(df, profile, output_dir, min_fraction, mode)
+    return write_pruned(df, profile, output_dir, min_fraction, mode)
 
 
-def _write_pruned(df: DataFrame, profile: DataFrame, output_dir: str, min_fraction: float,
-                  mode: str = "errorifexists") -> PruneReport:
+def write_pruned(df: DataFrame, profile: DataFrame, output_dir: str, min_fraction: float,
+                 mode: str = "errorifexists") -> PruneReport:
+    """Write ``df`` without the columns that ``profile`` found too sparse."""
     rows = profile.select(F.max("n_rows")).first()[0] or 0
     pruned = drop_sparse_columns(df, min_fraction, profile)
     table_sink(pruned, output_dir, mode)

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from incidentlab.functions import parse_decimal, split_fields, strip_whitespace
 
 
-def text_scan(spark: SparkSession, path: str) -> DataFrame:
+def text_scan(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """``file_name, value`` for every line of the files under ``path``
-    (header lines included; nothing is parsed)."""
-    return spark.read.text(path).select(
+    (header lines included; nothing is parsed).
+
+    Lines end at a line feed, a carriage return or both, or only at
+    ``line_sep`` if given.
+    """
+    return spark.read.text(path, lineSep=line_sep).select(
         F.col("_metadata.file_path").alias("file_name"), "value")
 
 

@@ -25,10 +25,9 @@ from incidentlab.plans.line_counts import accepted_keys
 from incidentlab.schema import LINES_SCHEMA, TALLY_SCHEMA
 from incidentlab.sources.text import classify_pairs
 from incidentlab.streaming.tables import (
-    list_versions,
     read_latest,
+    read_versions,
     start_versioned_output,
-    version_path,
     with_trigger,
     write_version,
 )
@@ -105,7 +104,5 @@ def current_key_totals(spark: SparkSession, table_dir: str, key: str) -> DataFra
 
 def current_daily_counts(spark: SparkSession, table_dir: str, key: str) -> DataFrame:
     """Lines per day and key over all completed micro-batches."""
-    schema = f"arrival_date date, `{key}` string, lines bigint"
-    parts = [version_path(table_dir, v) for v in list_versions(spark, table_dir)]
-    counts = spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+    counts = read_versions(spark, table_dir, f"arrival_date date, `{key}` string, lines bigint")
     return counts.groupBy("arrival_date", key).agg(F.sum("lines").alias("lines"))

@@ -57,6 +57,15 @@ def read_latest(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(version_path(table_dir, versions[-1]))
 
 
+def read_versions(spark: SparkSession, table_dir: str, schema: str,
+                  versions: list[int] | None = None) -> DataFrame:
+    """The rows of the given versions (default: all completed ones), for tables
+    whose versions add up."""
+    chosen = list_versions(spark, table_dir) if versions is None else versions
+    parts = [version_path(table_dir, v) for v in chosen]
+    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

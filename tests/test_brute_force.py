@@ -30,7 +30,8 @@ def test_reconciliation_matches_python(spark, data_root, lines):
         fields = t.split(",")
         if len(fields) == 13 and t != HEADER_TEXT:
             key = fields[2].lstrip(WS)
-            text[key] = text.get(key, 0) + 1
+            if key and "\t" not in key:
+                text[key] = text.get(key, 0) + 1
         if t and t != HEADER_TEXT:
             f = parse(t)
             if len(f) <= 13 and len(f) > 2 and f[2] not in ("", "NA", "NULL", "n/a", "nan", "None"):

@@ -78,9 +78,9 @@ def test_reconcile_counts(spark):
     assert out["Arden"] == (2, 3, 1)
     assert out["Brae"] == (2, 3, 1)
     assert out["  Brae "] == (0, 1, 1) and out["Brae "] == (1, 0, -1)
-    # The raw text path keeps empty and tab-holding keys; the CSV path reads
-    # an empty field as missing.
-    assert out[""] == (1, 0, -1) and out["Cl\tay"] == (1, 1, 0)
+    # The text path drops empty keys and keys with tabs; the CSV path reads an
+    # empty field as missing and keeps tabs.
+    assert "" not in out and out["Cl\tay"] == (0, 1, 1)
 
 
 def test_resent_files_exact(spark):

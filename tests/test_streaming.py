@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from incidentlab.schema import EXPORT_SCHEMA, HEADER_TEXT
+from incidentlab.streaming import deliveries, scoring
 from incidentlab.streaming import incidents as inc
 from incidentlab.streaming import line_counts as lc
 
@@ -86,3 +87,47 @@ def test_snapshot_upserts_are_idempotent(spark, tmp_dir):
     assert sorted((r.eventid, r.gname) for r in table.current().collect()) == first
     assert table.ledger().count() == 2
     assert table.current().where(F.col("eventid") == 3).count() == 1
+
+
+def test_repeated_deliveries_are_taken_once(spark, tmp_dir):
+    day = lambda d: dt.datetime(2018, 1, d, tzinfo=dt.timezone.utc)
+    line = "1,2,Arden,North,P1,Alby,1,0,A,Arden,W1,Unknown,Business"
+    landing, root = f"{tmp_dir}/landing", f"{tmp_dir}/tables"
+    run = lambda: deliveries.start_ingestion(spark, f"{landing}/*/*.parquet", root,
+                                             f"{tmp_dir}/c").awaitTermination()
+    land(spark, [("b.csv", 1, day(2), HEADER_TEXT), ("b.csv", 2, day(2), line), ("b.csv", 3, day(2), line),
+                 ("a.csv", 1, day(3), HEADER_TEXT), ("a.csv", 2, day(3), line), ("a.csv", 3, day(3), line)],
+         LINE_COLS, f"{landing}/w1")
+    run()
+    run()  # a restart with nothing new changes nothing
+    land(spark, [("c.csv", 1, day(4), HEADER_TEXT), ("c.csv", 2, day(4), line), ("c.csv", 3, day(4), line),
+                 ("d.csv", 1, day(4), line), ("d.csv", 2, day(4), line + ",14th")], LINE_COLS, f"{landing}/w2")
+    run()
+    rows = deliveries.ingested_incidents(spark, root).collect()
+    assert sorted((r.file_name, r.line_no) for r in rows) == [("b.csv", 2), ("b.csv", 3), ("d.csv", 1)]
+    assert {r.file_name: r.original for r in deliveries.register(spark, root).collect()} == {
+        "a.csv": "b.csv", "b.csv": None, "c.csv": "b.csv", "d.csv": None}
+    assert [(r.file_name, r.line_no) for r in deliveries.quarantined_lines(spark, root).collect()] == [("d.csv", 2)]
+
+
+def test_scoring_uses_the_saved_model(spark, tmp_dir):
+    def incidents(specs):
+        base = {f.name: 1 if f.dataType.typeName() in ("integer", "long") else None for f in EXPORT_SCHEMA.fields}
+        text = dict.fromkeys(["country_txt", "region_txt", "city", "attacktype1_txt", "natlty1_txt", "gname"], "x")
+        rows = [{**base, **text, "eventid": i, "weaptype1_txt": weapon, "targtype1_txt": target,
+                 "modified_at": dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)}
+                for i, weapon, target in specs]
+        return spark.createDataFrame([tuple(r[f.name] for f in EXPORT_SCHEMA.fields) for r in rows], EXPORT_SCHEMA)
+
+    past = incidents([(i, "bomb", "Military") for i in range(6)] + [(9 + i, "arms", "Business") for i in range(5)])
+    scoring.save_classifier(past, f"{tmp_dir}/model")
+    landing = f"{tmp_dir}/landing"
+    run = lambda: scoring.start_scoring(spark, f"{landing}/*/*.parquet", f"{tmp_dir}/model", f"{tmp_dir}/s",
+                                        f"{tmp_dir}/c").awaitTermination()
+    incidents([(20, "bomb", None), (21, "unseen", "Military"), (22, None, "Military")]).write.parquet(f"{landing}/w1")
+    run()
+    run()
+    incidents([(23, "arms", "unseen"), (23, "arms", "unseen")]).write.parquet(f"{landing}/w2")
+    run()
+    found = sorted((r.eventid, r.predicted_target) for r in scoring.scored_incidents(spark, f"{tmp_dir}/s").collect())
+    assert found == [(20, "Military"), (23, "Business"), (23, "Business")]
