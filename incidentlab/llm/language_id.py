@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from incidentlab.llm.rows import map_rows
 from incidentlab.sources.tables import read_table
@@ -212,12 +213,21 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "held_out", "found.*")
 
 
+@F.arrow_udf(BooleanType())
+def has_letters(texts: pa.Array) -> pa.Array:
+    """True for texts with at least one letter (null: false)."""
+    return pa.array([any(map(str.isalpha, text or "")) for text in texts.to_pylist()], pa.bool_())
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents whose text has a recognisable language, with ``lang`` filled in where it is null.
+    """Documents with letters in their text, with ``lang`` filled in where it is null.
 
-    Documents that no language can be given to (no text, or no letters in it) go.
+    Documents without text, or without a letter in it, go. If no row teaches
+    a language, the others stay as they are.
     """
-    model = fit(docs.select("doc_id", "text", "lang"))
+    model = fit(docs.select("doc_id", "text", "lang").where(F.col("lang") != UNDETERMINED))
+    if not model.families:
+        return docs.where(has_letters("text"))
     rows = docs.select(F.struct("*").alias("row"), identify(model, F.col("text")).alias("found"))
     return rows.where(F.col("found.lang_pred") != UNDETERMINED).select(
         F.col("row").withField("lang", F.coalesce("row.lang", "found.lang_pred")).alias("row")

@@ -32,6 +32,13 @@ def test_languages_of_odd_texts(spark):
     assert language_id.fit(unlabelled).predict(["the"])[0].tolist() == ["und"]
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    rows = [(1, "the thing", None, None, 0), (2, "12 !?", None, None, 0), (3, None, None, None, 0),
+            (4, "the hat", "und", None, 0), (None, "le la", "fr", None, 0)]
+    kept = language_id.keep_identified(spark, spark.createDataFrame(rows, COLUMNS), "").collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(1, None), (4, "und"), (None, "fr")}
+
+
 def test_leaks_with_replaced_words(spark):
     draw = random.Random(2)
     item = [f"q{i}" for i in range(30)]
