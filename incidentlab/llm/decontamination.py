@@ -9,6 +9,9 @@ found, and a chance hit is not.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +21,15 @@ from incidentlab.llm.rows import boxed, map_rows, text_key
 from incidentlab.session import write_scratch
 from incidentlab.sources.tables import read_table
 
-#: Word positions that count are 1. Any 13 words with two replaced ones keep a hit.
-MASKS = ("111101001", "100110111")
-SPAN = len(MASKS[0])
+#: Seeds by the least number of words of an item; word positions that count are 1. However the
+#: replaced words lie, a stretch with four fifths of its words equal keeps a hit of its item's seeds.
+MASKS = {
+    13: ("111111", "11010111", "11100010011", "1011000001011"),
+    10: ("11111", "110111", "110001011"),
+    5: ("1111", "11101", "11011", "10111"),
+    4: ("1111",), 3: ("111",), 2: ("11",), 1: ("1",),
+}
+SPAN = max(len(mask) for masks in MASKS.values() for mask in masks)
 #: Slots of the filter that drops document positions no benchmark hash can match.
 SLOTS = 1 << 24
 #: ASCII punctuation and capitals: separators and lower case.
@@ -32,26 +41,27 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "surrogatepass").translate(_PLAIN).split()
 
 
-def seed_hashes(words: list[bytes]) -> np.ndarray:
-    """Signed hash of every seed at every position: a row per mask."""
+def seed_hashes(words: list[bytes], masks: Iterable[str]) -> Iterator[np.ndarray]:
+    """For each mask, the signed hash of its seed at every position."""
     hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
-    places = max(0, len(words) - SPAN + 1)
-    out = np.zeros((len(MASKS), places), np.uint64)
-    for row, mask in zip(out, MASKS):
-        row += np.uint64(int(mask, 2))
+    for mask in masks:
+        places = max(0, len(words) - len(mask) + 1)
+        row = np.full(places, int(mask, 2), np.uint64)
         for offset, counts in enumerate(mask):
             if counts == "1":
                 row ^= hashes[offset:offset + places]
                 row *= np.uint64(0x9E3779B97F4A7C15)
                 row ^= row >> np.uint64(29)
-    return out.view(np.int64)
+        yield row.view(np.int64)
 
 
 def _item_seeds(ids, texts):
     for item, text in zip(ids, texts):
-        for row in seed_hashes(words_of(text)):
+        words = words_of(text)
+        masks = next((masks for least, masks in MASKS.items() if len(words) >= least), ())
+        for mask, row in zip(masks, seed_hashes(words, masks)):
             for place, value in enumerate(row.tolist()):
-                yield item, place, value
+                yield item, mask, place, value
 
 
 def _filter(seeds: DataFrame) -> np.ndarray:
@@ -74,31 +84,35 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     Returns ``doc_id, text_key, item_id, first_word, n_words, n_equal``: for
     each document and item the aligned stretch of most equal words, of at
     least ``min_words`` words, of which at least the share ``min_equal`` is
-    the same. Items shorter than that are looked for as a whole, down to the
-    nine words of a seed; texts with fewer words, or null, match nothing. Of
-    items with the same text, the smallest ``item_id`` is reported (null if none has one).
+    the same. Items shorter than that are looked for as a whole, down to a
+    single word; texts without words, or null, match nothing. Of items with
+    the same text, the smallest ``item_id`` is reported (null if none has one).
     """
     items = write_scratch(benchmark.where("text is not null").groupBy("text").agg(
         F.min("item_id").alias("item_id")).withColumn("item", text_key(F.col("text"))), "benchmark-items")
     seeds = write_scratch(map_rows(items.select("item", "text"), _item_seeds,
-                                   "item string, place int, seed bigint"), "benchmark-seeds")
+                                   "item string, mask string, place int, seed bigint"), "benchmark-seeds")
     used = _filter(seeds)
+    masks = sorted(row.mask for row in seeds.select("mask").distinct().collect())
 
     def suspects(ids, keys, texts):
         """Positions whose seed may be in the benchmark, with the words around them."""
         for doc, key, text in zip(ids, keys, texts):
             words = words_of(text)
-            hashes = seed_hashes(words)
-            slots = (hashes & (SLOTS - 1)).astype(np.uint32)
-            hit = used[slots >> np.uint32(5)] >> (slots & np.uint32(31)) & np.uint32(1)
-            places = np.flatnonzero(hit.any(0))
-            if not len(places):
+            hits = []
+            for hashes in seed_hashes(words, masks):
+                slots = (hashes & (SLOTS - 1)).astype(np.uint32)
+                at = np.flatnonzero(used[slots >> np.uint32(5)] >> (slots & np.uint32(31)) & np.uint32(1))
+                hits += zip(at.tolist(), hashes[at].tolist())
+            if not hits:
                 continue
-            for group in np.split(places, np.flatnonzero(np.diff(places) > 2 * REACH) + 1):
-                start = max(0, int(group[0]) - REACH)
-                near = words[start:int(group[-1]) + SPAN + REACH]
-                marked = [(int(p) - start, int(hashes[m, p])) for p in group
-                          for m in range(len(MASKS)) if hit[m, p]]
+            hits.sort()
+            places = np.array([place for place, _ in hits])
+            breaks = np.flatnonzero(np.diff(places) > 2 * REACH) + 1
+            for low, high in pairwise([0, *breaks.tolist(), len(hits)]):
+                start = max(0, hits[low][0] - REACH)
+                near = words[start:hits[high - 1][0] + SPAN + REACH]
+                marked = [(place - start, seed) for place, seed in hits[low:high]]
                 yield doc, key, start, b" ".join(near).decode("utf-8", "surrogatepass"), marked
 
     found = write_scratch(map_rows(
@@ -165,9 +179,12 @@ def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that contain no benchmark passage."""
+    """Documents that contain no benchmark passage.
+
+    Items of up to three words occur in any text by chance, so they drop no document.
+    """
     leaks = benchmark_overlaps(docs.select("doc_id", "text"), read_table(spark, base_dir, "benchmark"))
-    leaks = write_scratch(leaks.select("doc_id", "text_key").distinct(), "leaks")
+    leaks = write_scratch(leaks.where("n_equal > 3").select("doc_id", "text_key").distinct(), "leaks")
     rows = boxed(docs, id=F.col("doc_id"), key=text_key(F.col("text")))
     same = rows.id.eqNullSafe(leaks.doc_id) & (rows.key == leaks.text_key)
     return rows.join(leaks, same, "left_anti").select("row.*")

@@ -4,7 +4,9 @@ import hashlib
 import math
 import os
 import random
+from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from incidentlab.llm import decontamination, language_id, mixing, secrets
@@ -51,12 +53,34 @@ def test_leaks_with_replaced_words(spark):
     bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(item)), (3, None), (None, "short item a b c d e f g"),
                                    (4, "too short")], "item_id bigint, text string")
     found = decontamination.benchmark_overlaps(docs, bench).collect()
-    assert sorted((r.doc_id, r.item_id or 0) for r in found) == [(0, 1), (1, 1), (3, 1), (6, 0), (7, 1)]
+    assert sorted((r.doc_id, r.item_id or 0) for r in found) == [(0, 1), (1, 1), (3, 1), (5, 1), (6, 0), (7, 1)]
     whole = next(r for r in found if r.doc_id == 0)
     assert (whole.first_word, whole.n_words, whole.n_equal) == (50, 30, 30)
     assert decontamination.benchmark_overlaps(docs, bench.limit(0)).count() == 0
 
 
+def test_seeds_survive_every_choice_of_replaced_words():
+    # A stretch of 26 words or more has a half of 13 or more with no larger share replaced.
+    for n in range(1, 26):
+        masks = next(masks for least, masks in decontamination.MASKS.items() if n >= least)
+        seeds = [int(mask, 2) << at for mask in masks for at in range(n - len(mask) + 1)]
+        replaced = np.array([sum(1 << i for i in places) for places in combinations(range(n), n // 5)])
+        missed = np.ones(len(replaced), bool)
+        for seed in seeds:
+            missed &= (replaced & seed) != 0
+        assert not missed.any(), n
+
+
+def test_short_benchmark_items(spark):
+    items = ["alpha", "beta gamma", "one two three four", "a b c d e f g h", "k l m n o p q r s t"]
+    texts = ["x alpha y", "beta gamma", "z one two three four z", "w a b c X e f g h", "k l m X o p X r s t v",
+             "beta x gamma one two three", "a b X d X f g h"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = decontamination.benchmark_overlaps(docs, bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(5)]
+
+
 def test_no_bare_token_inside_an_assignment():
     # Made-up credentials.
     keys = ["0123456789abcdef" * 2, "f0e1d2c3b4a59687" * 2, "aa11bb22cc33dd44" * 2, "9f8e7d6c5b4a3210" * 2]
