@@ -20,9 +20,10 @@ from incidentlab.sources.tables import read_table
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>",
                      re.S)
-_HIDING = re.compile(r"(?i)(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|"
-                     r"style\s*=\s*(?:\"[^\"]*|'[^']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)")
-_START = re.compile(r"(?i)(?:^|\s)start\s*=\s*[\"']?(\d{1,9})")
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_MAY_HIDE = re.compile(r"(?i)hidden|display")
+_UNSEEN_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
+_NUMBER = re.compile(r"\s*(\d{1,9})")
 #: Elements whose content is no text of the page.
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "object"}
 UNSEEN = RAW - {"textarea"} | {"head", "select", "datalist", "audio", "video", "canvas"}
@@ -49,6 +50,23 @@ class Element:
     def __init__(self, name: str, attributes: str = "") -> None:
         self.name, self.attributes, self.children = name, attributes, []
 
+    def values(self) -> dict[str, str]:
+        """Attributes by lower-case name; of repeated ones the first counts."""
+        found = {}
+        for name, *value in _ATTRIBUTE.findall(self.attributes):
+            found.setdefault(name.lower(), unescape("".join(value)))
+        return found
+
+    def seen(self) -> bool:
+        """Whether a browser shows the element."""
+        if self.name in UNSEEN:
+            return False
+        if not _MAY_HIDE.search(self.attributes):
+            return True
+        values = self.values()
+        return not ("hidden" in values or values.get("aria-hidden", "").strip().lower() == "true"
+                    or _UNSEEN_STYLE.search(values.get("style", "")))
+
 
 def parse(html: str) -> Element:
     """Tree of a page; end tags that are missing are implied, and stray ones ignored."""
@@ -145,7 +163,7 @@ def render(root: Element) -> str:
             page.flow(item)
         elif item.name == "br":
             page.gap, page.space = page.gap + 1, False
-        elif item.name not in UNSEEN and not (item.attributes and _HIDING.search(item.attributes)):
+        elif item.seen():
             gap = 0 if item.name not in BLOCKS else 2 if item.name in SPACED and not level else 1
             page.part(gap)
             if item.name == "table":
@@ -165,11 +183,11 @@ def render(root: Element) -> str:
 
 def _steps(item: Element, level: int) -> list[tuple]:
     """What to render for the children of an element; the items of a list get markers."""
-    number = int((_START.search(item.attributes) or (0, 1))[1])
+    number = int((_NUMBER.match(item.values().get("start", "")) or (0, 1))[1])
     steps = []
     for child in item.children:
         if item.name in ("ul", "ol") and isinstance(child, Element) and child.name == "li":
-            if _HIDING.search(child.attributes):
+            if not child.seen():
                 continue
             indent = "  " * (level - 1)
             steps.append(("mark", indent + (f"{number}." if item.name == "ol" else "-"), level))
@@ -188,7 +206,7 @@ def _texts(item: Element):
             yield node
         elif node.name == "br":
             yield "\n"
-        elif node.name not in UNSEEN and not _HIDING.search(node.attributes):
+        elif node.seen():
             todo.extend(reversed(node.children))
 
 
@@ -197,7 +215,7 @@ def _table_lines(table: Element) -> list[str]:
     rows, todo = [], [table]
     while todo:
         node = todo.pop()
-        if isinstance(node, str) or node.name in UNSEEN or _HIDING.search(node.attributes):
+        if isinstance(node, str) or not node.seen():
             continue
         if node.name in ("tr", "caption"):
             cells = [c for c in node.children if isinstance(c, Element) and c.name in ("td", "th")]
