@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +37,12 @@ BLOCKS = SPACED | {"html", "body", "div", "article", "section", "header", "foote
 #: A start tag ends open elements of these names, up to the nearest of the limits.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
-    "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
-    "th": ({"td", "th"}, {"tr", "table"}), "tbody": ({"tr", "thead", "tbody"}, {"table"}),
-    "tfoot": ({"tr", "thead", "tbody"}, {"table"}), "option": ({"option"}, {"select"}),
-}
+    "tr": ({"tr", "td", "th", "colgroup", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"}),
+} | dict.fromkeys(("thead", "tbody", "tfoot", "colgroup", "caption"), (
+    {"tr", "td", "th", "thead", "tbody", "tfoot", "colgroup", "caption"}, {"table"}))
+#: Elements that give a table its rows.
+TABLE_PARTS = {"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}
 
 
 class Element:
@@ -98,6 +101,11 @@ def parse(html: str) -> Element:
             close(*IMPLIED[name])
         elif name in BLOCKS:
             close({"p"}, {"td", "th", "li", "table", "div"})
+        if name in ("td", "th") and next(
+                (e.name for e in reversed(path) if e.name in ("tr", "table")), None) == "table":
+            row = Element("tr")
+            path[-1].children.append(row)
+            path.append(row)
         element = Element(name, found[3])
         path[-1].children.append(element)
         if name in RAW:
@@ -149,6 +157,22 @@ class _Page:
 
 def render(root: Element) -> str:
     """Plain text of a tree."""
+    # Inner tables come first, so that a cell finds the lines of the tables in it.
+    tables, todo = [], [root]
+    while todo:
+        node = todo.pop()
+        if isinstance(node, Element) and node.seen():
+            if node.name == "table":
+                tables.append(node)
+            todo.extend(reversed(node.children))
+    laid: dict[Element, list[str]] = {}
+    for table in reversed(tables):
+        laid[table] = _table_lines(table, laid)
+    return _render(root, laid)
+
+
+def _render(root: Element, laid: dict[Element, list[str]]) -> str:
+    """Plain text of a tree whose tables are laid out already."""
     page = _Page()
     # Elements wait on a stack rather than in nested calls, so depth has no limit.
     todo: list[tuple] = [("open", root, 0)]
@@ -167,7 +191,7 @@ def render(root: Element) -> str:
             gap = 0 if item.name not in BLOCKS else 2 if item.name in SPACED and not level else 1
             page.part(gap)
             if item.name == "table":
-                for line in _table_lines(item):
+                for line in laid[item]:
                     page.part(1)
                     page.write(line)
             elif item.name == "pre":
@@ -210,25 +234,73 @@ def _texts(item: Element):
             todo.extend(reversed(node.children))
 
 
-def _table_lines(table: Element) -> list[str]:
-    """Rows of a table with its cells padded to the width of their column."""
-    rows, todo = [], [table]
+def _holds_parts(item: Element) -> bool:
+    """Whether rows or cells of the table around an element lie inside it."""
+    todo = [item]
+    while todo:
+        node = todo.pop()
+        if node.name in TABLE_PARTS:
+            return True
+        if node.name != "table":
+            todo.extend(child for child in node.children if isinstance(child, Element))
+    return False
+
+
+def _table_rows(table: Element) -> list[list[Element]]:
+    """Cells of each row; a caption, and what stands between rows or cells, is a row of one cell."""
+    rows: list[list[Element]] = []
+    between = None
+    todo: list = list(reversed(table.children))
     while todo:
         node = todo.pop()
-        if isinstance(node, str) or not node.seen():
+        if isinstance(node, Element) and not node.seen():
+            continue
+        if isinstance(node, str) or not _holds_parts(node):
+            if between is None:
+                if isinstance(node, str) and not node.strip():
+                    continue
+                between = Element("div")
+                rows.append([between])
+            between.children.append(node)
             continue
-        if node.name in ("tr", "caption"):
-            cells = [c for c in node.children if isinstance(c, Element) and c.name in ("td", "th")]
-            rows.append([" ".join("".join(_texts(c)).split()) for c in cells or [node]])
-        elif node is table or node.name in ("thead", "tbody", "tfoot"):
+        between = None
+        if node.name == "caption":
+            rows.append([node])
+        elif node.name == "tr":
+            cells, inner = [], list(reversed(node.children))
+            loose = Element("div")
+            while inner:
+                part = inner.pop()
+                if isinstance(part, Element) and not part.seen():
+                    continue
+                if isinstance(part, Element) and part.name in ("td", "th"):
+                    cells.append(part)
+                elif isinstance(part, Element) and _holds_parts(part):
+                    inner.extend(reversed(part.children))
+                else:
+                    loose.children.append(part)
+            rows += [[loose], cells]
+        else:
             todo.extend(reversed(node.children))
+    return rows
+
+
+def _table_lines(table: Element, laid: dict[Element, list[str]]) -> list[str]:
+    """Lines of a table with its cells side by side, padded to the width of their column."""
+    rows = [[_render(cell, laid).split("\n") for cell in cells] for cells in _table_rows(table)]
     widths: list[int] = []
     for row in rows:
         if len(row) > 1:
             widths += [0] * (len(row) - len(widths))
-            widths = [max(w, len(c)) for w, c in zip(widths, row)] + widths[len(row):]
-    return ["  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() if len(row) > 1 else row[0]
-            for row in rows if any(row)]
+            widths = [max(w, *map(len, c)) for w, c in zip(widths, row)] + widths[len(row):]
+    lines = []
+    for row in rows:
+        if len(row) == 1 and any(row[0]):
+            lines += row[0]
+        elif any(map(any, row)):
+            lines += ["  ".join(part.ljust(w) for part, w in zip(parts, widths)).rstrip()
+                      for parts in zip_longest(*row, fillvalue="")]
+    return lines
 
 
 def visible_text(html: str | None) -> str | None:

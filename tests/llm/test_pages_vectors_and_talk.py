@@ -17,6 +17,11 @@ from incidentlab.llm.html_text import visible_text
     ("<ul><li>a<li><p>b</p><ol start=3><li>c<li hidden>no<li>d</ol></ul>", "- a\n- b\n  3. c\n  4. d"),
     ("<table><tr><th>Name<th>Qty<tr><td>Apple<td>10</table>end", "Name   Qty\nApple  10\n\nend"),
     ("<script>var t='</p>';</script><p style='display: none'>no</p><!-- no -->yes", "yes"),
+    ("<table><colgroup><col><tr><td>a<td>b</table>", "a  b"), ("<table><form><tr><td>a</form></table>", "a"),
+    ("<table><td>a<td>b<tr><form><td>c</form></table>", "a  b\nc"), ("<table>x <b>y</b><tr>z<td>a</table>", "x y\nz\na"),
+    ("<table><tr><td><p>One</p><p>Two</p></td><td>x</table>", "One  x\n\nTwo"),
+    ("<table><tr><td><table><tr><td>a<td>b<tr><td>c<td>d</table></table>", "a  b\nc  d"),
+    ("<table><tr><td>" * 1500 + "deep", "deep"),
     ('<a title="the hidden garden">Visit</a> <i class="menu hidden wide">us</i><b HIDDEN="">no</b>', "Visit us"),
     ("<b data-note='style=\"display:none\"'>yes</b><b style=display:none>no</b><b aria-hidden=true>no</b>", "yes"),
     ("<pre>a\n  b</pre>", "a\n  b"), ("<div>" * 3000 + "deep", "deep"), ("a < b <", "a < b <")])
