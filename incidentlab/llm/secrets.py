@@ -33,16 +33,42 @@ _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: A live-looking token mixes letters and digits and has this many bits a character.
-MIN_ENTROPY = 3.5
+#: Least share of the bits a character that the length and the alphabet of a value allow.
+MIN_ENTROPY = 0.55
+_ALPHABETS = [frozenset(part) for part in (
+    "0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "+/_=-")]
+#: The letter pairs that most of the text in European languages consists of.
+_PAIRS = frozenset("""
+    th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro
+    ic ne ea ra ce li ch ll be ma si om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so
+    rs un lo wa ge ie wh ee wi em ad ol rt po we na ul ni ts mo ow pa im mi ai sh ir su id os iv ia am fi ci vi pl
+    ig tu ev ld ry mp fe bl ab gh ty op wo sa ay ex ke fr oo av ag if ap gr od bo sp rd do uc bu ei ov by rm ep tt
+    sc ff ft ck au ru ue ui qu ug du ga ls ah hr
+    """.split())
+#: Letter pairs that are judged together, and by how many the usual ones prevail in words.
+STRETCH, LEAD = 15, 3
+
+
+def _reads_as_words(value: str) -> bool:
+    """Whether usual letter pairs prevail in every stretch, as in names, paths and long words."""
+    text = value.lower()
+    leads = [0, *accumulate((1 if a + b in _PAIRS else -1) if a.isalpha() and b.isalpha() else 0
+                            for a, b in zip(text, text[1:]))]
+    return all(end - start >= LEAD for start, end in zip(leads, leads[STRETCH:]))
 
 
 def _random_looking(value: str) -> bool:
+    """Whether a value may have been drawn at random; numbers and repeated characters were not."""
     digits = sum(c.isdigit() for c in value)
-    if digits < 3 or digits == len(value):
+    if not any(c.isalpha() for c in value):
         return False
-    shares = [n / len(value) for n in Counter(value).values()]
-    return -sum(p * math.log2(p) for p in shares) >= MIN_ENTROPY
+    counts = Counter(value)
+    allowed = min(len(value), sum(len(part) for part in _ALPHABETS if not part.isdisjoint(counts)))
+    shares = [n / len(value) for n in counts.values()]
+    if -sum(p * math.log2(p) for p in shares) < MIN_ENTROPY * math.log2(allowed):
+        return False
+    # Words with a number among them can be credentials too; their owners decide.
+    return digits >= 3 or not _reads_as_words(value)
 
 
 def candidates(text: str) -> list[tuple[str, int, int, str]]:

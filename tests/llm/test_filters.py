@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import string
 from itertools import combinations
 
 import numpy as np
@@ -81,6 +82,18 @@ def test_short_benchmark_items(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(5)]
 
 
+def test_random_keys_are_candidates():
+    # Made-up credentials.
+    draw = random.Random(3)
+    for alphabet in (string.ascii_letters + string.digits, "0123456789abcdef", string.ascii_letters):
+        for length in (20, 24, 30):
+            keys = ["".join(draw.choices(alphabet, k=length)) for _ in range(2000)]
+            assert sum(not secrets.candidates(key) for key in keys) <= 10
+    for plain in ("incident_lines_export_table", "getUserAccountInformation", "12345678901234567890", "-" * 30,
+                  "top-10-things-to-do-in-rome", "Donaudampfschifffahrtsgesellschaft", "ab" * 12):
+        assert not secrets.candidates(plain), plain
+
+
 def test_no_bare_token_inside_an_assignment():
     # Made-up credentials.
     keys = ["0123456789abcdef" * 2, "f0e1d2c3b4a59687" * 2, "aa11bb22cc33dd44" * 2, "9f8e7d6c5b4a3210" * 2]
