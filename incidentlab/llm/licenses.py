@@ -10,8 +10,12 @@ wording then confirm or refuse it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import Counter
+from collections.abc import Iterable
 from difflib import SequenceMatcher
 from functools import cache
+from itertools import accumulate
 
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +45,8 @@ TEMPLATES = [
                          "version 3 of the License, or (at your option) any later version."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met:"),
+    ("BSD-3-Clause", "All rights reserved. Redistribution and use in source and binary forms, with or without "
+                     "modification, are permitted provided that the following conditions are met:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -51,7 +57,7 @@ TEMPLATES = [
 MARKS = r"(?i)licen[sc]e|copyright|rights reserved|permission|redistribut|warrant|creative commons|free software"
 #: Lines without such a word that may lie inside a notice.
 GAP = 4
-#: Least share of equal words, and of the size that the template saves.
+#: Least share of equal words, and of its own packed size that the nearest template saves.
 MIN_EQUAL, MIN_SAVED = 0.85, 0.2
 _WORD = re.compile(r"[A-Za-z]+(?:[-'][A-Za-z]+)*|\d+(?:\.\d+)*")
 
@@ -61,13 +67,13 @@ def words_of(text: str) -> list[str]:
 
 
 @cache
-def _packers() -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
-    """Name, words and compressor of each template."""
+def _packers() -> list[tuple[str, list[str], zstandard.ZstdCompressor, int]]:
+    """Name, words, compressor and packed size of each template."""
     packers = []
     for name, text in TEMPLATES:
         words = words_of(text)
         raw = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        packers.append((name, words, _packer(dict_data=raw)))
+        packers.append((name, words, _packer(dict_data=raw), len(_packer().compress(" ".join(words).encode()))))
     return packers
 
 
@@ -86,46 +92,108 @@ def blocks(text: str):
             start = at + 1
 
 
-def recognise(block: str) -> tuple[str | None, float, list[str], list[str]]:
-    """License, share saved by its template, and the words it lacks and has in excess.
+def _ranked(words: list[str], places: Iterable[int]) -> list[tuple[float, int]]:
+    """Templates by the bytes they save, each with the share of its own packed size."""
+    data = " ".join(words).encode()
+    plain = len(_packer().compress(data))
+    saved = sorted(((plain - len(_packers()[i][2].compress(data)), -i) for i in places), reverse=True)
+    return [(size / _packers()[-i][3], -i) for size, i in saved]
+
+
+def _compare(template: list[str], words: list[str]) -> tuple[int, int, int, list[str], list[str]]:
+    """Where the wording begins and ends, its equal words, and those it lacks and has in excess.
+
+    Words around the notice are not counted as excess.
+    """
+    at, place, _ = SequenceMatcher(None, template, words, autojunk=False).find_longest_match()
+    low = max(0, place - at - _slack(template))
+    near = words[low:place - at + len(template) + _slack(template)]
+    steps = SequenceMatcher(None, template, near, autojunk=False).get_opcodes()
+    same = [s for s in steps if s[0] == "equal"]
+    if not same:
+        return 0, 0, 0, template, []
+    inner = [s for i, s in enumerate(steps)
+             if s[0] != "equal" and not (s[0] == "insert" and i in (0, len(steps) - 1))]
+    return (low + same[0][3], low + same[-1][4], sum(s[2] - s[1] for s in same),
+            [w for s in inner for w in template[s[1]:s[2]]], [w for s in inner for w in near[s[3]:s[4]]])
+
+
+def _slack(template: list[str]) -> int:
+    """Words that may be added to a notice."""
+    return max(8, len(template) // 2)
+
+
+def _may_hold(template: list[str], words: list[str]) -> bool:
+    return (Counter(template) & Counter(words)).total() >= MIN_EQUAL * len(template)
+
+
+def _confirmed(words: list[str]) -> tuple | None:
+    """First and last word, license, share saved, missing and extra words of the best notice.
 
     Templates are tried from the largest saving down; the first whose wording
-    holds is the answer. Words around the notice are not counted as excess,
-    and a different number or name inside it refuses the template. Without a
-    match the license is null and the differences are those of the best saving.
+    holds is the answer. A different number or name refuses a template.
     """
-    words = words_of(block)
-    data = " ".join(words).encode()
-    plain = len(_packer().compress(data))
-    ranked = sorted(((1 - len(packer.compress(data)) / plain, -i) for i, (_, _, packer) in
-                     enumerate(_packers())), reverse=True)
-    nearest = None
-    for saved, place in ranked:
-        name, template, _ = _packers()[-place]
-        if saved < MIN_SAVED:
-            break
-        steps = SequenceMatcher(None, template, words, autojunk=False).get_opcodes()
-        equal = sum(s[2] - s[1] for s in steps if s[0] == "equal")
-        inner = [s for i, s in enumerate(steps)
-                 if s[0] != "equal" and not (s[0] == "insert" and i in (0, len(steps) - 1))]
-        missing = [w for s in inner for w in template[s[1]:s[2]]]
-        extra = [w for s in inner for w in words[s[3]:s[4]]]
-        nearest = nearest or (None, saved, missing, extra)
-        exact = len(template) < 20  # a short notice has no word to spare
-        if equal >= MIN_EQUAL * len(template) and not (exact and missing) and not any(
-                w[0].isdigit() for w in missing):
-            return name, saved, missing, extra
-    return nearest or (None, max(ranked)[0], [], [])
+    possible = [i for i, (_, template, *_) in enumerate(_packers()) if _may_hold(template, words)]
+    for saved, i in _ranked(words, possible) if possible else ():
+        name, template, *_ = _packers()[i]
+        width = len(template) + _slack(template)
+        for low in range(0, len(words), width):  # a notice lies whole in one of these stretches
+            part = words[low:low + 2 * width]
+            if not _may_hold(template, part):
+                continue
+            first, last, equal, missing, extra = _compare(template, part)
+            exact = len(template) < 20  # a short notice has no word to spare
+            if equal >= MIN_EQUAL * len(template) and not (exact and missing) and not any(
+                    w[0].isdigit() for w in missing):
+                return low + first, low + last, name, saved, missing, extra
+    return None
+
+
+def recognise(words: list[str]) -> list[tuple[int, int, str | None, float, list[str], list[str]]]:
+    """Every notice in the words of a block, in order: first and last word, license, and differences.
+
+    After each match the search goes on before and behind it. Without any
+    match there is one answer for the whole block: the license is null, and
+    the differences are those of the template that saves most.
+    """
+    found, todo = [], [(0, len(words))]
+    while todo:
+        start, end = todo.pop()
+        part = words[start:end]
+        if not (match := _confirmed(part)):
+            continue
+        wording, at, done = part[match[0]:match[1]], 0, 0
+        while at < len(part):  # the same wording may come again
+            if part[at] == wording[0] and part[at:at + len(wording)] == wording:
+                found.append((start + at, start + at + len(wording), *match[2:]))
+                todo.append((start + done, start + at))
+                at = done = at + len(wording)
+            else:
+                at += 1
+        todo.append((start + done, end))
+    if found:
+        return sorted(found, key=lambda notice: notice[0])
+    saved, i = _ranked(words, range(len(TEMPLATES)))[0]
+    differences = _compare(_packers()[i][1], words)[3:] if saved >= MIN_SAVED else ([], [])
+    return [(0, len(words), None, saved, *differences)]
 
 
 def _find(ids, texts):
     for doc, text in zip(ids, texts):
         for line, block in blocks(text):
-            yield doc, line, block, *recognise(block)
+            lines = block.split("\n")
+            per_line = [words_of(row) for row in lines]
+            ends = list(accumulate(map(len, per_line)))
+            notices = recognise([word for row in per_line for word in row])
+            # A notice has the lines up to the next one; the first also has those before it.
+            starts = [0] + [bisect_right(ends, first) for first, *_ in notices[1:]]
+            lasts = [bisect_left(ends, last) for _, last, *_ in notices]
+            for notice, start, last, after in zip(notices, starts, lasts, [*starts[1:], len(lines)]):
+                yield doc, line + start, "\n".join(lines[start:max(after, last + 1)]), *notice[2:]
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
-    """Possible license notices in ``doc_id, text``, a row for each block of lines.
+    """Possible license notices in ``doc_id, text``, a row for each notice or unknown block of lines.
 
     Returns ``doc_id, line`` (from 0), ``block, license`` (null: none of the
     templates), ``saved, missing, extra``. Texts without such a block, or

@@ -40,6 +40,21 @@ def test_license_wording(spark):
     assert {r.doc_id: r.license for r in found} == dict(enumerate(cases.values()))
 
 
+def test_every_notice_of_a_block_has_a_row(spark):
+    bsd = ("Copyright (c) 2024, Some People\nAll rights reserved.\n\n" + licenses.TEMPLATES[8][1] + "\n"
+           + "* Neither the name of the holder nor the names of its contributors may be used to endorse products "
+             "derived from this software without specific prior written permission.\n" * 3)
+    texts = ["Copyright (c) 2024 The Example Project Authors and contributors. All rights reserved.", bsd,
+             "Released under the MIT License.\nLicensed under CC BY 4.0.",
+             "Licensed under CC BY 4.0.\n" + "Some words of a paragraph that says other things.\n" * 4
+             + "Released under the MIT License.", "All rights reserved.\n" * 3000]
+    found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    got = [[(r.line, r.license) for r in found if r.doc_id == i] for i in range(5)]
+    assert got[:4] == [[(0, "proprietary")], [(0, "BSD-3-Clause")], [(0, "MIT"), (1, "CC-BY-4.0")],
+                       [(0, "CC-BY-4.0"), (5, "MIT")]]
+    assert got[4] == [(i, "proprietary") for i in range(3000)]
+
+
 def test_neighbours_match_brute_force(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(nearest_neighbours, "SHARD", 300)
     draw = np.random.default_rng(4)
