@@ -15,6 +15,7 @@ from incidentlab.llm.rows import text_key
 from incidentlab.session import write_scratch
 
 _QUOTE = r"^(?:[ \t]?>)+"
+_SENTENCE_END = r"(?<=[.!?])\s+"
 _ATTRIBUTION = r"^\s*(On|Am|Le|El)\b.*:\s*$"
 
 
@@ -33,9 +34,10 @@ def own_words(text: Column) -> Column:
 
 
 def _passages(messages: DataFrame) -> DataFrame:
-    """``thread, message, depth, passage`` for each run of lines of one quote level.
+    """``thread, message, depth, passage, pieces`` for each run of lines of one quote level.
 
     An empty line ends a passage. Case and white space do not count.
+    ``pieces`` are hashes of its lines and of its sentences.
     """
     key = ["thread", "message", "key"]
     lines = messages.select("thread", "message", text_key(F.col("text")).alias("key"), "text").distinct().select(
@@ -45,10 +47,12 @@ def _passages(messages: DataFrame) -> DataFrame:
     order = Window.partitionBy(*key).orderBy("place")
     begins = (F.col("words") == "") | (F.col("depth") != F.lag("depth", 1, -1).over(order))
     runs = lines.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(order))
-    texts = F.sort_array(F.collect_list(F.struct("place", "words")))["words"]
-    return (runs.where("words <> ''").groupBy(*key, "run", "depth").agg(
-        F.md5(F.array_join(texts, " ").cast("binary")).alias("passage"))
-        .select("thread", "message", "depth", "passage"))
+    texts = runs.where("words <> ''").groupBy(*key, "run", "depth").agg(
+        F.sort_array(F.collect_list(F.struct("place", "words")))["words"].alias("lines"))
+    whole = F.array_join("lines", " ")
+    pieces = F.filter(F.array_union("lines", F.split(whole, _SENTENCE_END)), lambda piece: piece.rlike(r"[\p{L}\p{N}]"))
+    return texts.select("thread", "message", "depth", F.md5(whole.cast("binary")).alias("passage"),
+                        F.transform(pieces, lambda piece: F.xxhash64(piece)).alias("pieces"))
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
@@ -57,15 +61,29 @@ def reply_links(messages: DataFrame) -> DataFrame:
     ``messages`` has ``thread, message, text``; message ids rise with time
     within a thread. The parent is the source of the outermost quotation that
     has one, and of several sources the latest. A passage belongs to the
-    message that said it first. Messages without a known source have no row.
+    message that said it first. One that nobody said as a whole is looked up
+    by its lines and sentences, so a reply may quote a part of a paragraph or
+    answer between its lines. Messages without a known source have no row.
     """
     passages = write_scratch(_passages(messages), "passages")
-    said = passages.where("depth = 0").groupBy("thread", "passage").agg(F.min("message").alias("source"))
-    quoted = passages.where("depth > 0").groupBy("thread", "message", "passage").agg(
+    own = passages.where("depth = 0")
+    said = own.groupBy("thread", "passage").agg(F.min("message").alias("source"))
+    quoted = passages.where("depth > 0").groupBy("thread", "message", "passage", "pieces").agg(
         F.min("depth").alias("depth"))
-    best = F.min_by("source", F.struct("depth", -F.col("source")))
-    return quoted.join(said, ["thread", "passage"]).where("source < message").groupBy(
-        "thread", "message").agg(best.alias("parent"))
+    quoted = write_scratch(quoted.join(said, ["thread", "passage"], "left").select(
+        "thread", "message", "depth", "pieces",
+        F.when(F.col("source") < F.col("message"), F.col("source")).alias("source")), "quotations")
+    said_pieces = own.select("thread", "message", F.explode("pieces").alias("piece")).groupBy(
+        "thread", "piece").agg(F.min("message").alias("source"))
+    parts = quoted.where("source is null").select(
+        "thread", "message", "depth", F.explode("pieces").alias("piece")).groupBy(
+        "thread", "message", "piece").agg(F.min("depth").alias("depth")).join(
+        said_pieces, ["thread", "piece"]).where("source < message")
+    columns = ["thread", "message", "depth", "source"]
+    sources = quoted.where("source is not null").select(*columns, F.lit(0).alias("part")).unionAll(
+        parts.select(*columns, F.lit(1).alias("part")))
+    best = F.min_by("source", F.struct("depth", "part", -F.col("source")))
+    return sources.groupBy("thread", "message").agg(best.alias("parent"))
 
 
 def reply_levels(links: DataFrame) -> DataFrame:

@@ -107,3 +107,14 @@ def test_conversation_from_quotations(spark):
     assert got["t", 4] == (1, 1, 1, "As I said.")
     assert got["t", 5] == (5, 0, None, "Alone")
     assert got["u", 2] == (2, 0, None, "Other thread") and got["t", 6] == (6, 0, None, "")
+
+
+def test_replies_to_parts_of_a_paragraph(spark):
+    # A made-up exchange.
+    rows = [(1, "Good morning.\nThe build fails. Does the cache\nhelp? Thanks."), (2, "The weather is fine.\nThanks."),
+            (3, "> The build fails.\nSince when?"), (4, "> Good morning.\nHello.\n> The build fails. Does the cache\nNo."),
+            (5, "> does the cache help?\nYes."), (6, "> The weather is fine.\n> > Good morning.\nIt is."),
+            (7, "> Never said.\n> ...\nAlone.")]
+    messages = spark.createDataFrame([("t", i, text) for i, text in rows], "thread string, message bigint, text string")
+    links = {r.message: r.parent for r in quotations.reply_links(messages).collect()}
+    assert links == {3: 1, 4: 1, 5: 1, 6: 2}
