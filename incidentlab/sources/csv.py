@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from incidentlab.functions import csv_field, null_if_token, strip_whitespace
 from incidentlab.schema import NA_TOKENS
+from incidentlab.sources.csv_records import csv_records
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -19,19 +22,34 @@ def csv_scan(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
 
 def csv_scan_na(spark: SparkSession, path: str, na_values: Sequence[str] = tuple(NA_TOKENS),
-                sep: str = ",") -> DataFrame:
-    """Read headed CSV, decoding doubled quotes and nulling missing-value tokens.
-
-    Every column is read as text first (the reader has a single null token),
-    tokens become null, and each column then gets the narrowest of bigint,
-    double or string that holds all its values, chosen by one aggregate.
+                sep: str = ",", schema: StructType | None = None) -> DataFrame:
+    """Read headed CSV, keeping all text inside quotes and nulling missing-value tokens.
+
+    Quoted fields may hold line breaks, and a large file is still read by many
+    tasks (see :mod:`incidentlab.sources.csv_records`). A field, quoted or not,
+    is null when its whole text is one of ``na_values``. Columns get the types
+    of ``schema``, matched by name; a value that does not fit is null. Without
+    a schema each column gets the narrowest of bigint, double or string that
+    holds all its values, chosen by one aggregate. Every file starts with the
+    same header. Short records end in nulls, and fields past the header are
+    ignored.
     """
-    raw = spark.read.csv(path, sep=sep, header=True, inferSchema=False, escape='"',
-                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                         nullValue="\u0000", emptyValue="")
-    cleaned = raw.select(*[null_if_token(F.col(f"`{c}`"), list(na_values)).alias(c)
-                           for c in raw.columns])
-    return infer_types(cleaned)
+    records = csv_records(spark, path)
+    header = records.where("leads").select("record").first()
+    if header is None:
+        return spark.createDataFrame([], schema or StructType())
+    names = next(csv.reader([header.record.removeprefix("\ufeff")], delimiter=sep))
+    fields = F.from_csv("record", ", ".join(f"f{i} string" for i in range(len(names))), {
+        "sep": sep, "escape": '"', "multiLine": "true", "nullValue": "\u0000", "emptyValue": "",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxColumns": str(len(names) + 1000)})
+    other = F.regexp_replace("record", "^\ufeff", "") != header.record.removeprefix("\ufeff")
+    wrong = F.raise_error(F.concat(F.lit("a file starts with another header: "), "record")).cast("boolean")
+    rows = records.where(F.when(~F.col("leads"), True).when(other, wrong).otherwise(False)).select(fields.alias("f"))
+    cleaned = rows.select(*[null_if_token(F.col(f"f.f{i}"), list(na_values)).alias(name)
+                            for i, name in enumerate(names)])
+    if schema is None:
+        return infer_types(cleaned)
+    return cleaned.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema])
 
 
 def infer_types(df: DataFrame) -> DataFrame:
