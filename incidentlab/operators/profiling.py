@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from incidentlab.functions import is_missing
 from incidentlab.operators.ranking import ordered_rank
@@ -62,14 +63,44 @@ def missing_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return long.select(*by, "rows", "column_name", "missing")
 
 
-def column_profile(df: DataFrame, min_fraction: float = 0.75) -> DataFrame:
+def stored_missing_counts(spark: SparkSession, path: str) -> DataFrame:
+    """What :func:`missing_counts` returns for a Parquet table, mostly without reading it.
+
+    The files' own statistics answer for every column of a plain type. Only
+    floating columns, whose NaN they do not count, and nested ones are
+    scanned. Files written without statistics are scanned as a whole.
+    """
+    df = spark.read.parquet(path)
+    plain = [f.name for f in df.schema if not isinstance(
+        f.dataType, (T.DoubleType, T.FloatType, T.ArrayType, T.MapType, T.StructType, T.VariantType))]
+    # Statistics are read by another session, since the settings for it would touch all reads of this one.
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    reader.conf.set("spark.sql.sources.useV1SourceList", "avro,csv,json,kafka,orc,text")
+    counts = reader.read.parquet(path).agg(F.count(F.lit(1)), *[F.count(_col(c)) for c in plain])
+    try:
+        rows, *present = (n or 0 for n in counts.first())  # no file with rows: null
+    except Exception as error:
+        if "aggregatePushdown" not in str(error):
+            raise
+        return missing_counts(df)
+    missing = {name: rows - n for name, n in zip(plain, present)}
+    others = df.select(*[_col(c) for c in df.columns if c not in missing])
+    if others.columns:
+        missing |= {row.column_name: row.missing for row in missing_counts(others).collect()}
+    return spark.createDataFrame([(rows, c, missing[c]) for c in df.columns],
+                                 "rows bigint, column_name string, missing bigint")
+
+
+def column_profile(df: DataFrame, min_fraction: float = 0.75, counts: DataFrame | None = None) -> DataFrame:
     """One row per column: position, name, type, rows, missing, present, kept.
 
     ``kept`` is true exactly when ``present >= min_fraction * n_rows``,
-    compared without rounding (the threshold is inclusive).
+    compared without rounding (the threshold is inclusive). ``counts`` are the
+    missing values, if already known.
     """
     types = describe_schema(df)
-    counts = missing_counts(df).withColumnRenamed("rows", "n_rows")
+    counts = (missing_counts(df) if counts is None else counts).withColumnRenamed("rows", "n_rows")
     # Both sides hold one row per column, so this join is tiny.
     prof = F.broadcast(types).join(counts, "column_name")
     present = F.col("n_rows") - F.col("missing")

@@ -13,22 +13,29 @@ from incidentlab.operators.profiling import (
     frequency_table,
     key_skew,
     missing_counts,
+    stored_missing_counts,
 )
 from incidentlab.plans.delivery import deliver
 from incidentlab.schema import EXPORT_CATEGORICAL, EXPORT_SCHEMA, EXPORT_SMALL_INTS
 from incidentlab.session import write_scratch
 from incidentlab.sources.sinks import table_sink
-from incidentlab.sources.tables import read_export
+from incidentlab.sources.tables import read_export, table_path
 
 FREQUENCY_COLUMNS = ["country_txt", "region_txt", "attacktype1_txt"]
 VALUE_COUNT_COLUMNS = EXPORT_CATEGORICAL + EXPORT_SMALL_INTS
 
 
+def _export_profile(spark: SparkSession, base_dir: str, min_fraction: float = 0.75) -> DataFrame:
+    """Profile of the export's columns, from file statistics where they can tell."""
+    counts = stored_missing_counts(spark, table_path(base_dir, "incident_export"))
+    return column_profile(read_export(spark, base_dir), min_fraction, counts)
+
+
 def profile_and_prune(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per column: type, rows, missing, present and whether it is kept
     (at least 75% filled)."""
     export = read_export(spark, base_dir)
-    profile = write_scratch(column_profile(export, 0.75), "column-profile")
+    profile = write_scratch(_export_profile(spark, base_dir), "column-profile")
     deliver(spark, "pruned-export", lambda folder: write_pruned(export, profile, folder, 0.75))
     return profile
 
@@ -62,9 +69,8 @@ def write_pruned(df: DataFrame, profile: DataFrame, output_dir: str, min_fractio
 
 def prune_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and columns of the export before and after dropping columns
-    less than 75% filled (one aggregate; rows are never dropped)."""
-    profile = column_profile(read_export(spark, base_dir), 0.75)
-    return profile.agg(
+    less than 75% filled (rows are never dropped)."""
+    return _export_profile(spark, base_dir).agg(
         F.max("n_rows").alias("rows_before"), F.count(F.lit(1)).alias("columns_before"),
         F.max("n_rows").alias("rows_after"), F.count_if("kept").alias("columns_after"))
 

@@ -1,6 +1,9 @@
 import math
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -58,3 +61,29 @@ def test_key_skew_and_histogram(spark):
     assert (e.non_null, e.distinct_values, e.top_value, e.share) == (0, 0, None, None)
     hist = {r.n: r.groups for r in prof.count_histogram(df, "g").collect()}
     assert hist == {3: 1, 1: 1, 2: 1}
+
+
+def test_file_statistics_give_the_scanned_counts(spark, tmp_dir):
+    rows = [(1, "a", 1.0, None, [1], (1,)), (None, None, float("nan"), None, [], (None,)), (3, "", None, None, None, None)]
+    df = spark.createDataFrame(rows, "`an id` int, edge string, half double, none date, list array<int>, pair struct<x: int>")
+    with_statistics, without, empty = (f"{tmp_dir}/{name}" for name in ("with", "without", "empty"))
+    df.repartition(2).write.parquet(with_statistics)
+    df.limit(0).write.parquet(empty)
+    pq.write_table(pa.table({"n": [1, None, 3], "x": [1.0, None, float("nan")]}), without, write_statistics=False)
+    for path in (with_statistics, without, empty):
+        found, scanned = prof.stored_missing_counts(spark, path), prof.missing_counts(spark.read.parquet(path))
+        assert found.columns == scanned.columns
+        assert sorted(found.collect()) == sorted(scanned.collect())
+
+
+def test_only_floating_columns_are_scanned(spark, tmp_dir):
+    # A damaged page of a plain column would stop any scan of it; the statistics still answer.
+    pq.write_table(pa.table({"text": ["abc" * 500] * 3, "x": [1.0, None, 2.0]}), f"{tmp_dir}/t.parquet",
+                   compression="NONE", use_dictionary=False)
+    with open(f"{tmp_dir}/t.parquet", "r+b") as file:
+        file.seek(4)
+        file.write(b"\xff" * 40)
+    counts = {r.column_name: r.missing for r in prof.stored_missing_counts(spark, f"{tmp_dir}/t.parquet").collect()}
+    assert counts == {"text": 0, "x": 1}
+    with pytest.raises(Exception):
+        spark.read.parquet(f"{tmp_dir}/t.parquet").select("text").collect()
