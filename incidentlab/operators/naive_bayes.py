@@ -7,12 +7,15 @@ third of the rows costs no more than any other). The parameters
 ``log_theta[c, j] = ln((s[c, j] + a) / (sum_j s[c, j] + D a))`` are column
 expressions over that small per-class table.
 
-Scoring needs, per row, the best of C class scores. The classes are broadcast
-in groups of a fixed size, one after the other, so neither the driver nor a
-task holds more than a group of a large model. Each group is one
-``mapInPandas`` pass, which scores its classes in blocks and carries the best
-class to the next group; the passes pipeline in one stage with no shuffle.
-Predictions are class values, never positions, so classes absent from
+Scoring needs, per row, the best of C class scores. Classes with similar
+parameters form blocks, and the extremes of a block bound all its scores. A row
+is scored against the block with the highest bound first, and then only against
+blocks whose bound reaches the best score so far, which leaves most classes of
+a large model out. The result is that of scoring every class.
+
+Models of any size are broadcast in groups of a fixed size. Each group is one
+``mapInPandas`` pass without a shuffle. Between two groups the rows are written
+out, so neither the driver nor a task ever holds more than one group. Predictions are class values, never positions, so classes absent from
 training cannot shift them.
 """
 
@@ -29,9 +32,9 @@ from incidentlab.session import write_scratch
 
 # Numbers (classes x features) in a broadcast group.
 GROUP_CELLS = 8_000_000
-# Classes scored at once inside a task.
-CLASS_BLOCK = 4096
-# Cells (rows x classes) scored at once inside a task.
+# Most classes in a block that shares its bounds.
+CLASS_BLOCK = 64
+# Cells (rows x classes, and rows x blocks) handled at once inside a task.
 SCORE_CELLS = 2_000_000
 
 
@@ -82,32 +85,72 @@ def _groups(model: DataFrame, d: int) -> Iterator[tuple[np.ndarray, np.ndarray,
         left = model.where(F.col("label") > float(group["label"].iloc[-1]))
 
 
+def _similar_classes(thetas: np.ndarray, size: int) -> list[np.ndarray]:
+    """Split the classes in half along their widest parameter until blocks have at most ``size``."""
+    blocks, left = [], [np.arange(len(thetas))]
+    while left:
+        block = left.pop()
+        if len(block) <= size:
+            blocks.append(np.sort(block))
+            continue
+        widest = np.argmax(np.ptp(thetas[block], axis=0)) if thetas.shape[1] else 0
+        order = block[np.argsort(thetas[block, widest], kind="stable")] if thetas.shape[1] else block
+        left += [order[:len(order) // 2], order[len(order) // 2:]]
+    return blocks
+
+
+def _weighted(x: np.ndarray, thetas: np.ndarray, priors: np.ndarray) -> np.ndarray:
+    """Scores of rows ``x`` for classes, always added up in the same order."""
+    scores = np.zeros((len(x), len(priors)))
+    for j in range(x.shape[1]):
+        scores += x[:, j:j + 1] * thetas[:, j][None, :]
+    return scores + priors[None, :]
+
+
+def _bounds(x: np.ndarray, low: np.ndarray, high: np.ndarray, priors: np.ndarray) -> np.ndarray:
+    """No class of a block scores more than this, rounding included."""
+    reach = _weighted(np.maximum(x, 0), high, priors) + _weighted(np.minimum(x, 0), low, 0 * priors)
+    return reach + 1e-9 * (1 + _weighted(np.abs(x), np.maximum(np.abs(low), np.abs(high)), np.abs(priors)))
+
+
 def _score_group(features: Sequence[str], group, block: int):
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         labels, priors, thetas = group.value
-        step = max(1, SCORE_CELLS // min(block, len(labels)))
+        blocks = _similar_classes(thetas, block)
+        low, high = (np.array([pick(thetas[b], axis=0) for b in blocks]) for pick in (np.min, np.max))
+        top_priors = np.array([priors[b].max() for b in blocks])
+        step = max(1, SCORE_CELLS // max(block, len(blocks)))
         for batch in batches:
             x = batch[list(features)].to_numpy(dtype="float64")
             best_score = batch["_nb_score"].to_numpy(dtype="float64", copy=True)
             best_label = batch["prediction"].to_numpy(dtype="float64", copy=True)
             mass = batch["_nb_mass"].to_numpy(dtype="float64", copy=True) if "_nb_mass" in batch else None
-            for lo in range(0, len(x), step):
-                rows = slice(lo, lo + step)
-                for first in range(0, len(labels), block):
-                    classes = slice(first, first + block)
-                    scores = np.zeros((len(x[rows]), len(labels[classes])))
-                    for j in range(x.shape[1]):
-                        scores += x[rows, j:j + 1] * thetas[classes, j][None, :]
-                    scores += priors[classes][None, :]
-                    pick = np.argmax(scores, axis=1)  # first maximum: lowest class wins ties
-                    top = scores[np.arange(len(scores)), pick]
-                    if mass is not None:
-                        highest = np.maximum(top, best_score[rows])
-                        mass[rows] = (mass[rows] * np.exp(best_score[rows] - highest)
-                                      + np.exp(scores - highest[:, None]).sum(axis=1))
-                    better = top > best_score[rows]
-                    best_score[rows] = np.where(better, top, best_score[rows])
-                    best_label[rows] = np.where(better, labels[classes][pick], best_label[rows])
+
+            def visit(rows: np.ndarray, classes: np.ndarray) -> None:
+                scores = _weighted(x[rows], thetas[classes], priors[classes])
+                pick = np.argmax(scores, axis=1)  # first maximum: lowest class wins ties
+                top, found = scores[np.arange(len(scores)), pick], labels[classes][pick]
+                if mass is not None:
+                    highest = np.maximum(top, best_score[rows])
+                    mass[rows] = (mass[rows] * np.exp(best_score[rows] - highest)
+                                  + np.exp(scores - highest[:, None]).sum(axis=1))
+                better = (top > best_score[rows]) | ((top == best_score[rows]) & (found < best_label[rows]))
+                best_score[rows[better]], best_label[rows[better]] = top[better], found[better]
+
+            for start in range(0, len(x), step):
+                rows = np.arange(start, min(start + step, len(x)))
+                if mass is not None or len(blocks) == 1:
+                    for classes in blocks:
+                        visit(rows, classes)
+                    continue
+                bounds = _bounds(x[rows], low, high, top_priors)
+                first = np.argmax(bounds, axis=1)
+                for i in np.unique(first):
+                    visit(rows[first == i], blocks[i])
+                for i, classes in enumerate(blocks):
+                    open_rows = rows[(first != i) & (bounds[:, i] >= best_score[rows])]
+                    if len(open_rows):
+                        visit(open_rows, classes)
             found = {} if mass is None else {"_nb_mass": mass}
             yield batch.assign(_nb_score=best_score, prediction=best_label, **found)
 
@@ -128,7 +171,9 @@ def predict(model: DataFrame, df: DataFrame, features: Sequence[str],
     if probability:
         out = out.withColumn("_nb_mass", F.lit(0.0))
     schema = out.schema
-    for group in _groups(model, len(features)):
+    for i, group in enumerate(_groups(model, len(features))):
+        if i:
+            out = write_scratch(out, "scored")
         shared = df.sparkSession.sparkContext.broadcast(group)
         out = out.mapInPandas(_score_group(features, shared, CLASS_BLOCK), schema)
     if probability:

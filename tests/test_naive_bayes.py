@@ -56,3 +56,28 @@ def test_scoring_matches_brute_force_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(nb, "CLASS_BLOCK", 7)
     preds = nb.predict(model, spark.createDataFrame(test, cols), feats).orderBy("label").collect()
     assert [r.prediction for r in preds] == brute_force(train, test, d)
+
+
+def test_bounds_leave_predictions_and_ties_as_they_are(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    d, n_classes = 5, 300
+    thetas = np.round(np.log(rng.dirichlet(np.ones(d) * 0.5, n_classes) + 0.01), 1)
+    thetas[200:] = thetas[:100]  # ties between far apart labels
+    priors = np.round(rng.normal(-3, 1, n_classes), 1)
+    priors[200:] = priors[:100]
+    x = np.vstack([rng.integers(-3, 40, (400, d)), rng.integers(0, 5, (200, d)) * 1000, np.zeros((2, d))]).astype(float)
+    scores = np.zeros((len(x), n_classes))
+    for j in range(d):
+        scores += x[:, j:j + 1] * thetas[:, j]
+    expected = np.argmax(scores + priors, axis=1)
+    names = [f"x{j}" for j in range(d)]
+    model = spark.createDataFrame([(float(c), float(priors[c]), thetas[c].tolist()) for c in range(n_classes)],
+                                  "label double, log_prior double, theta array<double>")
+    rows = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)] + [(-1, float("nan"), *[1.0] * (d - 1))],
+                                 "id int, " + ", ".join(f"{c} double" for c in names))
+    for block, cells in ((8, nb.GROUP_CELLS), (64, nb.GROUP_CELLS), (8, 100 * (d + 2))):
+        monkeypatch.setattr(nb, "CLASS_BLOCK", block)
+        monkeypatch.setattr(nb, "GROUP_CELLS", cells)
+        found = {r.id: r.prediction for r in nb.predict(model, rows, names).collect()}
+        assert found.pop(-1) is None
+        assert [found[i] for i in range(len(x))] == expected.tolist()
