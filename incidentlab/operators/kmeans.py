@@ -5,20 +5,20 @@ Two paths:
 - ``seeded_kmeans``: MLlib's k-means (k-means|| initialisation, seeded) for
   the exploratory clustering jobs.
 - ``lloyd``: a fixed number of Lloyd rounds from given starting centres, for
-  results that must be repeatable exactly. Each round is one pass: the
-  nearest-centre assignment is a column expression with the (k x d) centres
-  as literals, and the new centres are one grouped average (partial
-  aggregation, k rows out). Only the centres reach the driver.
+  results that must be repeatable exactly. Any number of models share each
+  round's single pass: tasks add up their rows per model and cluster, and only
+  those few sums travel.
 
 The silhouette uses squared Euclidean distance and needs no pairwise join:
 the mean squared distance from x to cluster C is
 ``sum_j (x_j^2 - 2 x_j mean_j + meansq_j)`` over C's per-feature mean and mean
-of squares, so one aggregate of k rows is enough.
+of squares, so one more pass is enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -57,26 +57,6 @@ def assign(df: DataFrame, features: Sequence[str], centers: Sequence[Sequence[fl
     return df.withColumn(name, nearest_center(features, centers))
 
 
-def update_centers(assigned: DataFrame, features: Sequence[str],
-                   centers: Sequence[Sequence[float]], cluster: str = "cluster") -> list[list[float]]:
-    """Mean of each cluster's rows; an empty cluster keeps its centre."""
-    means = assigned.groupBy(cluster).agg(*[F.avg(f).alias(f"m_{j}") for j, f in enumerate(features)])
-    found = {r[cluster]: [r[f"m_{j}"] for j in range(len(features))] for r in means.collect()}
-    return [found.get(i, list(c)) for i, c in enumerate(centers)]
-
-
-def lloyd(df: DataFrame, features: Sequence[str], initial: Sequence[Sequence[float]],
-          rounds: int = 3) -> list[list[float]]:
-    """Centres after ``rounds`` of assignment and mean update from ``initial``.
-
-    ``df`` is read once per round; pass a written table.
-    """
-    centers = [list(map(float, c)) for c in initial]
-    for _ in range(rounds):
-        centers = update_centers(assign(df, features, centers), features, centers)
-    return centers
-
-
 def first_rows_by_key(df: DataFrame, key: str, order: str, features: Sequence[str],
                       k: int) -> list[list[float]]:
     """Features of the ``k`` smallest distinct keys, each at its first row in ``order``."""
@@ -131,102 +111,44 @@ def _totals(df: DataFrame, features: Sequence[str], models: list[np.ndarray],
     return totals
 
 
-def sweep(df: DataFrame, features: Sequence[str], starts: Sequence[Sequence[Sequence[float]]],
-          rounds: int = 3) -> list[tuple[float, float | None]]:
-    """Within-cluster error and mean silhouette of one k-means per entry of ``starts``.
+def lloyd(df: DataFrame, features: Sequence[str], starts: Sequence[Sequence[Sequence[float]]],
+          rounds: int = 3) -> list[np.ndarray]:
+    """Centres of one k-means per entry of ``starts``, after ``rounds`` of assignment and mean update.
 
-    All models share each pass: ``rounds`` to move the centres, one for the
-    clusters' moments and one for the silhouettes.
+    A cluster without rows keeps its centre. ``df`` is read once per round;
+    pass a written table.
     """
-    models = [np.array(centers, dtype=float) for centers in starts]
-    d = len(features)
+    models = [np.array(centers, dtype=float).reshape(-1, len(features)) for centers in starts]
     for _ in range(rounds):
         found = _totals(df, features, models)
-        models = [np.where(t[:, :1] > 0, t[:, 1:d + 1] / np.maximum(t[:, :1], 1), m)
+        models = [np.where(t[:, :1] > 0, t[:, 1:len(features) + 1] / np.maximum(t[:, :1], 1), m)
                   for t, m in zip(found, models)]
-    found = _totals(df, features, models)
-    moments = [(t[:, 0], *np.split(t[:, 1:2 * d + 1] / np.maximum(t[:, :1], 1), 2, axis=1)) for t in found]
-    worth = _totals(df, features, models, moments)
-    return [(float(t[:, 2 * d + 1].sum()), float(w[:, -1].sum() / w[:, 0].sum()) if w[:, 0].sum() else None)
-            for t, w in zip(found, worth)]
-
-
-def cluster_summary(assigned: DataFrame, features: Sequence[str], k: int,
-                    centers: Sequence[Sequence[float]], cluster: str = "cluster") -> DataFrame:
-    """``cluster, center, size`` for clusters 0..k-1 (size 0 when empty)."""
-    spark = assigned.sparkSession
-    sizes = {r[cluster]: r["n"] for r in
-             assigned.groupBy(cluster).agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = [(i, [float(v) for v in centers[i]], int(sizes.get(i, 0))) for i in range(k)]
-    return spark.createDataFrame(rows, "cluster int, center array<double>, size bigint")
-
-
-def cluster_stats(assigned: DataFrame, features: Sequence[str], cluster: str = "cluster",
-                  centers: Sequence[Sequence[float]] | None = None) -> dict:
-    """Per cluster: row count, per-feature means and means of squares, and
-    (with ``centers``) the summed squared distance to the cluster's centre,
-    all from one aggregate."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(F.col(f)).alias(f"m_{j}") for j, f in enumerate(features)]
-    aggs += [F.avg(F.col(f) * F.col(f)).alias(f"q_{j}") for j, f in enumerate(features)]
-    if centers is not None:
-        own = F.element_at(_distances(features, centers), F.col(cluster) + 1)
-        aggs.append(F.sum(own).alias("sse"))
-    out = {}
-    for r in assigned.groupBy(cluster).agg(*aggs).collect():
-        out[r[cluster]] = {"n": r["n"], "mean": [r[f"m_{j}"] for j in range(len(features))],
-                           "meansq": [r[f"q_{j}"] for j in range(len(features))],
-                           "sse": r["sse"] if centers is not None else None}
-    return out
-
-
-def silhouette(assigned: DataFrame, features: Sequence[str], cluster: str = "cluster",
-               stats: dict | None = None) -> DataFrame:
-    """One row: the mean silhouette with squared Euclidean distance.
+    return models
+
+
+@dataclass
+class Fit:
+    """How rows fall to given centres."""
+
+    sizes: list[int]
+    sse: float  # summed squared distances to the own centre
+    silhouette: float | None  # mean over all rows
+
+
+def measure(df: DataFrame, features: Sequence[str], models: Sequence[np.ndarray]) -> list[Fit]:
+    """Cluster sizes, within-cluster error and mean silhouette of each model, in two passes.
 
     For a row in cluster A of n rows, a is its mean distance to A's other
     rows and b the least mean distance to another non-empty cluster;
     s = (b - a) / max(a, b), or 0 when n = 1 or max(a, b) = 0.
-
-    The mean squared distance from x to cluster C is
-    ``sum_j (x_j^2 - 2 x_j mean_j + meansq_j)``, so per-cluster means and
-    means of squares (k rows) replace any pairwise join. The k distances are
-    projected once per row as plain columns, and a and b are scalar
-    expressions over them, so the whole pass stays in generated code.
     """
-    stats = stats if stats is not None else cluster_stats(assigned, features, cluster)
-    ids = sorted(stats)
+    models = [np.array(centers, dtype=float) for centers in models]
     d = len(features)
-    means = F.lit([float(v) for c in ids for v in stats[c]["mean"]])
-    squares = F.lit([float(v) for c in ids for v in stats[c]["meansq"]])
-    dist_cols = []
-    for i in range(len(ids)):
-        terms = [F.col(f) * F.col(f) - F.lit(2.0) * means[i * d + j] * F.col(f) + squares[i * d + j]
-                 for j, f in enumerate(features)]
-        dist_cols.append(sum(terms[1:], terms[0]).alias(f"_m{i}"))
-    rows = assigned.select(F.col(cluster).alias("_c"), *dist_cols)
-    pos = F.array_position(F.lit([int(c) for c in ids]), F.col("_c")).cast("int")
-    own = F.element_at(F.array(*[F.col(f"_m{i}") for i in range(len(ids))]), pos)
-    n = F.element_at(F.lit([float(stats[c]["n"]) for c in ids]), pos)
-    inf = F.lit(float("inf"))
-    if len(ids) > 1:
-        other = F.least(*[F.when(F.col("_c") == F.lit(c), inf).otherwise(F.col(f"_m{i}"))
-                          for i, c in enumerate(ids)])
-        b = F.when(other < inf, other)
-    else:
-        b = F.lit(None).cast("double")
-    a = F.when(n > 1, own * n / (n - 1)).otherwise(F.lit(0.0))
-    top = F.greatest(a, b)
-    s_value = (F.when((n <= 1) | b.isNull() | (top == 0), F.lit(0.0))
-               .otherwise((b - a) / top))
-    return rows.agg(F.avg(s_value).alias("silhouette"))
-
-
-def sse(assigned: DataFrame, features: Sequence[str], centers: Sequence[Sequence[float]],
-        cluster: str = "cluster") -> float:
-    """Sum of squared distances from rows to their own centre."""
-    own = F.element_at(_distances(features, centers), F.col(cluster) + 1)
-    return assigned.agg(F.sum(own)).first()[0] or 0.0
+    found = _totals(df, features, models)
+    moments = [(t[:, 0], *np.split(t[:, 1:2 * d + 1] / np.maximum(t[:, :1], 1), 2, axis=1)) for t in found]
+    worth = _totals(df, features, models, moments)
+    return [Fit(t[:, 0].astype(int).tolist(), float(t[:, 2 * d + 1].sum()),
+                float(w[:, -1].sum() / w[:, 0].sum()) if w[:, 0].sum() else None) for t, w in zip(found, worth)]
 
 
 def seeded_kmeans(df: DataFrame, features: Sequence[str], k: int = 5, seed: int = 1,

@@ -31,25 +31,19 @@ def encoded_rows(export: DataFrame) -> DataFrame:
     return write_scratch(encoded.select(*KEEP, *FEATURES), "encoded")
 
 
-@dataclass
-class FixedStartResult:
-    k: int
-    centers: list[list[float]]
-    assigned: DataFrame  # encoded rows with ``cluster``
-
-
-def fixed_start_kmeans(encoded: DataFrame, k: int = 5, rounds: int = 3) -> FixedStartResult:
-    """k-means from the k smallest eventids' earliest rows, ``rounds`` Lloyd
-    rounds, then a final assignment."""
+def fixed_start_centers(encoded: DataFrame, k: int = 5, rounds: int = 3) -> list[list[float]]:
+    """k-means centres after ``rounds`` from the k smallest eventids' earliest rows."""
     initial = km.first_rows_by_key(encoded, "eventid", "modified_at", FEATURES, k)
-    centers = km.lloyd(encoded, FEATURES, initial, rounds)
-    return FixedStartResult(k, centers, km.assign(encoded, FEATURES, centers))
+    return km.lloyd(encoded, FEATURES, [initial], rounds)[0].tolist()
 
 
 def kmeans_fixed_init(spark: SparkSession, base_dir: str) -> DataFrame:
     """Centres and sizes of the fixed-start five-cluster k-means."""
-    result = fixed_start_kmeans(encoded_rows(read_export(spark, base_dir)), 5)
-    return km.cluster_summary(result.assigned, FEATURES, 5, result.centers)
+    encoded = encoded_rows(read_export(spark, base_dir))
+    centers = fixed_start_centers(encoded)
+    sizes = km.measure(encoded, FEATURES, [centers])[0].sizes
+    return spark.createDataFrame(list(zip(range(len(centers)), centers, sizes)),
+                                 "cluster int, center array<double>, size bigint")
 
 
 def cluster_assignments_fixed_init(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,8 +79,9 @@ def composition(labelled: DataFrame, columns: list[str]) -> DataFrame:
 
 def silhouette_fixed_init(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean silhouette (squared Euclidean) of the fixed-start clustering."""
-    result = fixed_start_kmeans(encoded_rows(read_export(spark, base_dir)), 5)
-    return km.silhouette(result.assigned, FEATURES)
+    encoded = encoded_rows(read_export(spark, base_dir))
+    found = km.measure(encoded, FEATURES, [fixed_start_centers(encoded)])[0]
+    return spark.createDataFrame([(found.silhouette,)], "silhouette double")
 
 
 def k_sweep(encoded: DataFrame, ks=range(2, 9)) -> DataFrame:
@@ -96,9 +91,9 @@ def k_sweep(encoded: DataFrame, ks=range(2, 9)) -> DataFrame:
     """
     ks = list(ks)
     starts = km.first_rows_by_key(encoded, "eventid", "modified_at", FEATURES, max(ks))
-    found = km.sweep(encoded, FEATURES, [starts[:k] for k in ks])
+    found = km.measure(encoded, FEATURES, km.lloyd(encoded, FEATURES, [starts[:k] for k in ks]))
     return encoded.sparkSession.createDataFrame(
-        [(k, *measures) for k, measures in zip(ks, found)], "k int, sse double, silhouette double")
+        [(k, fit.sse, fit.silhouette) for k, fit in zip(ks, found)], "k int, sse double, silhouette double")
 
 
 def kmeans_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,8 +118,7 @@ def feature_columns() -> list:
 def fixed_start_labels(export: DataFrame) -> DataFrame:
     """Surviving incidents, columns and codes, with their fixed-start cluster."""
     rows = labelled_rows(export)
-    result = fixed_start_kmeans(rows.select(*KEEP, *feature_columns()), 5)
-    return km.assign(rows, FEATURES, result.centers)
+    return km.assign(rows, FEATURES, fixed_start_centers(rows.select(*KEEP, *feature_columns())))
 
 
 def _write_labels(labelled: DataFrame, records_dir: str, features_dir: str,
@@ -189,10 +183,9 @@ def seeded_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     encoded = encoded_rows(read_export(spark, base_dir))
     model, _ = km.seeded_kmeans(encoded, FEATURES, 5, 1)
     centers = [[float(v) for v in c] for c in model.clusterCenters()]
-    assigned = km.assign(encoded, FEATURES, centers)
-    return km.silhouette(assigned, FEATURES).select(
-        F.lit(encoded.count()).cast("bigint").alias("rows"), "silhouette",
-        F.array(*[F.lit(c) for c in centers]).alias("centers"))
+    found = km.measure(encoded, FEATURES, [centers])[0]
+    return spark.createDataFrame([(sum(found.sizes), found.silhouette, centers)],
+                                 "rows bigint, silhouette double, centers array<array<double>>")
 
 
 def run_seeded_exports(export: DataFrame, sizes_dir: str, records_dir: str, features_dir: str,

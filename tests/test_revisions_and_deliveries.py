@@ -85,7 +85,7 @@ def test_cluster_composition_adds_up(spark, folder):
 def test_seeded_clusters_fit_as_well_as_fixed_ones(spark, folder):
     found = clustering.seeded_silhouette(spark, folder).first()
     encoded = clustering.encoded_rows(read_export(spark, folder))
-    fixed = clustering.fixed_start_kmeans(encoded).centers
+    fixed = clustering.fixed_start_centers(encoded)
     points = [r[2:] for r in encoded.collect()]
     error = lambda centers: sum(min(sum((a - b) ** 2 for a, b in zip(p, c)) for c in centers) for p in points)
     assert found.rows == len(points) and -1 <= found.silhouette <= 1
