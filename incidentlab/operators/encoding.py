@@ -8,10 +8,11 @@ null, the masked columns are unpivoted and counted together (partial
 aggregation absorbs hot values), and the counts are ranked per column with the
 distributed ranking operator.
 
-Applying the dictionaries is an inner join per column on the value. A
-dictionary whose size has been counted and found under the broadcast limit is
-broadcast, so the joins pipeline with the scan and the large table never
-shuffles; larger dictionaries fall back to a shuffle join.
+Applying the dictionaries is an inner join per column on the value. Codes follow
+frequency, so the lowest ones are the values that most rows hold. A fixed number
+of them is broadcast, and those rows are coded where they stand. Only rows with
+a rarer value, if the dictionary has more, meet it in a shuffle; no value there
+is frequent enough to burden one task.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from incidentlab.operators.profiling import long_values
 from incidentlab.operators.ranking import ordered_rank
 from incidentlab.session import write_scratch
 
+#: Most values of a dictionary that are broadcast.
+FREQUENT_VALUES = 50_000
+
 DICTIONARY_SCHEMA = "column_name string, value string, code int, count bigint"
 
 
@@ -59,13 +63,26 @@ def apply_dictionaries(df: DataFrame, dictionaries: DataFrame, columns: Sequence
 
     ``names`` overrides the output name per column (``{"gname": "label"}``).
     """
+    sizes = {r.column_name: r.values for r in dictionaries.groupBy("column_name").agg(
+        (F.max("code") + 1).alias("values")).collect()}
     out = df
     for c in columns:
         target = (names or {}).get(c, c + suffix)
+        value = F.col(c).cast("string")
         entries = dictionaries.where(F.col("column_name") == c).select(
             F.col("value").alias("_dict_value"), F.col("code").cast("double").alias(target))
-        out = out.join(entries, F.col(c).cast("string") == F.col("_dict_value"), "inner")
-        out = out.drop("_dict_value")
+        if sizes.get(c, 0) <= FREQUENT_VALUES:
+            out = out.join(F.broadcast(entries), value == F.col("_dict_value")).drop("_dict_value")
+            continue
+        frequent = entries.where(F.col(target) < FREQUENT_VALUES).toDF("_frequent_value", "_frequent_code")
+        rare = entries.where(F.col(target) >= FREQUENT_VALUES)
+        out = out.join(F.broadcast(frequent), value == F.col("_frequent_value"), "left")
+        # Rows that have their code match nothing here; their keys spread them over all tasks.
+        coded = F.col("_frequent_code").isNotNull()
+        key = F.when(coded, F.concat(F.lit("\0"), F.xxhash64(*df.columns).cast("string"))).otherwise(value)
+        out = out.join(rare, key == F.col("_dict_value"), "left").withColumn(
+            target, F.coalesce("_frequent_code", target)).where(F.col(target).isNotNull()).drop(
+            "_dict_value", "_frequent_value", "_frequent_code")
     return out
 
 

@@ -254,17 +254,17 @@ def parse_incident_lines(lines: DataFrame, na_values=tuple(NA_TOKENS)):
     """Parse delivered lines into typed incident rows (see :func:`csv_records`).
 
     Lines with more than 13 fields go to the quarantine (file, line, text,
-    reason); shorter lines are padded with nulls. Returns ``(rows, quarantine)``.
+    reason); shorter lines are padded with nulls. Returns ``(rows, quarantine)``
+    from one pass over the lines.
     """
-    kept = csv_records(lines)
     n = F.size("fields")
-    rows = kept.where(n <= len(LINE_FIELDS)).select(
-        "file_name", "line_no",
-        *typed_fields(F.col("fields"), LINE_FIELDS, LINE_INT_FIELDS, list(na_values)))
-    quarantine = kept.where(n > len(LINE_FIELDS)).select(
-        "file_name", "line_no", "value",
-        F.concat(F.lit("more than 13 fields: "), n.cast("string")).alias("reason"))
-    return rows, quarantine
+    too_long = n > len(LINE_FIELDS)
+    parsed = write_scratch(csv_records(lines).select(
+        "file_name", "line_no", *typed_fields(F.col("fields"), LINE_FIELDS, LINE_INT_FIELDS, list(na_values)),
+        F.when(too_long, F.col("value")).alias("value"),
+        F.when(too_long, F.concat(F.lit("more than 13 fields: "), n.cast("string"))).alias("reason")), "parsed-lines")
+    return (parsed.where("reason is null").drop("value", "reason"),
+            parsed.where("reason is not null").select("file_name", "line_no", "value", "reason"))
 
 
 def load_incident_csv(spark: SparkSession, base_dir: str) -> DataFrame:

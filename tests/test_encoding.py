@@ -1,5 +1,8 @@
+import random
+
 from pyspark.sql import functions as F
 
+from incidentlab.operators import encoding
 from incidentlab.operators.encoding import apply_dictionaries, fit_dictionaries, keyed_split
 
 
@@ -35,3 +38,16 @@ def test_keyed_split_is_stable(spark):
     assert 0.67 < share < 0.73
     assert all((r.bucket < 7000) == (r.split == "train") for r in a)
     assert df.count() == keyed_split(df, "eventid").where(F.col("split").isin("train", "test")).count()
+
+
+def test_rare_values_are_coded_like_frequent_ones(spark, monkeypatch):
+    draw = random.Random(8)
+    values = ["Unknown"] * 300 + [f"city {draw.randrange(200)}" for _ in range(400)] + [None] * 5
+    rows = spark.createDataFrame([(i, v, draw.choice("ab")) for i, v in enumerate(values)], "id int, city string, kind string")
+    dictionaries = fit_dictionaries(rows, ["city", "kind"]).cache()
+    extra = rows.unionByName(spark.createDataFrame([(900, "never seen", "a")], rows.schema))
+    whole = apply_dictionaries(extra, dictionaries, ["city", "kind"])
+    expected = sorted(whole.collect())
+    monkeypatch.setattr(encoding, "FREQUENT_VALUES", 10)
+    split = apply_dictionaries(extra, dictionaries, ["city", "kind"])
+    assert split.columns == whole.columns and sorted(split.collect()) == expected and len(expected) == 700

@@ -35,10 +35,11 @@ def test_only_one_carriage_return_ends_a_line(spark):
 
 
 def test_predictions_do_not_depend_on_blocks_and_groups(spark, monkeypatch):
-    rows = [(float(i % 23), float(i % 7), float(i % 5), float(i % 3)) for i in range(200)]
-    df = spark.createDataFrame(rows, "label double, x double, y double, z double")
+    rows = [(i, float(i % 23), float(i % 7), float(i % 5), float(i % 3)) for i in range(200)]
+    df = spark.createDataFrame(rows, "id int, label double, x double, y double, z double")
     model = nb.fit(df, ["x", "y", "z"])
-    whole = [r.prediction for r in nb.predict(model, df, ["x", "y", "z"]).collect()]
+    predicted = lambda: {r.id: r.prediction for r in nb.predict(model, df, ["x", "y", "z"]).collect()}
+    whole = predicted()
     monkeypatch.setattr(nb, "CLASS_BLOCK", 2)
     monkeypatch.setattr(nb, "GROUP_CELLS", 25)
-    assert [r.prediction for r in nb.predict(model, df, ["x", "y", "z"]).collect()] == whole
+    assert predicted() == whole and len(whole) == 200
