@@ -25,6 +25,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -157,10 +158,16 @@ def _score_group(features: Sequence[str], group, block: int):
     return score
 
 
-def predict(model: DataFrame, df: DataFrame, features: Sequence[str],
+def share(model: DataFrame, features: Sequence[str]) -> list[Broadcast]:
+    """The classes of a model, broadcast once for many calls of :func:`predict`."""
+    return [model.sparkSession.sparkContext.broadcast(group) for group in _groups(model, len(features))]
+
+
+def predict(model: DataFrame | list[Broadcast], df: DataFrame, features: Sequence[str],
             probability: bool = False) -> DataFrame:
     """Add ``prediction``: the class with the highest score, lowest class on
-    ties (null without classes). The model is the output of :func:`fit`.
+    ties (null without classes). The model is the output of :func:`fit`
+    or of :func:`share`.
 
     With ``probability``, also add the predicted class's share of the summed
     exponentials of all class scores. The sum travels relative to the best
@@ -171,10 +178,11 @@ def predict(model: DataFrame, df: DataFrame, features: Sequence[str],
     if probability:
         out = out.withColumn("_nb_mass", F.lit(0.0))
     schema = out.schema
-    for i, group in enumerate(_groups(model, len(features))):
+    broadcast = df.sparkSession.sparkContext.broadcast
+    groups = model if isinstance(model, list) else map(broadcast, _groups(model, len(features)))
+    for i, shared in enumerate(groups):
         if i:
             out = write_scratch(out, "scored")
-        shared = df.sparkSession.sparkContext.broadcast(group)
         out = out.mapInPandas(_score_group(features, shared, CLASS_BLOCK), schema)
     if probability:
         out = out.withColumn("probability", F.try_divide(F.lit(1.0), "_nb_mass")).drop("_nb_mass")

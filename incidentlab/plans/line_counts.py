@@ -222,10 +222,15 @@ def resent_files(lines: DataFrame) -> DataFrame:
     pairs = write_scratch(pairs, "resent-candidates")
     named = pairs.select("file_name").union(pairs.select("original")).distinct()
     lines = lines.join(named, "file_name", "left_semi")
-    copy = lines.select(F.col("file_name").alias("c_file"), F.col("line_no").alias("c_line"),
-                        F.col("value").alias("c_value"))
-    orig = lines.select(F.col("file_name").alias("o_file"), F.col("line_no").alias("o_line"),
-                        F.col("value").alias("o_value"))
+    return same_content(pairs, lines, lines)
+
+
+def same_content(pairs: DataFrame, copies: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``file_name, original, lines`` pairs whose files agree in every line."""
+    copy = copies.select(F.col("file_name").alias("c_file"), F.col("line_no").alias("c_line"),
+                         F.col("value").alias("c_value"))
+    orig = originals.select(F.col("file_name").alias("o_file"), F.col("line_no").alias("o_line"),
+                            F.col("value").alias("o_value"))
     checked = (pairs.join(copy, F.col("file_name") == F.col("c_file"))
                .join(orig, (F.col("original") == F.col("o_file"))
                      & (F.col("c_line") == F.col("o_line")), "left")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +32,10 @@ def build_session(app_name: str = "incidentlab", master: str | None = None,
     return builder.getOrCreate()
 
 
+#: Folders of the intermediate tables written inside the current scope.
+_scope: ContextVar[list[str] | None] = ContextVar("scope", default=None)
+
+
 def scratch_dir(spark: SparkSession, prefix: str) -> str:
     """A new, unique folder path under the shared checkpoint folder.
 
@@ -46,12 +53,17 @@ def write_scratch(df: DataFrame, prefix: str) -> DataFrame:
 
     Unlike a checkpoint, the rows are computed a single time, compressed, and
     later reads fetch only the columns they use. A lost executor costs only
-    the tasks it was running. The folder goes when the application ends.
+    the tasks it was running. The folder goes when the application ends, or
+    with the enclosing :func:`scratch_scope`.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, prefix)
+    scope = _scope.get()
+    if scope is None:
+        drop_on_exit(spark, path)
+    else:
+        scope.append(path)
     df.write.parquet(path)
-    drop_on_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -60,3 +72,21 @@ def drop_on_exit(spark: SparkSession, *paths: str) -> None:
     for path in paths:
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that the block writes when it ends.
+
+    For steps that a running application repeats, such as micro-batches. Nothing
+    that the block returns may still read those tables.
+    """
+    written: list[str] = []
+    outer = _scope.set(written)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for path in written:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

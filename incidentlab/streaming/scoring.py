@@ -7,6 +7,7 @@ applications and a restart scores with the same model.
 
 from __future__ import annotations
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,7 @@ from incidentlab.operators.encoding import DICTIONARY_SCHEMA, apply_dictionaries
 from incidentlab.plans.classification import label_features
 from incidentlab.plans.delivery import log
 from incidentlab.schema import EXPORT_SCHEMA, MODEL_COLUMNS, STRING_MODEL_COLUMNS
+from incidentlab.session import scratch_scope
 from incidentlab.streaming.line_counts import landed_files
 from incidentlab.streaming.tables import read_versions, with_trigger, write_version
 
@@ -32,14 +34,18 @@ def save_classifier(past: DataFrame, model_dir: str) -> None:
     nb.fit(rows, features).write.parquet(f"{model_dir}/classes")
 
 
-def label_rows(rows: DataFrame, model_dir: str) -> DataFrame:
+def load_classes(spark: SparkSession, model_dir: str) -> list[Broadcast]:
+    """The classes of a saved classifier, shared with all workers."""
+    _, features = label_features(LABEL)
+    return nb.share(spark.read.schema(MODEL_SCHEMA).parquet(f"{model_dir}/classes"), features)
+
+
+def label_rows(rows: DataFrame, model_dir: str, classes: list[Broadcast]) -> DataFrame:
     """``eventid, modified_at, predicted_target`` of export rows, by a saved classifier.
 
     Rows with a null or a value the classifier never saw in a coded feature are skipped.
     """
-    read = rows.sparkSession.read
-    dictionaries = read.schema(DICTIONARY_SCHEMA).parquet(f"{model_dir}/dictionaries")
-    classes = read.schema(MODEL_SCHEMA).parquet(f"{model_dir}/classes")
+    dictionaries = rows.sparkSession.read.schema(DICTIONARY_SCHEMA).parquet(f"{model_dir}/dictionaries")
     _, features = label_features(LABEL)
     coded = apply_dictionaries(rows.select("eventid", "modified_at", *MODEL_COLUMNS), dictionaries,
                                [c for c in STRING_MODEL_COLUMNS if c != LABEL])
@@ -53,9 +59,13 @@ def start_scoring(spark: SparkSession, landing: str, model_dir: str, table_dir:
     """Label export rows as they land and log how many each micro-batch skipped.
 
     Each micro-batch writes its own part of the table; a replay overwrites it.
+    The classes are loaded once, when the stream starts.
     """
+    classes = load_classes(spark, model_dir)
+
     def score(batch: DataFrame, epoch: int) -> None:
-        write_version(label_rows(batch, model_dir), table_dir, epoch)
+        with scratch_scope(batch.sparkSession):
+            write_version(label_rows(batch, model_dir, classes), table_dir, epoch)
         scored = read_versions(spark, table_dir, SCORED_SCHEMA, [epoch]).count()
         log.info("scoring batch %s: %s rows labelled, %s skipped", epoch, scored, batch.count() - scored)
 

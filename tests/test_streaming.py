@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -110,6 +111,32 @@ def test_repeated_deliveries_are_taken_once(spark, tmp_dir):
     assert [(r.file_name, r.line_no) for r in deliveries.quarantined_lines(spark, root).collect()] == [("d.csv", 2)]
 
 
+def test_equal_hashes_alone_make_no_repeat(spark, tmp_dir, monkeypatch):
+    # A made-up hash that is the same for all files of one length.
+    weak = lambda lines: lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.max("arrived_at").alias("arrived_at"),
+        F.lit(1).cast("bigint").alias("h1"), F.lit(1).cast("bigint").alias("h2"))
+    monkeypatch.setattr(deliveries, "file_fingerprints", weak)
+    day = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
+    line = "1,2,Arden,North,P1,Alby,1,0,A,Arden,W1,Unknown,Business"
+    landing, root = f"{tmp_dir}/landing", f"{tmp_dir}/tables"
+    for wave, value in (("w1", line), ("w2", line.replace("Arden", "Brae")), ("w3", line)):
+        land(spark, [(f"{wave}.csv", 1, day, value)], LINE_COLS, f"{landing}/{wave}")
+        deliveries.start_ingestion(spark, f"{landing}/*/*.parquet", root, f"{tmp_dir}/c").awaitTermination()
+    assert {r.file_name: r.original for r in deliveries.register(spark, root).collect()} == {
+        "w1.csv": None, "w2.csv": None, "w3.csv": "w1.csv"}
+    assert sorted(r.file_name for r in deliveries.ingested_incidents(spark, root).collect()) == ["w1.csv", "w2.csv"]
+
+
+def test_micro_batches_leave_no_intermediate_tables(spark, tmp_dir):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared)) if os.path.exists(shared) else set()
+    landing = f"{tmp_dir}/landing"
+    land(spark, [("a", 1, dt.datetime(2018, 1, 1), "x")], LINE_COLS, f"{landing}/w1")
+    deliveries.start_ingestion(spark, f"{landing}/*/*.parquet", f"{tmp_dir}/t", f"{tmp_dir}/c").awaitTermination()
+    assert set(os.listdir(shared)) == before
+
+
 def test_scoring_uses_the_saved_model(spark, tmp_dir):
     def incidents(specs):
         base = {f.name: 1 if f.dataType.typeName() in ("integer", "long") else None for f in EXPORT_SCHEMA.fields}
