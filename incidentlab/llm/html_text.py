@@ -9,8 +9,9 @@ lists get their markers, and the cells of a table line up in columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
-from itertools import zip_longest
+from itertools import accumulate, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,18 @@ from pyspark.sql.types import StringType
 
 from incidentlab.sources.tables import read_table
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>",
-                     re.S)
-_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+#: A comment, a declaration or a tag; quotes matter only where they begin the value of an attribute.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|"
+                     r"<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>", re.S)
+_CLOSES_ITSELF = re.compile(r"(?:^|[\s\"'])/\Z")
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>][^\s>]*)))?")
 _MAY_HIDE = re.compile(r"(?i)hidden|display")
 _UNSEEN_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 _NUMBER = re.compile(r"\s*(\d{1,9})")
 #: Elements whose content is no text of the page.
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "object"}
+#: Elements that may stand in the head; anything else begins the body.
+HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 UNSEEN = RAW - {"textarea"} | {"head", "select", "datalist", "audio", "video", "canvas"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Blocks that an empty line sets apart, and blocks that only take lines of their own.
@@ -75,46 +80,63 @@ def parse(html: str) -> Element:
     """Tree of a page; end tags that are missing are implied, and stray ones ignored."""
     root = Element("html")
     path, place = [root], 0
+    opened = Counter()  # elements in the path by name
+    # Behind the last tag end only a comment can still be markup.
+    last = html.find("<!--", html.rfind(">") + 1)
+    last = len(html) if last >= 0 else html.rfind(">") + 1
+
+    def enter(element: Element) -> None:
+        path[-1].children.append(element)
+        path.append(element)
+        opened[element.name] += 1
+
+    def leave(depth: int) -> None:
+        opened.subtract(element.name for element in path[depth:])
+        del path[depth:]
 
     def close(names: set[str], limits: set[str]) -> None:
-        for depth in range(len(path) - 1, 0, -1):
+        while any(opened[name] > 0 for name in names):
+            depth = next(d for d in range(len(path) - 1, -1, -1) if path[d].name in names or path[d].name in limits)
             if path[depth].name in limits:
                 return
-            if path[depth].name in names:
-                del path[depth:]
-                return close(names, limits)
+            leave(depth)
 
-    while found := _MARKUP.search(html, place):
+    while found := _MARKUP.search(html, place, last):
         if found.start() > place:
-            path[-1].children.append(unescape(html[place:found.start()]))
+            text = unescape(html[place:found.start()])
+            if text.strip():
+                close({"head"}, set())
+            path[-1].children.append(text)
         place = found.end()
         name = (found[2] or "").lower()
+        if name and not found[1] and name not in HEAD:
+            close({"head"}, set())
         if not name or name in ("html", "body"):
             continue
         if found[1]:
-            for depth in range(len(path) - 1, 0, -1):
-                if path[depth].name == name:
-                    del path[depth:]
-                    break
+            if opened[name] > 0:
+                leave(next(d for d in range(len(path) - 1, 0, -1) if path[d].name == name))
             continue
         if name in IMPLIED:
             close(*IMPLIED[name])
         elif name in BLOCKS:
             close({"p"}, {"td", "th", "li", "table", "div"})
-        if name in ("td", "th") and next(
-                (e.name for e in reversed(path) if e.name in ("tr", "table")), None) == "table":
-            row = Element("tr")
-            path[-1].children.append(row)
-            path.append(row)
+        if name in ("td", "th") and opened["table"] > 0 and next(
+                e.name for e in reversed(path) if e.name in ("tr", "table")) == "table":
+            enter(Element("tr"))
         element = Element(name, found[3])
-        path[-1].children.append(element)
-        if name in RAW:
+        if name in VOID or name == "svg" and _CLOSES_ITSELF.search(found[3]):
+            path[-1].children.append(element)
+        elif name in RAW:
+            path[-1].children.append(element)
             end = re.compile(rf"</{name}\s*>", re.I).search(html, place)
             if name == "textarea":
                 element.children.append(unescape(html[place:end.start() if end else len(html)]))
             place = end.end() if end else len(html)
-        elif name not in VOID:
-            path.append(element)
+        else:
+            enter(element)
+    if html[place:].strip():
+        close({"head"}, set())
     path[-1].children.append(unescape(html[place:]))
     return root
 
@@ -285,21 +307,46 @@ def _table_rows(table: Element) -> list[list[Element]]:
     return rows
 
 
+def _span(cell: Element, name: str, most: int) -> int:
+    """Columns or rows that a cell covers, as browsers bound them."""
+    number = _NUMBER.match(cell.values().get(name, "")) if name in cell.attributes.lower() else None
+    return min(max(int(number[1]), 1), most) if number else 1
+
+
 def _table_lines(table: Element, laid: dict[Element, list[str]]) -> list[str]:
-    """Lines of a table with its cells side by side, padded to the width of their column."""
-    rows = [[_render(cell, laid).split("\n") for cell in cells] for cells in _table_rows(table)]
-    widths: list[int] = []
+    """Lines of a table with its cells side by side, each in the columns that it covers."""
+    rows: list[list[tuple[int, int, list[str]]]] = []
+    covered: dict[int, int] = {}  # rows for which a column still belongs to a cell further up
+    for cells in _table_rows(table):
+        row, column = [], 0
+        for cell in cells:
+            while covered.get(column, 0) > 0:
+                column += 1
+            wide, high = _span(cell, "colspan", 1000), _span(cell, "rowspan", 65534)
+            row.append((column, wide, _render(cell, laid).split("\n")))
+            covered |= {c: high for c in range(column, column + wide)} if high > 1 else {}
+            column += wide
+        if any(cell.name in ("td", "th") for cell in cells):
+            covered = {c: n - 1 for c, n in covered.items() if n > 1}
+        rows.append(row)
+    widths: dict[int, int] = {}
     for row in rows:
-        if len(row) > 1:
-            widths += [0] * (len(row) - len(widths))
-            widths = [max(w, *map(len, c)) for w, c in zip(widths, row)] + widths[len(row):]
+        if len(row) > 1 or row and row[0][0]:
+            for column, wide, text in row:
+                if wide == 1:
+                    widths[column] = max(widths.get(column, 0), *map(len, text))
+    starts = [0, *accumulate(widths.get(c, 0) + 2 for c in range(max(widths, default=-1) + 1))]
     lines = []
     for row in rows:
-        if len(row) == 1 and any(row[0]):
-            lines += row[0]
-        elif any(map(any, row)):
-            lines += ["  ".join(part.ljust(w) for part, w in zip(parts, widths)).rstrip()
-                      for parts in zip_longest(*row, fillvalue="")]
+        if any(any(text) for _, _, text in row):
+            for parts in zip_longest(*(text for _, _, text in row), fillvalue=""):
+                line = ""
+                for (column, _, _), part in zip(row, parts):
+                    if part:
+                        # Two spaces stand between cells, even behind one that is wider than its columns.
+                        start = starts[min(column, len(starts) - 1)]
+                        line = line.ljust(max(start, len(line) + 2 if line else 0)) + part
+                lines.append(line.rstrip())
     return lines
 
 

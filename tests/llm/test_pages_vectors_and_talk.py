@@ -2,6 +2,7 @@
 
 import math
 import textwrap
+import time
 
 import numpy as np
 import pytest
@@ -29,6 +30,26 @@ def test_visible_text(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<head><title>t</title><body><p>Hello", "Hello"), ("<head><meta charset=x><p>Hello", "Hello"),
+    ("<head><title>t</title>Hello", "Hello"), ("<head><style>p {}</style></head><div>Hello</div>", "Hello"),
+    ("<svg class=i />Text", "Text"), ("<svg><text>drawn</text></svg>Text", "Text"),
+    ("<a title=it's href=x>Visit</a> us", "Visit us"), ('<a title="a > b">Visit</a>', "Visit"),
+    ("a < b and <!-- no end", "a < b and"), ('1 <a "', '1 <a "'),
+    ("<table><tr><td colspan=2>Both<td>C<tr><td>a<td>b<td>c</table>", "Both  C\na  b  c"),
+    ("<table><tr><td rowspan=2>Long<td>1<tr><td>2<td>3<tr><td>x<td>4</table>", "Long  1\n      2  3\nx     4"),
+])
+def test_text_survives_omitted_tags_and_spans(html, text):
+    assert visible_text(html) == text
+
+
+@pytest.mark.parametrize("part", ['<a "', "<a", "<", "</x>", "<b>", "<h1>", "<!-", "<a ='", "<p></i>", "<td>", "&lt", "<!--x"])
+def test_broken_markup_takes_linear_time(part):
+    begun = time.process_time()
+    visible_text(part * (400_000 // len(part)))
+    assert time.process_time() - begun < 20
+
+
 def test_license_wording(spark):
     mit = licenses.TEMPLATES[1][1]
     cases = {"Released under the MIT License.": "MIT", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
