@@ -85,11 +85,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     each document and item the aligned stretch of most equal words, of at
     least ``min_words`` words, of which at least the share ``min_equal`` is
     the same. Items shorter than that are looked for as a whole, down to a
-    single word; texts without words, or null, match nothing. Of items with
-    the same text, the smallest ``item_id`` is reported (null if none has one).
+    single word; texts without words, or null, match nothing. Items with the
+    same text are compared once, and each of them is reported; a repeated
+    ``item_id`` (or a null one) of one text is reported once.
     """
-    items = write_scratch(benchmark.where("text is not null").groupBy("text").agg(
-        F.min("item_id").alias("item_id")).withColumn("item", text_key(F.col("text"))), "benchmark-items")
+    benchmark = benchmark.where("text is not null").select("item_id", "text")
+    items = write_scratch(benchmark.select("text").distinct().withColumn("item", text_key(F.col("text"))),
+                          "benchmark-items")
     seeds = write_scratch(map_rows(items.select("item", "text"), _item_seeds,
                                    "item string, mask string, place int, seed bigint"), "benchmark-seeds")
     used = _filter(seeds)
@@ -128,19 +130,20 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     pairs = (aligned.select(F.struct(*passage).alias("passage"), "item", "shift")
              .join(beside, "passage").join(items, "item"))
 
-    def verify(ids, keys, starts, item_ids, shifts, doc_words, texts):
+    def verify(ids, keys, starts, items, shifts, doc_words, texts):
         for doc, key, start, item, shift, near, text in zip(
-                ids, keys, starts, item_ids, shifts, doc_words, texts):
+                ids, keys, starts, items, shifts, doc_words, texts):
             first, length, equal = best_stretch(near.encode("utf-8", "surrogatepass").split(),
                                                 words_of(text), shift, min_words, min_equal)
             if length:
                 yield doc, key, item, start + first, length, equal
 
-    overlaps = map_rows(pairs.select("passage.*", "item_id", "shift", "words", "text"), verify,
-                        "doc_id bigint, text_key string, item_id bigint, first_word int, "
+    overlaps = map_rows(pairs.select("passage.*", "item", "shift", "words", "text"), verify,
+                        "doc_id bigint, text_key string, item string, first_word int, "
                         "n_words int, n_equal int")
     best = F.max(F.struct("n_equal", -F.col("first_word"), "n_words")).alias("best")
-    return overlaps.groupBy("doc_id", "text_key", "item_id").agg(best).select(
+    named = benchmark.select(text_key(F.col("text")).alias("item"), "item_id").distinct()
+    return overlaps.groupBy("doc_id", "text_key", "item").agg(best).join(named, "item").select(
         "doc_id", "text_key", "item_id", (-F.col("best.col2")).alias("first_word"),
         "best.n_words", "best.n_equal")
 
@@ -155,7 +158,8 @@ def best_stretch(words: list[bytes], item: list[bytes], shift: int, min_words: i
 
     Returns its first word, length and number of equal words; zeros if no
     stretch of ``min_words`` words (or the whole item, if shorter) has a share
-    of ``min_equal`` equal words. It begins and ends with an equal word.
+    of ``min_equal`` equal words. Differing words at its ends are left off as
+    long as it keeps that many words.
     """
     low, high = max(0, shift), min(len(words), shift + len(item))
     same = np.array([words[i] == item[i - shift] for i in range(low, high)], np.int64)
@@ -168,7 +172,9 @@ def best_stretch(words: list[bytes], item: list[bytes], shift: int, min_words: i
         if len(good):
             first = good[np.argmax(equal[good])]
             inner = ends[(ends >= first) & (ends < first + length)]
-            return low + int(inner[0]), int(inner[-1] - inner[0]) + 1, len(inner)
+            stop = max(int(inner[-1]) + 1, int(first) + least)
+            begin = min(int(inner[0]), stop - least)
+            return low + begin, stop - begin, len(inner)
     return 0, 0, 0
 
 
