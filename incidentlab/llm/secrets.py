@@ -32,7 +32,11 @@ _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[
                      r"([A-Za-z0-9+/_.=-]+)")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: A bare value; a name and equals sign before it do not belong to it.
+_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+_ADDRESS = re.compile(r"(?i)\b(?:[a-z][a-z0-9+.-]{1,20}://|www\.)[^\s<>\"']+")
+_UUID = re.compile(r"(?i)(?<![0-9a-z])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])")
+_SEPARATORS = re.compile(r"[/_-]+")
 #: Least share of the bits a character that the length and the alphabet of a value allow.
 MIN_ENTROPY = 0.55
 _ALPHABETS = [frozenset(part) for part in (
@@ -67,19 +71,26 @@ def _random_looking(value: str) -> bool:
     shares = [n / len(value) for n in counts.values()]
     if -sum(p * math.log2(p) for p in shares) < MIN_ENTROPY * math.log2(allowed):
         return False
-    # Words with a number among them can be credentials too; their owners decide.
+    # Words with a number among them can be credentials too; their owners decide. Parts of a path
+    # or of a long name are short, or words, or numbers.
+    parts = _SEPARATORS.split(value)
+    if len(parts) > 3 and all(len(p) < 12 or p.isdigit() or _reads_as_words(p) for p in parts):
+        return False
     return digits >= 3 or not _reads_as_words(value)
 
 
 def candidates(text: str) -> list[tuple[str, int, int, str]]:
     """``(kind, start, end, value)`` of every key-like value; positions count characters.
 
-    A ``token`` is a random-looking value outside the matches of the patterns.
+    A ``token`` is a random-looking value outside the matches of the patterns,
+    and no part of a web address or a UUID.
     """
     found = [("assign", m.start(), m.end(), m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     for kind, pattern in (("access", _ACCESS), ("hex", _HEX)):
         found += [(kind, m.start(), m.end(), m[0]) for m in pattern.finditer(text)]
-    named = sorted((start, end) for _, start, end, _ in found)
+    named = [(start, end) for _, start, end, _ in found]
+    named += [m.span() for pattern in (_ADDRESS, _UUID) for m in pattern.finditer(text)]
+    named.sort()
     reach = list(accumulate((end for _, end in named), max))
     for m in _TOKEN.finditer(text):
         if _random_looking(m[0]):

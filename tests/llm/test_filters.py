@@ -54,12 +54,61 @@ def test_leaks_with_replaced_words(spark):
     bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(item)), (3, None), (None, "short item a b c d e f g"),
                                    (4, "too short")], "item_id bigint, text string")
     found = decontamination.benchmark_overlaps(docs, bench).collect()
-    assert sorted((r.doc_id, r.item_id or 0) for r in found) == [(0, 1), (1, 1), (3, 1), (5, 1), (6, 0), (7, 1)]
+    assert sorted((r.doc_id, r.item_id or 0) for r in found) == sorted(
+        [(doc, item) for doc in (0, 1, 3, 5, 7) for item in (1, 2)] + [(6, 0)])
     whole = next(r for r in found if r.doc_id == 0)
     assert (whole.first_word, whole.n_words, whole.n_equal) == (50, 30, 30)
+    assert all(r.n_words >= 13 and r.n_equal >= 0.8 * r.n_words for r in found if r.item_id)
     assert decontamination.benchmark_overlaps(docs, bench.limit(0)).count() == 0
 
 
+def plain_overlaps(docs, items, min_words=13, min_equal=0.8):
+    """Every document and item with a good stretch at any shift, found by trying all of them."""
+    found = set()
+    for doc, text in docs:
+        words = decontamination.words_of(text)
+        for item_id, item_text in items:
+            item = decontamination.words_of(item_text)
+            least = min(min_words, len(item))
+            for shift in range(-len(item) + 1, len(words)):
+                same = [words[i] == item[i - shift] for i in range(max(0, shift), min(len(words), shift + len(item)))]
+                if least and any(sum(same[i:i + n]) >= min_equal * n for n in range(least, len(same) + 1)
+                                 for i in range(len(same) - n + 1)):
+                    found.add((doc, item_id))
+    return found
+
+
+def test_overlaps_match_brute_force(spark):
+    draw = random.Random(9)
+    word = lambda: f"v{draw.randrange(3000)}"
+    items = [(i, " ".join(word() for _ in range(draw.choice([1, 3, 5, 9, 12, 13, 17, 30])))) for i in range(25)]
+    items += [(100, items[3][1]), (3, items[3][1]), (101, "")]
+    docs = []
+    for doc in range(80):
+        words = []
+        for _ in range(draw.randrange(4)):
+            copied = draw.choice(items)[1].split()
+            for _ in range(draw.randrange(1 + len(copied) // 3)):
+                copied[draw.randrange(len(copied))] = word()
+            words += [word() for _ in range(draw.randrange(20))] + copied[draw.randrange(1 + len(copied) // 4):]
+        docs.append((doc, " ".join(words)))
+    found = decontamination.benchmark_overlaps(
+        spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    rows = [(r.doc_id, r.item_id) for r in found.collect()]
+    expected = plain_overlaps(docs, items)
+    assert len(rows) == len(set(rows)) and set(rows) == expected and len(expected) > 40
+
+
+def test_leaky_documents_go(spark, tmp_dir):
+    item = " ".join(f"q{i}" for i in range(16))
+    spark.createDataFrame([(1, item), (2, "the")], "item_id bigint, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    rows = [(1, f"x {item} y", "a"), (2, "the plain text", "b"), (None, item, "c"), (3, None, "d"), (3, None, "d"), (4, "", "e")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, item string")
+    kept = decontamination.drop_leaks(spark, docs, tmp_dir)
+    assert kept.columns == docs.columns and sorted(r.item for r in kept.collect()) == ["b", "d", "d", "e"]
+    assert decontamination.drop_leaks(spark, docs.limit(0), tmp_dir).count() == 0
+
+
 def test_seeds_survive_every_choice_of_replaced_words():
     # A stretch of 26 words or more has a half of 13 or more with no larger share replaced.
     for n in range(1, 26):
@@ -94,6 +143,44 @@ def test_random_keys_are_candidates():
         assert not secrets.candidates(plain), plain
 
 
+def test_addresses_paths_and_identifiers_are_no_tokens():
+    for plain in ("Read https://example.com/blog/2024/05/some-long-article-title-about-things today",
+                  "www.example.com/a8f3Kq9Zx2Lm7Pw4Rt6Yb1", "id 123e4567-e89b-12d3-a456-426614174000.",
+                  "/usr/local/lib/python3.12/site-packages/some_package/module_v2", "logs/2024/05/17/12/30/worker-17-part-003"):
+        assert not secrets.candidates(plain), plain
+
+
+def test_a_key_is_one_value_however_it_is_introduced():
+    # A made-up credential.
+    key = "q7RtZ2mVx9LpKw4sNb8Y"
+    for text in (key, f"id={key}", f"key={key}", f"x {key}=="):
+        (kind, start, end, value), = secrets.candidates(text)
+        assert kind == "token" and value.rstrip("=") == key and text[start:end] == value
+
+
+def test_base_matches_follow_the_patterns():
+    # Made-up credentials in random surroundings, against the patterns read off one character at a time.
+    draw = random.Random(7)
+    bits = ["password", "Secret", "api_key", "token", "=", ":", " ", "\"", "'", "AKIA", "ABCD1234", "0a1b2c3d", "é", "\n", "-x", "ſ"]
+    for _ in range(3000):
+        text = "".join(draw.choices(bits, k=draw.randrange(25)))
+        expected, at = [], 0
+        for kind, start, allowed, least in (("access", "AKIA", string.ascii_uppercase + string.digits, 16),
+                                            ("hex", "", "0123456789abcdef", 32)):
+            at = 0
+            while at < len(text):
+                end = at + len(start)
+                while text.startswith(start, at) and end < len(text) and text[end] in allowed:
+                    end += 1
+                if text.startswith(start, at) and end > at + len(start):
+                    expected += [(kind, at, end)] * (end - at >= least)
+                    at = end
+                else:
+                    at += 1
+        found = [c[:3] for c in secrets.candidates(text) if c[0] in ("access", "hex")]
+        assert sorted(found) == sorted(expected), text
+
+
 def test_no_bare_token_inside_an_assignment():
     # Made-up credentials.
     keys = ["0123456789abcdef" * 2, "f0e1d2c3b4a59687" * 2, "aa11bb22cc33dd44" * 2, "9f8e7d6c5b4a3210" * 2]
