@@ -7,12 +7,13 @@ that hold all copies of a passage: every window of ``WINDOW`` words belongs to
 the shard named by the smallest hash among its runs of ``GRAM`` words, its
 anchor. Consecutive windows with one anchor travel as one passage, and only
 passages whose anchor occurs in several documents travel at all. Each shard's
-automaton meets exactly the passages that can match it.
+automaton meets exactly the passages that can match it. A wording that stands
+in very many different surroundings would make one large shard, so its windows
+are dealt out again by the anchor of a second hash.
 """
 
 from __future__ import annotations
 
-from hashlib import md5
 from itertools import groupby
 
 import numpy as np
@@ -28,9 +29,12 @@ from incidentlab.sources.tables import read_table
 
 WINDOW = 50
 GRAM = 20
-#: Different passages that one automaton takes; windows of larger shards are compared by their hashes.
+#: Different passages from which on a shard is dealt out by a second hash.
 SHARD = 2000
+#: Most windows of a passage; longer runs travel in pieces, which share no window.
+PIECE = 1000
 _BASE = 0x9E3779B97F4A7C15
+_MIX, _SECOND = 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -38,10 +42,11 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-def anchored_runs(words: list[bytes]) -> np.ndarray:
+def anchored_runs(words: list[bytes], order: int = _MIX) -> np.ndarray:
     """Runs of windows with one anchor: rows ``anchor, content, first, count``.
 
     ``content`` hashes the words from the first window of the run to its last.
+    Another odd number as ``order`` ranks the hashes anew and gives other anchors.
     """
     places = len(words) - WINDOW + 1
     if places < 1:
@@ -54,7 +59,7 @@ def anchored_runs(words: list[bytes]) -> np.ndarray:
     def span(first, end):
         value = (sums[end] - sums[first]) * fall[first]
         value ^= value >> np.uint64(32)
-        return value * np.uint64(0xD6E8FEB86659FD93)
+        return value * np.uint64(order)
 
     starts = np.arange(len(words) - GRAM + 1)
     least, width, whole = span(starts, starts + GRAM), 1, WINDOW - GRAM + 1
@@ -64,6 +69,9 @@ def anchored_runs(words: list[bytes]) -> np.ndarray:
         width += step
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     count = np.diff(np.append(first, places))
+    pieces = -(-count // PIECE)
+    within = (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * PIECE
+    first, count = np.repeat(first, pieces) + within, np.minimum(np.repeat(count, pieces) - within, PIECE)
     return np.stack([least[first].view(np.int64),
                      span(first, first + count + WINDOW - 1).view(np.int64), first, count])
 
@@ -79,18 +87,23 @@ def _find_runs(batches):
                                           *map(pa.array, found)], names)
 
 
+def _deal_out(ids, keys, texts, wanted):
+    """The wanted runs, cut where the anchor by a second hash changes, which joins the first one."""
+    for doc, key, text, runs in zip(ids, keys, texts, wanted):
+        words = words_of(text)
+        for run in runs:
+            passage = words[run["first"]:run["first"] + run["count"] + WINDOW - 1]
+            for second, content, first, count in anchored_runs(passage, _SECOND).T.tolist():
+                yield doc, key, run["anchor"] ^ second, content, run["first"] + first, count
+
+
 def _cut_passages(ids, keys, texts, wanted):
-    """Words of the wanted runs; a run of a large shard as the hashes of its single windows."""
+    """Words of the wanted runs."""
     for doc, key, text, runs in zip(ids, keys, texts, wanted):
         words = words_of(text)
         for run in runs:
-            first, count = run["first"], run["count"]
-            if run["large"]:
-                for start in range(first, first + count):
-                    window = md5(b" ".join(words[start:start + WINDOW])).digest()
-                    yield doc, key, run["anchor"], start, window, True
-            else:
-                yield doc, key, run["anchor"], first, b" ".join(words[first:first + count + WINDOW - 1]), False
+            first = run["first"]
+            yield doc, key, run["anchor"], first, b" ".join(words[first:first + run["count"] + WINDOW - 1])
 
 
 def _match_shards(rows):
@@ -125,37 +138,47 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     an id keep all their words and serve as no reference.
     """
     source = docs.where("doc_id is not null and text is not null").select("doc_id", "text_id", "text")
-    runs = write_scratch(source.mapInArrow(
-        _find_runs, "doc_id bigint, text_id bigint, anchor bigint, content bigint, first bigint, "
-                    "count bigint"), "anchored-runs")
-    shared = runs.groupBy("anchor").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    runs = write_scratch(runs.join(shared, "anchor", "left_semi"), "shared-runs")
+    columns = "doc_id bigint, text_id bigint, anchor bigint, content bigint, first bigint, count bigint"
+    runs = _shared(write_scratch(source.mapInArrow(_find_runs, columns), "anchored-runs"))
+    sizes = write_scratch(_passages(runs).groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1"),
+                          "shard-sizes")
+    large = sizes.where(F.col("size") > SHARD)
+    if not large.isEmpty():
+        dealt = map_rows(_beside(source, runs.join(large, "anchor")), _deal_out, columns)
+        runs = runs.join(large, "anchor", "left_anti").unionByName(_shared(write_scratch(dealt, "dealt-runs")))
+        runs = write_scratch(runs, "shard-runs")
 
     # Equal passages are matched once, in their first document; in later ones they go whole.
-    owners = write_scratch(runs.groupBy("anchor", "content").agg(
-        F.min("doc_id").alias("owner")), "passage-owners")
+    owners = write_scratch(_passages(runs), "passage-owners")
     held = runs.join(owners, ["anchor", "content"])
     copies = held.where("doc_id > owner").select(
         "doc_id", "text_id", "first", (F.col("count") + WINDOW - 1).alias("length"))
-
-    sizes = owners.groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1")
-    wanted = held.where("doc_id = owner").join(sizes, "anchor").groupBy("doc_id", "text_id").agg(
-        F.collect_list(F.struct("anchor", "first", "count", (F.col("size") > SHARD).alias("large"))
-                       ).alias("runs"))
-    cut = write_scratch(map_rows(
-        source.join(wanted, ["doc_id", "text_id"]).select("doc_id", "text_id", "text", "runs"),
-        _cut_passages, "doc_id bigint, text_id bigint, anchor bigint, first bigint, words binary, "
-                       "large boolean"), "passage-words")
+    several = owners.groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1")
+    cut = map_rows(_beside(source, held.where("doc_id = owner").join(several, "anchor")), _cut_passages,
+                   "doc_id bigint, text_id bigint, anchor bigint, first bigint, words binary")
     matched = map_stream(
-        cut.where("not large").repartition("anchor").sortWithinPartitions("anchor", "doc_id").select(
+        cut.repartition("anchor").sortWithinPartitions("anchor", "doc_id").select(
             "anchor", "doc_id", "text_id", "first", "words"),
         _match_shards, "doc_id bigint, text_id bigint, first bigint, length bigint")
-    windows = cut.where("large")
-    earliest = windows.groupBy("anchor", "words").agg(F.min("doc_id").alias("owner"))
-    single = windows.join(earliest, ["anchor", "words"]).where("doc_id > owner").select(
-        "doc_id", "text_id", "first", F.lit(WINDOW).cast("bigint").alias("length"))
-    return copies.unionAll(matched).unionAll(single)
+    return copies.unionAll(matched)
+
+
+def _shared(runs: DataFrame) -> DataFrame:
+    """The runs whose anchor occurs in several documents."""
+    shared = runs.groupBy("anchor").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    return write_scratch(runs.join(shared, "anchor", "left_semi"), "shared-runs")
+
+
+def _passages(runs: DataFrame) -> DataFrame:
+    """Different passages with the first document that holds each."""
+    return runs.groupBy("anchor", "content").agg(F.min("doc_id").alias("owner"))
+
+
+def _beside(source: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each text with its runs in one array."""
+    wanted = runs.groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("anchor", "first", "count")).alias("runs"))
+    return source.join(wanted, ["doc_id", "text_id"]).select("doc_id", "text_id", "text", "runs")
 
 
 def _digest(ids, texts, spans):

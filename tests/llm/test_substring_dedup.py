@@ -38,10 +38,29 @@ def made_up_rows():
     return rows + [rows[5], (70, None), (71, ""), (None, " ".join(shared[4])), (7, " ".join(shared[3]))]
 
 
-@pytest.mark.parametrize("shard", [2000, 1])
-def test_matches_brute_force(spark, tmp_dir, monkeypatch, shard):
+def common_wording():
+    """One 30-word notice inside hundreds of different surroundings, some of them shared."""
+    draw = random.Random(8)
+    word = lambda: f"w{draw.randrange(4000)}"
+    notice = [f"n{i}" for i in range(30)]
+    around = [([word() for _ in range(40)], [word() for _ in range(40)]) for _ in range(150)]
+    rows = []
+    for doc in range(250):
+        before, after = draw.choice(around)
+        rows.append((doc, " ".join(before[draw.randrange(40):] + notice + after[:draw.randrange(40)])))
+    return rows
+
+
+def long_repetition():
+    """One word thousands of times, in two documents and behind other words in a third."""
+    return [(1, "x " * 3100), (2, "y " * 60 + "x " * 2075 + "z"), (3, "x " * 49), (4, "a b " * 1600), (5, "b a " * 1300)]
+
+
+@pytest.mark.parametrize("shard", [2000, 20, 1])
+@pytest.mark.parametrize("make", [made_up_rows, common_wording, long_repetition])
+def test_matches_brute_force(spark, tmp_dir, monkeypatch, shard, make):
     monkeypatch.setattr(substring_dedup, "SHARD", shard)
-    rows = made_up_rows()
+    rows = make()
     spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_dir}/documents.parquet")
     found = substring_dedup.document_repeats(spark, tmp_dir).collect()
     assert sorted(map(tuple, found), key=str) == brute_force(rows)
