@@ -7,6 +7,7 @@ has.
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass
 from functools import cache
@@ -49,27 +50,36 @@ def _byte_pairs(path: str) -> ByteTokens:
     slower one, which gives the same ids.
     """
     import tiktoken
-    from tokenizers import Tokenizer
 
-    slow = Tokenizer.from_file(path)
-    slow.encode_special_tokens = True
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
     shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     hidden = [b for b in range(256) if b not in shown]
     byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
     ranks = {bytes(map(byte_of.get, word)): i
-             for word, i in slow.get_vocab(with_added_tokens=False).items() if byte_of.keys() >= set(word)}
+             for word, i in vocabulary.items() if byte_of.keys() >= set(word)}
     fast = tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
     spelling = [b""] * (max(ranks.values()) + 1)
     for token, i in ranks.items():
         spelling[i] = token
 
     def encode(texts: list[str]) -> list[list[int]]:
-        return [slow.encode(" " + text, add_special_tokens=False).ids if LONG_GAP.search(text)
+        return [_slow(path).encode(" " + text, add_special_tokens=False).ids if LONG_GAP.search(text)
                 else fast.encode_ordinary(" " + text) for text in texts]
 
     return ByteTokens(encode, spelling)
 
 
+@cache
+def _slow(path: str):
+    """Encoder that reads gaps of any length."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 def _pieces(path: str) -> ByteTokens:
     """Pieces with single bytes as fallback; the encoder adds the leading space itself."""
     import sentencepiece

@@ -31,7 +31,7 @@ from incidentlab.sources.tables import read_table
 #: Ends that one piece of a merge works through.
 PIECE = 1 << 18
 #: Bytes of text that are aligned in one merge; a longer text has one of its own.
-RUN = 4_000_000
+RUN = 1_000_000
 #: More id pairs than this are never broadcast.
 FREQUENT = 200_000
 
