@@ -24,8 +24,20 @@ from pyspark.sql import functions as F
 from incidentlab.llm.rows import map_rows
 from incidentlab.sources.tables import read_table
 
-#: Common license notices, by identifier.
-TEMPLATES = [
+#: All rights reserved, unless a license follows at once: then the sentence belongs to it.
+RESERVED = "proprietary"
+#: The sentence that both BSD licenses begin with does not tell which one applies.
+BSD = "BSD-2-Clause OR BSD-3-Clause"
+_BSD_START = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+              "that the following conditions are met: ")
+_BSD_TWO = ("1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+            "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this "
+            "list of conditions and the following disclaimer in the documentation and/or other materials provided with "
+            "the distribution. ")
+_BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+              "promote products derived from this software without specific prior written permission.")
+#: Grants, conditions and notices of common licenses by identifier, without their warranty disclaimers.
+TEXTS = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
@@ -43,22 +55,89 @@ TEMPLATES = [
     ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of "
                          "the GNU General Public License as published by the Free Software Foundation, either "
                          "version 3 of the License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    (BSD, "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met:"),
-    ("BSD-3-Clause", "All rights reserved. Redistribution and use in source and binary forms, with or without "
+    (BSD, "All rights reserved. Redistribution and use in source and binary forms, with or without "
                      "modification, are permitted provided that the following conditions are met:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("proprietary", "All rights reserved."),
+    (RESERVED, "All rights reserved."),
+    ("BSD-2-Clause", _BSD_START + _BSD_TWO),
+    ("BSD-3-Clause", _BSD_START + _BSD_TWO + "3. " + _BSD_NAMES),
+    ("BSD-3-Clause", _BSD_START + _BSD_NAMES),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "hereby granted."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+             "and to alter it and redistribute it freely, subject to the following restrictions:"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
+                  "modify, publish, use, compile, sell, or distribute this software, either in source code form or as a "
+                  "compiled binary, for any purpose, commercial or non-commercial, and by any means."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                "software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, "
+                "display, distribute, execute, and transmit the Software, and to prepare derivative works of the "
+                "Software, and to permit third-parties to whom the Software is furnished to do so"),
 ]
+#: What licenses are called in a sentence such as "Released under the MIT License".
+NAMES = {
+    "MIT": ["MIT License"], "ISC": ["ISC License"], "0BSD": ["Zero-Clause BSD License"], "Zlib": ["zlib License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License", "Revised BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0"], "BSL-1.0": ["Boost Software License 1.0"],
+    "CC0-1.0": ["CC0 1.0 Universal"], "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International License"],
+}
+#: The GNU licenses: identifier, name and versions.
+GNU = [("GPL", "GNU General Public License", ("2", "3")), ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+       ("AGPL", "GNU Affero General Public License", ("3",))]
+#: Words that turn a notice into that of another license, or deny it.
+TELLING = {"affero", "lesser", "library", "not", "never", "no", "nor", "isn't"}
+#: Words that may be added to a short notice.
+FILLING = {"the", "terms", "of", "and", "conditions", "a", "an", "software", "foundation's"}
+
+
+def _gnu() -> tuple[dict[str, list[str]], list[tuple[str, str]]]:
+    """Names and notices of every GNU license and version, alone and with later versions."""
+    names, notices = {}, []
+    for short, long, versions in GNU:
+        for version in versions:
+            name = f"{short}-{version if '.' in version else version + '.0'}"
+            plain = [f"{title}{link}{version}" for title in (long, short, f"GNU {short}")
+                     for link in (" version ", " v", " ")] + [f"{short}v{version}"]
+            names[name] = plain
+            names[f"{name}-or-later"] = [f"{title} {tail}" for title in plain for tail in ("or later", "or any later version")]
+            for kind in ("program", "library"):
+                start = (f"This {kind} is free software: you can redistribute it and/or modify it under the terms of the "
+                         f"{long} as published by the Free Software Foundation, ")
+                notices += [(f"{name}-or-later", f"{start}either version {version} of the License, or (at your option) any "
+                                                 "later version."), (name, f"{start}version {version} of the License.")]
+    return names, notices
+
+
+def _templates() -> list[tuple[str, str]]:
+    gnu_names, notices = _gnu()
+    names = NAMES | gnu_names
+    stated = [(name, f"under {title}") for name, titles in names.items() for title in titles]
+    codes = [(name, f"{start} {name}") for name in names for start in ("SPDX-License-Identifier:", "Licensed under")]
+    return TEXTS + notices + stated + codes
+
+
+#: License and wording of every notice that is tried.
+TEMPLATES = _templates()
 #: A line with one of these words may belong to a notice.
-MARKS = r"(?i)licen[sc]e|copyright|rights reserved|permission|redistribut|warrant|creative commons|free software"
+MARKS = r"(?i)licen[sc]e|copyright|rights reserved|permission|redistribut|warrant|creative commons|free software|public domain|unencumbered|\bA?L?GPL"
 #: Lines without such a word that may lie inside a notice.
 GAP = 4
 #: Least share of equal words, and of its own packed size that the nearest template saves.
 MIN_EQUAL, MIN_SAVED = 0.85, 0.2
+#: Most words added inside a long notice, as a share of its own.
+MAX_EXTRA = 0.25
 _WORD = re.compile(r"[A-Za-z]+(?:[-'][A-Za-z]+)*|\d+(?:\.\d+)*")
 
 
@@ -66,6 +145,18 @@ def words_of(text: str) -> list[str]:
     return [word.lower() for word in _WORD.findall(text)]
 
 
+@cache
+def _headings() -> dict[tuple[str, ...], list[str]]:
+    """Lines that are nothing but a license's name, such as a title, with the notice they stand for."""
+    lines = {}
+    for name, text in TEMPLATES:
+        if text.startswith("under "):
+            notice = words_of(text)
+            for line in (notice[1:], ["the", *notice[1:]], ["license", *notice[1:]], ["license", *words_of(name)]):
+                lines.setdefault(tuple(line), notice)
+    return lines
+
+
 @cache
 def _packers() -> list[tuple[str, list[str], zstandard.ZstdCompressor, int]]:
     """Name, words, compressor and packed size of each template."""
@@ -73,6 +164,7 @@ def _packers() -> list[tuple[str, list[str], zstandard.ZstdCompressor, int]]:
     for name, text in TEMPLATES:
         words = words_of(text)
         raw = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        raw.precompute_compress(level=6)
         packers.append((name, words, _packer(dict_data=raw), len(_packer().compress(" ".join(words).encode()))))
     return packers
 
@@ -82,13 +174,21 @@ def _packer(**options) -> zstandard.ZstdCompressor:
 
 
 def blocks(text: str):
-    """``(first line, text)`` of runs of lines that may hold notices."""
+    """``(first line, marked lines, text)`` of runs of lines that may hold notices.
+
+    The text goes on for up to ``GAP`` lines of the same paragraph, where the
+    last words of a notice may stand.
+    """
     lines = text.split("\n")
     marked = [i for i, line in enumerate(lines) if re.search(MARKS, line)]
     start = 0
     for at, line in enumerate(marked):
         if at + 1 == len(marked) or marked[at + 1] - line > GAP + 1:
-            yield marked[start], "\n".join(lines[marked[start]:line + 1])
+            end = line + 1
+            stop = marked[at + 1] if at + 1 < len(marked) else len(lines)
+            while end < min(stop, line + 1 + GAP) and lines[end].strip():
+                end += 1
+            yield marked[start], line + 1 - marked[start], "\n".join(lines[marked[start]:end])
             start = at + 1
 
 
@@ -127,25 +227,37 @@ def _may_hold(template: list[str], words: list[str]) -> bool:
     return (Counter(template) & Counter(words)).total() >= MIN_EQUAL * len(template)
 
 
+def _holds(template: list[str], before: list[str], equal: int, missing: list[str], extra: list[str]) -> bool:
+    """Whether the wording that was found is that of the template."""
+    if len(template) < 20:  # a short notice has no word to spare
+        return not missing and FILLING.issuperset(extra) and TELLING.isdisjoint(before)
+    return (equal >= MIN_EQUAL * len(template) and len(extra) <= MAX_EXTRA * len(template)
+            and TELLING.isdisjoint(missing + extra) and not any(word[0].isdigit() and len(word) > 1 or word in "23"
+                                                                for word in missing))
+
+
 def _confirmed(words: list[str]) -> tuple | None:
     """First and last word, license, share saved, missing and extra words of the best notice.
 
     Templates are tried from the largest saving down; the first whose wording
-    holds is the answer. A different number or name refuses a template.
+    holds is the answer. A different version or name refuses a template, and so
+    does a denial in front of a short one.
     """
-    possible = [i for i, (_, template, *_) in enumerate(_packers()) if _may_hold(template, words)]
-    for saved, i in _ranked(words, possible) if possible else ():
+    for saved, i in _ranked(words, range(len(TEMPLATES))) if words else ():
         name, template, *_ = _packers()[i]
+        if not _may_hold(template, words):
+            continue
         width = len(template) + _slack(template)
         for low in range(0, len(words), width):  # a notice lies whole in one of these stretches
-            part = words[low:low + 2 * width]
-            if not _may_hold(template, part):
-                continue
-            first, last, equal, missing, extra = _compare(template, part)
-            exact = len(template) < 20  # a short notice has no word to spare
-            if equal >= MIN_EQUAL * len(template) and not (exact and missing) and not any(
-                    w[0].isdigit() for w in missing):
-                return low + first, low + last, name, saved, missing, extra
+            end = low + 2 * width
+            while _may_hold(template, words[low:end]):
+                first, last, equal, missing, extra = _compare(template, words[low:end])
+                first, last = low + first, low + last
+                if _holds(template, words[max(0, first - 3):first], equal, missing, extra):
+                    return first, last, name, saved, missing, extra
+                if last <= low:
+                    break
+                low = last
     return None
 
 
@@ -172,7 +284,10 @@ def recognise(words: list[str]) -> list[tuple[int, int, str | None, float, list[
                 at += 1
         todo.append((start + done, end))
     if found:
-        return sorted(found, key=lambda notice: notice[0])
+        found.sort(key=lambda notice: notice[0])
+        following = [*found[1:], (None, None, RESERVED)]
+        return [notice for notice, after in zip(found, following)
+                if not (notice[2] == RESERVED != after[2] and notice[1] == after[0])]
     saved, i = _ranked(words, range(len(TEMPLATES)))[0]
     differences = _compare(_packers()[i][1], words)[3:] if saved >= MIN_SAVED else ([], [])
     return [(0, len(words), None, saved, *differences)]
@@ -180,15 +295,15 @@ def recognise(words: list[str]) -> list[tuple[int, int, str | None, float, list[
 
 def _find(ids, texts):
     for doc, text in zip(ids, texts):
-        for line, block in blocks(text):
+        for line, marked, block in blocks(text):
             lines = block.split("\n")
-            per_line = [words_of(row) for row in lines]
+            per_line = [_headings().get(tuple(row), row) for row in map(words_of, lines)]
             ends = list(accumulate(map(len, per_line)))
             notices = recognise([word for row in per_line for word in row])
             # A notice has the lines up to the next one; the first also has those before it.
             starts = [0] + [bisect_right(ends, first) for first, *_ in notices[1:]]
-            lasts = [bisect_left(ends, last) for _, last, *_ in notices]
-            for notice, start, last, after in zip(notices, starts, lasts, [*starts[1:], len(lines)]):
+            lasts = [bisect_left(ends, last) if name else 0 for _, last, name, *_ in notices]
+            for notice, start, last, after in zip(notices, starts, lasts, [*starts[1:], marked]):
                 yield doc, line + start, "\n".join(lines[start:max(after, last + 1)]), *notice[2:]
 
 
