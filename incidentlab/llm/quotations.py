@@ -16,6 +16,8 @@ from incidentlab.session import write_scratch
 
 _QUOTE = r"^(?:[ \t]?>)+"
 _SENTENCE_END = r"(?<=[.!?])\s+"
+#: Message ids that are searched together for the source of a quotation.
+SPAN = 1024
 _ATTRIBUTION = r"^\s*(On|Am|Le|El)\b.*:\s*$"
 
 
@@ -55,30 +57,50 @@ def _passages(messages: DataFrame) -> DataFrame:
                         F.transform(pieces, lambda piece: F.xxhash64(piece)).alias("pieces"))
 
 
+def _with_source(quoted: DataFrame, said: DataFrame, words: str) -> DataFrame:
+    """``quoted`` with ``source``: the latest earlier message of the thread that said the same ``words``.
+
+    Both tables have ``thread, message`` and ``words``. Messages are searched
+    in spans of ``SPAN`` ids, then span by span, so a phrase that a busy
+    thread repeats all the time is no single group.
+    """
+    key = ["thread", words, "span"]
+    span = F.floor(F.col("message") / SPAN).alias("span")
+    asked = quoted.select("*", span)
+    rows = asked.select(*key, "message").distinct().withColumn("source", F.lit(None).cast("bigint")).unionByName(
+        said.select(*key[:2], span, "message", F.col("message").cast("bigint").alias("source")).distinct())
+    # At equal ids the question comes first: no message is its own source.
+    within = Window.partitionBy(*key).orderBy("message", F.col("source").asc_nulls_first())
+    near = rows.withColumn("near", F.last("source", ignorenulls=True).over(within)).where("source is null")
+    earlier = Window.partitionBy(*key[:2]).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    far = rows.groupBy(*key).agg(F.max("source").alias("last")).select(
+        *key, F.last("last", ignorenulls=True).over(earlier).alias("far"))
+    return asked.join(near.drop("source"), [*key, "message"], "left").join(far, key, "left").withColumn(
+        "source", F.coalesce("near", "far")).drop("near", "far", "span")
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """The earlier message each reply answers: ``thread, message, parent``.
 
-    ``messages`` has ``thread, message, text``; message ids rise with time
-    within a thread. The parent is the source of the outermost quotation that
-    has one, and of several sources the latest. A passage belongs to the
-    message that said it first. One that nobody said as a whole is looked up
-    by its lines and sentences, so a reply may quote a part of a paragraph or
-    answer between its lines. Messages without a known source have no row.
+    ``messages`` has ``thread, message, text``; message ids are whole numbers
+    that rise with time within a thread. The parent is the source of the
+    outermost quotation that has one, and of several sources the latest. The
+    source of a passage is the last message before the reply that said it. One
+    that nobody said as a whole is looked up by its lines and sentences, so a
+    reply may quote a part of a paragraph or answer between its lines.
+    Messages without a known source have no row.
     """
     passages = write_scratch(_passages(messages), "passages")
     own = passages.where("depth = 0")
-    said = own.groupBy("thread", "passage").agg(F.min("message").alias("source"))
     quoted = passages.where("depth > 0").groupBy("thread", "message", "passage", "pieces").agg(
         F.min("depth").alias("depth"))
-    quoted = write_scratch(quoted.join(said, ["thread", "passage"], "left").select(
-        "thread", "message", "depth", "pieces",
-        F.when(F.col("source") < F.col("message"), F.col("source")).alias("source")), "quotations")
-    said_pieces = own.select("thread", "message", F.explode("pieces").alias("piece")).groupBy(
-        "thread", "piece").agg(F.min("message").alias("source"))
+    quoted = write_scratch(_with_source(quoted, own, "passage"), "quotations")
     parts = quoted.where("source is null").select(
         "thread", "message", "depth", F.explode("pieces").alias("piece")).groupBy(
-        "thread", "message", "piece").agg(F.min("depth").alias("depth")).join(
-        said_pieces, ["thread", "piece"]).where("source < message")
+        "thread", "message", "piece").agg(F.min("depth").alias("depth"))
+    said = own.select("thread", "message", F.explode("pieces").alias("piece"))
+    parts = _with_source(parts, said.join(parts.select("thread", "piece").distinct(), ["thread", "piece"], "left_semi"),
+                         "piece").where("source is not null")
     columns = ["thread", "message", "depth", "source"]
     sources = quoted.where("source is not null").select(*columns, F.lit(0).alias("part")).unionAll(
         parts.select(*columns, F.lit(1).alias("part")))
