@@ -1,7 +1,7 @@
 """Approximate nearest neighbours over sharded neighbour graphs.
 
-Distinct vectors are dealt at random into shards of about ``SHARD``. Each shard
-gets a directed graph (see :mod:`incidentlab.llm.vector_graph`) and is stored
+Distinct vectors are dealt at random into shards, whose size grows with the
+table up to ``SHARD_BYTES``. Each shard gets a directed graph (see :mod:`incidentlab.llm.vector_graph`) and is stored
 with it, so a lost machine costs one shard's work. Queries travel in blocks;
 every block searches every shard, and the best finds over all shards remain.
 """
@@ -21,7 +21,8 @@ from incidentlab.llm.vector_graph import VectorGraph
 from incidentlab.session import write_scratch
 from incidentlab.sources.tables import read_table
 
-SHARD = 4000
+#: Least vectors in a shard, shards before they grow, and most bytes of vectors in one.
+SHARD, SHARDS, SHARD_BYTES = 4000, 256, 64_000_000
 #: Queries that search a shard at a time.
 BLOCK = 500
 
@@ -38,9 +39,21 @@ def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
             .dropDuplicates())
 
 
+def _scaled(*parts: np.ndarray) -> tuple[float, list[np.ndarray], type]:
+    """Vectors divided by a power of two that brings them near 1, which changes no digit.
+
+    Returns the divisor, the vectors, and a type in which their squared
+    distances neither overflow nor vanish.
+    """
+    tops = np.concatenate([np.abs(part).max(1) for part in parts])
+    unit = 2.0 ** min(1000, np.frexp(tops.max())[1])
+    return unit, [part / unit for part in parts], np.float32 if tops.min() / unit > 1e-12 else np.float64
+
+
 def _build(rows: pd.DataFrame) -> pd.DataFrame:
     vectors = np.stack(rows["vector"])
-    graph = VectorGraph.build(vectors.astype(np.float32))
+    _, (near_one,), kind = _scaled(vectors)
+    graph = VectorGraph.build(near_one.astype(kind))
     return pd.DataFrame({
         "width": [rows["width"].iloc[0]], "shard": [rows["shard"].iloc[0]],
         "ids": [rows["ids"].tolist()], "vectors": [vectors.tobytes()],
@@ -51,14 +64,12 @@ def _search(count: int, beam: int):
     def run(widths, ids, vectors, edges, entries, query_ids, queries) -> Iterator[tuple]:
         for width, names, data, links, entry, asked, asked_vectors in zip(
                 widths, ids, vectors, edges, entries, query_ids, queries):
-            exact = np.frombuffer(data).reshape(-1, width)
-            graph = VectorGraph(exact.astype(np.float32),
-                                np.frombuffer(links, np.int32).reshape(len(names), -1), entry)
-            wanted = np.array(asked_vectors)
-            found, _ = graph.search(wanted.astype(np.float32), beam)
+            unit, (exact, wanted), kind = _scaled(np.frombuffer(data).reshape(-1, width), np.array(asked_vectors))
+            graph = VectorGraph(exact.astype(kind), np.frombuffer(links, np.int32).reshape(len(names), -1), entry)
+            found, _ = graph.search(wanted.astype(kind), beam)
             for query, vector, rows in zip(asked, wanted, found):
                 rows = rows[rows >= 0]
-                scores = np.sqrt(((exact[rows] - vector) ** 2).sum(1)).tolist()
+                scores = (np.sqrt(((exact[rows] - vector) ** 2).sum(1)) * unit).tolist()
                 near = ((score, name) for score, row in zip(scores, rows) for name in names[row]
                         if name != query)
                 for score, name in nsmallest(count, near):
@@ -82,8 +93,10 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 10, beam: int = 10
     points = write_scratch(
         vectors.withColumn("copy", copy).where(F.col("copy") <= count + 1)
         .groupBy("width", "vector").agg(F.collect_list("id").alias("ids")), "distinct-vectors")
+    count_all = F.count("*")
+    size = F.greatest(F.lit(SHARD), F.least(count_all / SHARDS, SHARD_BYTES / (8 * F.col("width"))))
     sizes = write_scratch(points.groupBy("width").agg(
-        F.ceil(F.count("*") / SHARD).cast("int").alias("shards")), "shard-counts")
+        F.ceil(count_all / size).cast("int").alias("shards")), "shard-counts")
     # Graphs take long for little data, so the shards are spread over tasks by number.
     tasks = 4 * (sizes.agg(F.sum("shards")).first()[0] or 1)
     dealt = points.join(sizes, "width").select(

@@ -44,7 +44,7 @@ class VectorGraph:
         count = len(queries)
         line = np.arange(count)[:, None]
         rows = np.full((count, beam), -1, np.int32)
-        apart = np.full((count, beam), np.inf, np.float32)
+        apart = np.full((count, beam), np.inf, self.vectors.dtype)
         rows[:, 0] = self.entry
         apart[:, 0] = ((queries - self.vectors[self.entry]) ** 2).sum(1)
         done = rows < 0
