@@ -32,6 +32,8 @@ UNDETERMINED = "und"
 SLOTS = 4096
 #: Letters that are turned into features at a time; longer texts go in slices.
 SLICE = 1_000_000
+#: Texts whose trigram counts are multiplied by the weights at a time.
+TEXTS = 256
 
 
 @cache
@@ -106,9 +108,14 @@ class LanguageModel:
         """Language and score (0 to 1) of each text."""
         sums, counts = np.zeros((len(texts), len(self.pairs))), np.zeros(len(texts))
         for owners, starts, slots, inside in trigrams(texts):
-            found = self.weights[slots] * inside[:, None]
-            np.add.at(sums, owners, np.add.reduceat(found, starts, axis=0))
-            np.add.at(counts, owners, np.add.reduceat(inside.astype(np.int64), starts))
+            bounds = np.append(starts, len(slots))
+            for low in range(0, len(owners), TEXTS):
+                ends = bounds[low:low + TEXTS + 1]
+                part = slice(ends[0], ends[-1])
+                cells = np.repeat(np.arange(len(ends) - 1) * SLOTS, np.diff(ends)) + slots[part]
+                seen = np.bincount(cells[inside[part]], minlength=(len(ends) - 1) * SLOTS).reshape(-1, SLOTS)
+                np.add.at(sums, owners[low:low + TEXTS], seen @ self.weights)
+                np.add.at(counts, owners[low:low + TEXTS], seen.sum(1))
         margins = sums / np.maximum(counts, 1)[:, None] + self.offsets
         wins = 1 / (1 + np.exp(-2 * np.clip(margins, -50, 50)))
         languages = np.full(len(texts), UNDETERMINED, object)
