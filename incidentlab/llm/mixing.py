@@ -22,10 +22,15 @@ from incidentlab.sources.tables import read_table
 
 
 def poisson_count(rate: float, draw: float) -> int:
-    """Smallest count whose cumulative Poisson probability at ``rate`` exceeds ``draw``."""
+    """Smallest count whose cumulative Poisson probability at ``rate`` exceeds ``draw``.
+
+    Counts more than nine standard deviations below the mean are passed over:
+    together they are less likely than the smallest step of a draw.
+    """
     if rate <= 0:
         return 0
-    count, total = 0, math.exp(-rate)
+    count = max(0, int(rate - 9 * math.sqrt(rate)))
+    total = math.exp(count * math.log(rate) - rate - math.lgamma(count + 1))
     while total <= draw:
         count += 1
         share = math.exp(count * math.log(rate) - rate - math.lgamma(count + 1))
@@ -40,6 +45,27 @@ def _copies(rates: pa.Array, draws: pa.Array) -> pa.Array:
     return pa.array(map(poisson_count, rates.to_pylist(), draws.to_pylist()), pa.int32())
 
 
+def _sizes(docs: DataFrame) -> DataFrame:
+    """Characters of each source: ``source, size``."""
+    return write_scratch(docs.groupBy("source").agg(F.sum(F.length("text")).alias("size")), "source-sizes")
+
+
+def weighted_rates(docs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Mean repetitions per source that reach the target weights ``source, weight``: ``source, rate``.
+
+    A source's share of the mixture's characters is its weight over the sum of
+    the weights; the mixture is as long as ``docs``. Sources without a
+    positive weight drop out, and weights of sources without any character do
+    not count. Null is a source of its own; weights given twice add up.
+    """
+    targets = weights.where("weight > 0").groupBy(F.col("source").alias("target")).agg(F.sum("weight").alias("weight"))
+    sizes = _sizes(docs)
+    total = sizes.agg(F.sum("size")).first()[0]
+    aimed = sizes.where("size > 0").join(targets, F.col("source").eqNullSafe(F.col("target")))
+    whole = aimed.agg(F.sum("weight")).first()[0]
+    return aimed.select("source", (F.col("weight") / F.lit(whole) * F.lit(total) / F.col("size")).alias("rate"))
+
+
 def tempered_rates(docs: DataFrame, temper: float) -> DataFrame:
     """Mean repetitions per source: ``source, rate``.
 
@@ -48,7 +74,7 @@ def tempered_rates(docs: DataFrame, temper: float) -> DataFrame:
     sources equal); the mixture is as long as the input. A source without any
     character keeps its documents once. Null is a source of its own.
     """
-    sizes = write_scratch(docs.groupBy("source").agg(F.sum(F.length("text")).alias("size")), "source-sizes")
+    sizes = _sizes(docs)
     whole = sizes.where("size > 0").agg(
         F.sum("size").alias("total"), F.sum(F.pow("size", F.lit(temper))).alias("weights")).first()
     share = F.pow("size", F.lit(temper)) / F.lit(whole.weights)

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import string
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -229,3 +230,38 @@ def test_mixture_reaches_target_shares(spark):
     assert mixed.columns == docs.columns
     assert abs(counts["big"] / counts[None] - 3) < 0.4 and abs(sum(counts.values()) - 4001) < 250
     assert mixing.mix_sources(spark, docs.limit(0), "").count() == 0
+
+
+def test_high_rates_draw_near_their_mean():
+    assert mixing.poisson_count(1e6, 0.5) == 1_000_000
+    assert abs(mixing.poisson_count(1e6, 0.8413) - 1_001_000) < 5
+    assert 990_000 < mixing.poisson_count(1e6, 0.0) < 992_000
+
+
+def test_given_weights_set_the_shares(spark):
+    rows = [(i, "x" * (10 + i % 7), ["web", "web", "web", "books", None][i % 5]) for i in range(20_000)]
+    docs = spark.createDataFrame(rows + [(-1, "left out", "other"), (-2, None, "empty")],
+                                 "doc_id bigint, text string, source string")
+    weights = spark.createDataFrame([("books", 2.0), ("web", 1.0), (None, 1.0), ("absent", 5.0), ("empty", 3.0),
+                                     ("other", 0.0)], "source string, weight double")
+    mixed = mixing.mix(docs, mixing.weighted_rates(docs, weights))
+    sizes = {r.source: r.size for r in mixed.groupBy("source").agg(F.sum(F.length("text")).alias("size")).collect()}
+    whole = sum(len(text) for _, text, _ in rows)
+    assert set(sizes) == {"books", "web", None}
+    for source, share in {"books": 0.5, "web": 0.25, None: 0.25}.items():
+        assert abs(sizes[source] / whole - share) < 0.02
+    assert mixing.mix(docs.limit(0), mixing.weighted_rates(docs.limit(0), weights)).count() == 0
+
+
+def test_fifty_languages_fit_in_little_memory():
+    pairs = [(f"l{i}", f"l{j}") for i, j in combinations(range(50), 2)]
+    draw = np.random.default_rng(0)
+    model = language_id.LanguageModel({f"only l{i}": [f"l{i}"] for i in range(50)}, pairs,
+                                      draw.normal(size=(language_id.SLOTS, len(pairs))), np.zeros(len(pairs)))
+    texts = ["".join(draw.choice(list("abcdefgh "), 3000)) for _ in range(300)] + [None, "", "12"]
+    tracemalloc.start()
+    languages, _ = model.predict(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6 and list(languages[-3:]) == ["und"] * 3
+    assert [model.predict([text])[0][0] for text in texts[:5]] == list(languages[:5])

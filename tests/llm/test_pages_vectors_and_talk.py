@@ -61,6 +61,27 @@ def test_license_wording(spark):
     assert {r.doc_id: r.license for r in found} == dict(enumerate(cases.values()))
 
 
+def test_licenses_of_one_family_are_told_apart(spark):
+    texts = dict((name, text) for name, text in licenses.TEXTS if len(text) > 150)
+    gnu = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} "
+           "General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n"
+           "(at your option) any later version.")
+    cases = [(textwrap.fill(text, 70), name) for name, text in texts.items()]
+    cases += [(gnu.format("Affero"), "AGPL-3.0-or-later"), (gnu.format("Lesser"), "LGPL-3.0-or-later"),
+              (gnu.replace("{} ", ""), "GPL-3.0-or-later"), ("Not released under the MIT License.", None),
+              ("This code was never released under the MIT License.", None), ("MIT License", "MIT"),
+              ("Licensed under GPL version 2 or later.", "GPL-2.0-or-later"), ("ISC License", "ISC"),
+              ("Licensed under the GPL version 2.", "GPL-2.0"), ("# SPDX-License-Identifier: MIT", "MIT"),
+              ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0-or-later"), ("License: Apache-2.0", "Apache-2.0"),
+              ("SPDX-License-Identifier: LGPL-2.1", "LGPL-2.1"), ("Available under the terms of the ISC License.", "ISC"),
+              ("We argued about the MIT License for days.", None), ("You need a license to fish.", None),
+              ("Not under the MIT License any more. Released under the MIT License again.", "MIT")]
+    found = licenses.license_notices(spark.createDataFrame(
+        [(i, text) for i, (text, _) in enumerate(cases)], "doc_id bigint, text string")).collect()
+    got = [[r.license for r in found if r.doc_id == i] for i in range(len(cases))]
+    assert [(text, names) for (text, name), names in zip(cases, got) if names != [name]] == []
+
+
 def test_every_notice_of_a_block_has_a_row(spark):
     bsd = ("Copyright (c) 2024, Some People\nAll rights reserved.\n\n" + licenses.TEMPLATES[8][1] + "\n"
            + "* Neither the name of the holder nor the names of its contributors may be used to endorse products "
@@ -139,3 +160,28 @@ def test_replies_to_parts_of_a_paragraph(spark):
     messages = spark.createDataFrame([("t", i, text) for i, text in rows], "thread string, message bigint, text string")
     links = {r.message: r.parent for r in quotations.reply_links(messages).collect()}
     assert links == {3: 1, 4: 1, 5: 1, 6: 2}
+
+
+def test_a_repeated_phrase_belongs_to_its_latest_earlier_message(spark, monkeypatch):
+    # A made-up exchange; the second thread spreads over several spans of ids.
+    monkeypatch.setattr(quotations, "SPAN", 10)
+    rows = [("t", 1, "Thanks."), ("t", 2, "The plan: wait."), ("t", 3, "Thanks."), ("t", 4, "> Thanks.\nWelcome."),
+            ("t", 5, "Thanks."), ("t", 6, "> Thanks.\nThanks."), ("t", 7, "> Thanks.\nAgain."),
+            ("u", 1, "Fine. Go on."), ("u", 2, "Fine. Go on."), ("u", 35, "> Fine. Go on.\nYes."), ("u", 57, "> Go on.\nNo."),
+            ("u", 58, "Fine. Go on."), ("u", 99, "> Go on.\nWell.")]
+    messages = spark.createDataFrame(rows, "thread string, message bigint, text string")
+    links = {(r.thread, r.message): r.parent for r in quotations.reply_links(messages).collect()}
+    assert links == {("t", 4): 3, ("t", 6): 5, ("t", 7): 6, ("u", 35): 2, ("u", 57): 2, ("u", 99): 58}
+
+
+@pytest.mark.parametrize("scale, other", [(1e20, 1), (1e-30, 1), (1e100, 1), (1e200, 1e190)])
+def test_very_large_and_small_vectors_find_neighbours(spark, scale, other):
+    draw = np.random.default_rng(3).normal(size=(60, 8))
+    rows = [(i, (vector * (scale if i % 2 else other)).tolist()) for i, vector in enumerate(draw)]
+    vectors = nearest_neighbours.usable_vectors(
+        spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), "vec_id", "embedding")
+    found = nearest_neighbours.nearest(vectors, F.col("id").isin(4, 7), 3).collect()
+    for query in (4, 7):
+        best = sorted((math.dist(rows[query][1], vector), i) for i, vector in rows if i != query)[:3]
+        got = sorted((r["rank"], r.score) for r in found if r.query_id == query)
+        assert [score for _, score in got] == pytest.approx([score for score, _ in best])
