@@ -1,4 +1,4 @@
-"""Patterns over current incidents: campaigns of groups, monthly surges and related columns."""
+"""Patterns over current incidents: campaigns, monthly surges, related columns and telling words."""
 
 from __future__ import annotations
 
@@ -116,6 +116,38 @@ def column_associations(spark: SparkSession, base_dir: str) -> DataFrame:
     return associations(latest_versions(read_export(spark, base_dir), columns=MODEL_COLUMNS), MODEL_COLUMNS)
 
 
+def keywords(export: DataFrame, count: int = 20) -> DataFrame:
+    """``category, word, rank, incidents, score``: the words that set each category's summaries apart.
+
+    A word is a run of letters in lower case and counts once per incident.
+    Only words that a category has more often than its share of all incidents
+    are ranked, by the log-likelihood ratio of having and lacking the word.
+    Incidents without a summary do not count.
+    """
+    current = latest_versions(export, columns=["attacktype1_txt", "summary"]).where("summary is not null")
+    words = F.array_distinct(F.transform(F.regexp_extract_all("summary", F.lit(r"(\p{L}+)"), F.lit(1)), F.lower))
+    # The empty word stands for all incidents of a category.
+    counts = write_scratch(current.select(
+        F.col("attacktype1_txt").alias("category"), F.explode(F.array_append(words, F.lit(""))).alias("word")).groupBy(
+        "category", "word").agg(F.count(F.lit(1)).alias("incidents")), "word-counts")
+    sizes = counts.where("word = ''").select("category", F.col("incidents").alias("size"))
+    whole = F.lit(sizes.agg(F.sum("size")).first()[0] or 0)
+    a, everywhere = F.col("incidents"), F.col("everywhere")
+    known = counts.where("word <> ''").withColumn("everywhere", F.sum("incidents").over(Window.partitionBy("word"))).join(
+        sizes, "category").where(a * whole > everywhere * F.col("size"))
+    expected = everywhere * F.col("size") / whole
+    others = F.when(a < everywhere, (everywhere - a) * F.log((everywhere - a) / (everywhere - expected))).otherwise(0.0)
+    scored = known.select("category", "word", "incidents", (2 * (a * F.log(a / expected) + others)).alias("score"))
+    place = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", place).where(F.col("rank") <= count).select(
+        "category", "word", "rank", "incidents", "score")
+
+
+def summary_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 words that set the summaries of each incident category apart from all others."""
+    return keywords(read_export(spark, base_dir))
+
+
 _CURRENT = "(SELECT * FROM incident_export QUALIFY row_number() OVER (PARTITION BY eventid ORDER BY modified_at DESC) = 1)"
 _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 
@@ -165,3 +197,16 @@ FROM (SELECT n, sum(n) OVER (PARTITION BY a) AS na, sum(n) OVER (PARTITION BY b)
 
 # Corrected Cramer's V of every pair of model columns (DuckDB).
 COLUMN_ASSOCIATIONS_SQL = " UNION ALL ".join(_association_sql(a, b) for a, b in combinations(MODEL_COLUMNS, 2))
+
+# Log-likelihood ratio of every word and category (DuckDB).
+SUMMARY_KEYWORDS_SQL = f"""
+WITH i AS (SELECT eventid, attacktype1_txt AS category, summary FROM {_CURRENT} WHERE summary IS NOT NULL),
+w AS (SELECT DISTINCT eventid, category, lower(unnest(regexp_extract_all(summary, '\\p{{L}}+'))) AS word FROM i),
+c AS (SELECT category, word, count(*) AS a, sum(count(*)) OVER (PARTITION BY word) AS t FROM w GROUP BY category, word),
+n AS (SELECT category, count(*) AS n, sum(count(*)) OVER () AS whole FROM i GROUP BY category),
+s AS (SELECT category, word, a, 2 * (a * ln(a / (t * n / whole))
+             + CASE WHEN a = t THEN 0 ELSE (t - a) * ln((t - a) / (t - t * n / whole)) END) AS score
+      FROM c JOIN n USING (category) WHERE a * whole > t * n)
+SELECT category, word, (row_number() OVER (PARTITION BY category ORDER BY score DESC, word))::INT AS rank,
+       a AS incidents, score FROM s QUALIFY rank <= 20
+"""

@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
@@ -37,3 +38,15 @@ def test_association_of_equal_and_unrelated_columns(spark):
     assert len(found) == 10 and abs(found["a", "same"].association - 1) < 1e-9
     assert found["a", "other"].association == 0 and found["a", "one"].association is None
     assert found["a", "none"].n_rows == 0 and found["a", "none"].association is None
+
+
+def test_keywords_ignore_case_and_repeats(spark):
+    # Made-up summaries.
+    rows = [(1, 1, "Bombing", "old text"), (1, 2, "Bombing", "Bomb, bomb! A CAFÉ"), (2, 1, "Bombing", "bomb2café"),
+            (3, 1, "Hijacking", "a plane"), (3, 1, "Hijacking", "a plane"), (4, 1, "Hijacking", None), (5, 1, "Arson", "")]
+    schema = "eventid bigint, modified_at int, attacktype1_txt string, summary string"
+    found = patterns.keywords(spark.createDataFrame(rows, schema)).orderBy("category", "rank").collect()
+    assert [tuple(r)[:4] for r in found] == [("Bombing", "bomb", 1, 2), ("Bombing", "café", 2, 2), ("Hijacking", "plane", 1, 1),
+                                             ("Hijacking", "a", 2, 1)]
+    assert abs(found[0].score - 4 * math.log(2)) < 1e-12
+    assert patterns.keywords(spark.createDataFrame([], schema)).count() == 0
