@@ -13,6 +13,12 @@ is scored against the block with the highest bound first, and then only against
 blocks whose bound reaches the best score so far, which leaves most classes of
 a large model out. The result is that of scoring every class.
 
+A probability needs the sum over all classes, so there the work is rows times
+classes, and more incidents also name more groups. Scores then come as matrix
+products of a few rows and classes at a time, exponentials are taken only where
+they reach the sum's last digit, and rows are dealt out so that more work makes
+more tasks, not longer ones.
+
 Models of any size are broadcast in groups of a fixed size. Each group is one
 ``mapInPandas`` pass without a shuffle. Between two groups the rows are written
 out, so neither the driver nor a task ever holds more than one group. Predictions are class values, never positions, so classes absent from
@@ -21,6 +27,7 @@ training cannot shift them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -37,6 +44,10 @@ GROUP_CELLS = 8_000_000
 CLASS_BLOCK = 64
 # Cells (rows x classes, and rows x blocks) handled at once inside a task.
 SCORE_CELLS = 2_000_000
+# Rows and classes in a matrix product; its scores stay in a core's cache.
+TILE = 128
+# Most cells (rows x classes) in a task when every class counts.
+TASK_CELLS = 1_000_000_000
 
 
 def class_statistics(train: DataFrame, features: Sequence[str], label: str = "label") -> DataFrame:
@@ -114,9 +125,48 @@ def _bounds(x: np.ndarray, low: np.ndarray, high: np.ndarray, priors: np.ndarray
     return reach + 1e-9 * (1 + _weighted(np.abs(x), np.maximum(np.abs(low), np.abs(high)), np.abs(priors)))
 
 
+def _add_up(x: np.ndarray, labels: np.ndarray, priors: np.ndarray, thetas: np.ndarray, tiles: list[np.ndarray],
+            best: np.ndarray, found: np.ndarray, mass: np.ndarray) -> None:
+    """Take all classes into the best score, its label and the summed exponentials of a few rows.
+
+    ``tiles`` hold ``thetas`` and ``priors`` as matrix columns. Products may
+    round equal classes differently, so those next to the best are scored once
+    more in a fixed order, and ties stay ties.
+    """
+    wide = np.hstack([x, np.ones((len(x), 1))])
+    slack = 1e-12 * (1 + np.abs(x) @ np.abs(thetas).max(axis=0) + np.abs(priors).max())
+    # All terms below this share of the best one add up to less than its rounding.
+    faint = np.log(np.finfo(float).eps / 2 / len(priors))
+    highest, near = best.copy(), []
+    for i, tile in enumerate(tiles):
+        scores = wide @ tile
+        top = np.maximum(highest, scores.max(axis=1))
+        mass *= np.exp(highest - top)
+        highest = top
+        scores -= top[:, None]
+        cells = np.flatnonzero(scores > faint)
+        rows, terms = cells // scores.shape[1], scores.ravel()[cells]
+        mass += np.bincount(rows, np.exp(terms), minlength=len(x))
+        close = terms >= -slack[rows]
+        near.append((rows[close], cells[close] % scores.shape[1] + i * TILE))
+    rows, classes = map(np.concatenate, zip(*near))
+    exact = np.zeros(len(rows))
+    for j in range(x.shape[1]):
+        exact += x[rows, j] * thetas[classes, j]
+    exact += priors[classes]
+    order = np.lexsort((labels[classes], -exact, rows))
+    rows, first = np.unique(rows[order], return_index=True)
+    top, label = exact[order][first], labels[classes[order][first]]
+    better = (top > best[rows]) | ((top == best[rows]) & (label < found[rows]))
+    best[rows[better]], found[rows[better]] = top[better], label[better]
+    mass *= np.exp(highest - best)
+
+
 def _score_group(features: Sequence[str], group, block: int):
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         labels, priors, thetas = group.value
+        matrix = np.vstack([thetas.T, priors])
+        tiles = [np.ascontiguousarray(matrix[:, i:i + TILE]) for i in range(0, len(priors), TILE)]
         blocks = _similar_classes(thetas, block)
         low, high = (np.array([pick(thetas[b], axis=0) for b in blocks]) for pick in (np.min, np.max))
         top_priors = np.array([priors[b].max() for b in blocks])
@@ -131,18 +181,19 @@ def _score_group(features: Sequence[str], group, block: int):
                 scores = _weighted(x[rows], thetas[classes], priors[classes])
                 pick = np.argmax(scores, axis=1)  # first maximum: lowest class wins ties
                 top, found = scores[np.arange(len(scores)), pick], labels[classes][pick]
-                if mass is not None:
-                    highest = np.maximum(top, best_score[rows])
-                    mass[rows] = (mass[rows] * np.exp(best_score[rows] - highest)
-                                  + np.exp(scores - highest[:, None]).sum(axis=1))
                 better = (top > best_score[rows]) | ((top == best_score[rows]) & (found < best_label[rows]))
                 best_score[rows[better]], best_label[rows[better]] = top[better], found[better]
 
+            if mass is not None:
+                for start in range(0, len(x), TILE):
+                    few = slice(start, start + TILE)
+                    _add_up(x[few], labels, priors, thetas, tiles, best_score[few], best_label[few], mass[few])
+                yield batch.assign(_nb_score=best_score, prediction=best_label, _nb_mass=mass)
+                continue
             for start in range(0, len(x), step):
                 rows = np.arange(start, min(start + step, len(x)))
-                if mass is not None or len(blocks) == 1:
-                    for classes in blocks:
-                        visit(rows, classes)
+                if len(blocks) == 1:
+                    visit(rows, blocks[0])
                     continue
                 bounds = _bounds(x[rows], low, high, top_priors)
                 first = np.argmax(bounds, axis=1)
@@ -152,8 +203,7 @@ def _score_group(features: Sequence[str], group, block: int):
                     open_rows = rows[(first != i) & (bounds[:, i] >= best_score[rows])]
                     if len(open_rows):
                         visit(open_rows, classes)
-            found = {} if mass is None else {"_nb_mass": mass}
-            yield batch.assign(_nb_score=best_score, prediction=best_label, **found)
+            yield batch.assign(_nb_score=best_score, prediction=best_label)
 
     return score
 
@@ -171,18 +221,23 @@ def predict(model: DataFrame | list[Broadcast], df: DataFrame, features: Sequenc
 
     With ``probability``, also add the predicted class's share of the summed
     exponentials of all class scores. The sum travels relative to the best
-    score so far, so it neither overflows nor vanishes.
+    score so far, so it neither overflows nor vanishes. The rows of ``df`` are
+    counted first, to deal them out in tasks of limited work.
     """
     out = df.withColumn("_nb_score", F.lit(float("-inf"))).withColumn(
         "prediction", F.lit(None).cast("double"))
+    n_rows = 0
     if probability:
-        out = out.withColumn("_nb_mass", F.lit(0.0))
+        out, n_rows = out.withColumn("_nb_mass", F.lit(0.0)), df.count()
     schema = out.schema
     broadcast = df.sparkSession.sparkContext.broadcast
     groups = model if isinstance(model, list) else map(broadcast, _groups(model, len(features)))
     for i, shared in enumerate(groups):
         if i:
             out = write_scratch(out, "scored")
+        tasks = math.ceil(n_rows * len(shared.value[0]) / TASK_CELLS)
+        if tasks > 1:
+            out = out.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism))
         out = out.mapInPandas(_score_group(features, shared, CLASS_BLOCK), schema)
     if probability:
         out = out.withColumn("probability", F.try_divide(F.lit(1.0), "_nb_mass")).drop("_nb_mass")

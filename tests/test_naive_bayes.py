@@ -81,3 +81,28 @@ def test_bounds_leave_predictions_and_ties_as_they_are(spark, monkeypatch):
         found = {r.id: r.prediction for r in nb.predict(model, rows, names).collect()}
         assert found.pop(-1) is None
         assert [found[i] for i in range(len(x))] == expected.tolist()
+
+
+def test_probabilities_count_every_class_in_tasks_of_limited_work(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    d, n_classes, n_rows = 4, 300, 500
+    thetas = np.log(rng.dirichlet(np.ones(d), n_classes))
+    priors = rng.normal(-3, 1, n_classes)
+    thetas[200:], priors[200:] = thetas[:100], priors[:100]  # ties between far apart labels
+    x = rng.integers(0, 60, (n_rows, d)).astype(float)
+    scores = sum(x[:, j:j + 1] * thetas[:, j] for j in range(d)) + priors
+    expected = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+    names = [f"x{j}" for j in range(d)]
+    model = spark.createDataFrame([(float(c), float(priors[c]), thetas[c].tolist()) for c in range(n_classes)],
+                                  "label double, log_prior double, theta array<double>")
+    rows = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)],
+                                 "id int, " + ", ".join(f"{c} double" for c in names)).coalesce(1)
+    monkeypatch.setattr(nb, "TASK_CELLS", n_rows * n_classes // 10)
+    for cells in (nb.GROUP_CELLS, 170 * (d + 2)):
+        monkeypatch.setattr(nb, "GROUP_CELLS", cells)
+        scored = nb.predict(model, rows, names, probability=True)
+        if cells > n_classes * (d + 2):
+            assert scored.rdd.getNumPartitions() == 10
+        found = {r.id: r for r in scored.collect()}
+        assert [found[i].prediction for i in range(n_rows)] == np.argmax(scores, axis=1).tolist()
+        assert np.allclose([found[i].probability for i in range(n_rows)], expected, rtol=1e-12, atol=0)
