@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlab.operators.encoding import encode
@@ -13,16 +18,52 @@ from incidentlab.sources.tables import read_export
 
 #: Scores this close count as equal; the lowest code wins.
 CLOSE = 1e-9
+#: Most numbers (values x classes) that are broadcast.
+FREQUENT_CELLS = 2_000_000
+#: Scores (rows x classes) handled at once inside a task.
+SCORE_CELLS = 1_000_000
 
 
-def _best(scores: Column) -> Column:
-    """First label among the highest of ``label, score`` structs.
+def _score_years(models: Broadcast, frequent: Broadcast, width: int, rare: list[int]):
+    """Count the correct answers of every method in each batch of rows.
 
-    The highest score is the start of the fold, so it is found only once.
+    ``models`` holds labels, row counts and thetas of a year's classes, and
+    ``frequent`` the classes' shares for the sorted values of a year and
+    feature. The shares of other values come with the rows.
     """
-    start = F.struct(F.array_max(F.transform(scores, lambda s: s["score"])).alias("top"), F.lit(None).cast("double").alias("label"))
-    return F.aggregate(scores, start, lambda best, s: F.struct(best["top"].alias("top"), F.coalesce(
-        best["label"], F.when(s["score"] >= best["top"] - CLOSE, s["label"])).alias("label")), lambda best: best["label"])
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            years, truth, n = (batch[c].to_numpy() for c in ("year", "label", "n"))
+            x = batch[[f"x{j}" for j in range(width)]].to_numpy(dtype="float64")
+            found = []
+            for year in np.unique(years):
+                labels, sizes, thetas = models.value[year]
+                total = int(sizes.sum())
+                prior = np.log((sizes + 1) / (total + len(sizes)))
+                of_year, step = np.flatnonzero(years == year), max(1, SCORE_CELLS // len(labels))
+                for start in range(0, len(of_year), step):
+                    rows = of_year[start:start + step]
+                    categories = np.tile(prior, (len(rows), 1))
+                    for j in range(width):
+                        if (year, j) in frequent.value:
+                            values, shares = frequent.value[year, j]
+                            at = np.minimum(np.searchsorted(values, x[rows, j]), len(values) - 1)
+                            known = values[at] == x[rows, j]
+                            categories[known] += shares[at[known]]
+                    for j in rare:
+                        given = batch[f"rare{j}"].iloc[rows]
+                        known = given.notna().to_numpy()
+                        if known.any():
+                            categories[known] += np.stack(given[known].tolist())
+                    scores = {"codes": prior + x[rows] @ thetas.T, "categories": categories,
+                              "commonest": np.tile(sizes.astype("float64"), (len(rows), 1))}
+                    for method, of_class in scores.items():
+                        top = of_class >= of_class.max(axis=1, keepdims=True) - CLOSE
+                        right = top.any(axis=1) & (labels[top.argmax(axis=1)] == truth[rows])
+                        found.append((year, method, total, n[rows].sum(), n[rows][right].sum()))
+            yield pd.DataFrame(found, columns=["iyear", "method", "train_rows", "test_rows", "correct"])
+
+    return score
 
 
 def backtest(export: DataFrame, label: str = "targtype1_txt") -> DataFrame:
@@ -35,6 +76,8 @@ def backtest(export: DataFrame, label: str = "targtype1_txt") -> DataFrame:
 
     Equal rows are added up first. What the methods learn is kept per year and
     summed over the years before each tested one, so no year is read again.
+    What the classes make of a frequent value is broadcast; only rows with a
+    rare value, if there are too many to broadcast, meet it in a shuffle.
     """
     coded, features = label_features(label)
     encoded, _ = encode(export, MODEL_COLUMNS, coded, keep=["iyear"], label=label)
@@ -60,37 +103,39 @@ def backtest(export: DataFrame, label: str = "targtype1_txt") -> DataFrame:
 
     # How often each class had a tested value in the years before.
     wanted = cells.where(F.col("iyear") > F.lit(years[0] if years else 0)).select(
-        F.col("iyear").alias("year"), "j", "value").distinct()
+        F.col("iyear").alias("year"), "j", "value", "n").groupBy("year", "j", "value").agg(F.sum("n").alias("rows"))
     seen = wanted.join(cells, ["j", "value"]).where("iyear < year").groupBy("year", "j", "value", "label").agg(
         F.sum("n").alias("n")).groupBy("year", "j", "value").agg(
         F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("seen"))
     kinds = F.element_at(F.array(*[F.lit(distinct.get(j, 0)) for j in width]), F.col("j") + 1)
-    shares = wanted.join(seen, ["year", "j", "value"], "left").join(models, "year").select(
-        "year", "j", "value", F.transform("classes", lambda c: F.log(
-            (F.coalesce(F.try_element_at("seen", c["label"]), F.lit(0)) + 1) / (c["n"] + kinds))).alias("shares"))
-
-    tests = rows.withColumnRenamed("iyear", "year")
-    alike = tests.select("year", "x").distinct().select("year", "x", F.posexplode("x").alias("j", "value")).join(
-        shares, ["year", "j", "value"]).groupBy("year", "x").agg(F.collect_list("shares").alias("shares"))
-    prior = lambda c: F.log((c["n"] + 1) / (F.col("train_rows") + F.size("classes")))
-    score = {
-        "codes": lambda c, i: prior(c) + sum(F.col("x")[j] * c["theta"][j] for j in width),
-        "categories": lambda c, i: prior(c) + F.aggregate("shares", F.lit(0.0), lambda a, s: a + F.get(s, i)),
-        "commonest": lambda c, i: c["n"].cast("double"),
-    }
-
-    def answer(method: str) -> Column:
-        scores = F.transform("classes", lambda c, i: F.struct(
-            c["label"].alias("label"), score[method](c, i).alias("score")))
-        return F.struct(F.lit(method).alias("method"), _best(scores).alias("prediction"))
-
-    answers = F.array(*map(answer, score))
-    predicted = alike.join(F.broadcast(models), "year").select("year", "x", "train_rows", answers.alias("answers"))
-    return tests.join(predicted, ["year", "x"]).select(
-        "year", "train_rows", "label", "n", F.explode("answers").alias("a")).groupBy(
-        F.col("year").alias("iyear"), F.col("a.method").alias("method"), "train_rows").agg(
-        F.sum("n").alias("test_rows"), F.sum(F.when(F.col("a.prediction") == F.col("label"), F.col("n")).otherwise(0)
-                                             ).alias("correct")).select(
+    shares = write_scratch(wanted.join(seen, ["year", "j", "value"], "left").join(models, "year").select(
+        "year", "j", "value", "rows", F.transform("classes", lambda c: F.log(
+            (F.coalesce(F.try_element_at("seen", c["label"]), F.lit(0)) + 1) / (c["n"] + kinds))).alias("shares")), "shares-by-year")
+
+    known = {r.year: (np.array([c.label for c in r.classes]), np.array([c.n for c in r.classes]),
+                      np.array([c.theta for c in r.classes])) for r in models.collect()}
+    room = FREQUENT_CELLS // max((len(labels) for labels, *_ in known.values()), default=1)
+    least = 0  # rows that a frequent value has
+    for r in shares.groupBy("rows").agg(F.count(F.lit(1)).alias("values")).orderBy(F.desc("rows")).toLocalIterator():
+        room -= r["values"]
+        if room < 0:
+            least = r["rows"] + 1
+            break
+    frequent = {key: (part["value"].to_numpy(), np.stack(part["shares"].tolist())) for key, part in shares.where(
+        F.col("rows") >= least).toPandas().sort_values("value").groupby(["year", "j"])}
+    others = shares.where(F.col("rows") < least)
+    rare = sorted(r.j for r in others.select("j").distinct().collect())
+
+    tests = rows.where(F.col("iyear").isin(list(known))).select(
+        F.col("iyear").alias("year"), "label", "n", *[F.col("x")[j].alias(f"x{j}") for j in width])
+    for j in rare:
+        tests = tests.join(others.where(F.col("j") == j).select(
+            "year", F.col("value").alias(f"x{j}"), F.col("shares").alias(f"rare{j}")), ["year", f"x{j}"], "left")
+    share = export.sparkSession.sparkContext.broadcast
+    return tests.mapInPandas(
+        _score_years(share(known), share(frequent), len(features), rare),
+        "iyear int, method string, train_rows bigint, test_rows bigint, correct bigint").groupBy(
+        "iyear", "method", "train_rows").agg(F.sum("test_rows").alias("test_rows"), F.sum("correct").alias("correct")).select(
         "*", (100.0 * F.col("correct") / F.col("test_rows")).alias("accuracy_pct"))
 
 
